@@ -54,7 +54,7 @@ def day_first_time(col) -> Column:
     c = _c(col)
     part = [F.regexp_extract(c, FEED_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
     day, month, year, hour, minute, second = part
-    return F.when(c.rlike(FEED_TIME_PATTERN),
+    return F.when(c.rlike(FEED_TIME_PATTERN) & (second < 60),
                   F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
