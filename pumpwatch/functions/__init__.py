@@ -2,11 +2,11 @@
 
 from pumpwatch.functions.columns import (
     decimal_money2, decimal_text, day_first_time, encode_record, feed_time_text, iso_date, json_object,
-    lookup_color, money2, nan_to_null, number_or_zero, read_decimal, time_hour,
+    lookup_color, money2, nan_to_null, ntz, number_or_zero, read_decimal, time_hour,
 )
 
 __all__ = [
     "decimal_money2", "decimal_text", "day_first_time", "encode_record", "feed_time_text", "iso_date",
-    "json_object", "lookup_color", "money2", "nan_to_null", "number_or_zero", "read_decimal",
+    "json_object", "lookup_color", "money2", "nan_to_null", "ntz", "number_or_zero", "read_decimal",
     "time_hour",
 ]

@@ -6,6 +6,8 @@ code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ FEED_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})
 HOUR_MINUTE_PATTERN = r"^(\d{1,2}):(\d{1,2})\z"
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A wall-clock time literal of type timestamp_ntz, independent of the session zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 

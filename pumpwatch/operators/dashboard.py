@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.functions import decimal_money2, lookup_color
+from pumpwatch.functions import decimal_money2, lookup_color, ntz
 from pumpwatch.operators.numbering import number_rows
 from pumpwatch.operators.sizing import broadcast_if_small
 from pumpwatch.sources.schemas import STATION_COLUMNS
@@ -38,7 +38,7 @@ def order_key(*extra: Column) -> Column:
     """A struct that sorts like ``dashboard_order``, for min/max picks without a sort."""
     ts = F.col("lastupdated")
     return F.struct(*extra, F.col("code"), F.col("fueltype"), ts.isNull().alias("_ts_null"),
-                    (-F.unix_micros(ts.cast("timestamp"))).alias("_ts_desc"),
+                    (ntz(dt.datetime(9999, 12, 31)) - ts).alias("_ts_desc"),
                     F.col("price_id"))
 
 
@@ -48,7 +48,7 @@ def dashboard_rows(prices: DataFrame, stations: DataFrame, as_of: dt.datetime) -
     The time predicate reaches the Parquet scan; prices of unknown stations
     drop in the inner join. Keeps ``price_id`` for ordering.
     """
-    recent = prices.where(F.col("lastupdated") > F.lit(window_start(as_of)))
+    recent = prices.where(F.col("lastupdated") > ntz(window_start(as_of)))
     station = stations.select(*STATION_COLUMNS)
     joined = recent.join(broadcast_if_small(station),
                          recent["stationcode"] == station["code"], "inner")
@@ -63,8 +63,8 @@ def number_dashboard(rows: DataFrame) -> DataFrame:
 def on_day(rows: DataFrame, day: dt.date) -> DataFrame:
     """Rows reported on ``day``, as a half-open time range the scan can use."""
     start = dt.datetime.combine(day, dt.time())
-    return rows.where((F.col("lastupdated") >= F.lit(start))
-                      & (F.col("lastupdated") < F.lit(start + dt.timedelta(days=1))))
+    return rows.where((F.col("lastupdated") >= ntz(start))
+                      & (F.col("lastupdated") < ntz(start + dt.timedelta(days=1))))
 
 
 def headline(rows: DataFrame) -> DataFrame:

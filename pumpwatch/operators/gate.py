@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pumpwatch.functions import ntz
+
 # Time that seeds the gate when no price has been stored yet.
 DEFAULT_MARK = dt.datetime(2023, 1, 1, 12, 0, 0)
 
@@ -16,7 +18,7 @@ SEQ_BLOCK = 1 << 18
 
 def latest_mark(prices: DataFrame, default: dt.datetime = DEFAULT_MARK) -> DataFrame:
     """One row: the newest stored report time, or ``default`` when there is none."""
-    return prices.agg(F.coalesce(F.max("lastupdated"), F.lit(default)).alias("mark"))
+    return prices.agg(F.coalesce(F.max("lastupdated"), ntz(default)).alias("mark"))
 
 
 def mark_value(prices: DataFrame, default: dt.datetime = DEFAULT_MARK) -> Column:
@@ -55,7 +57,7 @@ def gate(clean: DataFrame, seed, order: str = "seq", value: str = "lastupdated",
     maximum, so comparing with all earlier rows equals comparing with the
     earlier kept rows.
     """
-    seed_col = seed if isinstance(seed, Column) else F.lit(seed)
+    seed_col = seed if isinstance(seed, Column) else ntz(seed)
     marked = with_prior_max(clean, order, value, block)
     bar = F.greatest(seed_col, F.col("_prior"))
     return marked.where(F.col(value) >= bar).drop("_prior")
@@ -63,5 +65,5 @@ def gate(clean: DataFrame, seed, order: str = "seq", value: str = "lastupdated",
 
 def batch_mark(clean: DataFrame, seed, value: str = "lastupdated") -> Column:
     """The mark after a batch: the seed raised to the batch's newest time."""
-    seed_col = seed if isinstance(seed, Column) else F.lit(seed)
+    seed_col = seed if isinstance(seed, Column) else ntz(seed)
     return F.greatest(seed_col, clean.agg(F.max(value)).scalar())

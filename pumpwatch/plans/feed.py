@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpwatch.functions import json_object, number_or_zero
+from pumpwatch.functions import json_object, ntz, number_or_zero
 from pumpwatch.operators import cleaning, dashboard as D, gate, snapshots, store
 from pumpwatch.operators.enrich import enrich_prices
 from pumpwatch.operators.numbering import number_rows
@@ -116,7 +116,7 @@ def history_plus_live(spark: SparkSession, root: str,
     history = window_rows(spark, root, as_of).select(
         F.lit(store.STORED_SEQ).cast("long").alias("seq"), *cols)
     live = enrich_price_messages(spark, root).where(
-        F.col("lastupdated") > F.lit(D.window_start(as_of))).select("seq", *cols)
+        F.col("lastupdated") > ntz(D.window_start(as_of))).select("seq", *cols)
     others = [c for c in cols if c not in ("code", "fueltype", "lastupdated")]
     last = F.max(F.struct("seq", *others)).alias("_w")
     return (history.unionByName(live).groupBy("code", "fueltype", "lastupdated").agg(last)

@@ -51,3 +51,7 @@ CLEAN_STATION = _struct(("seq", L), ("code", S), ("stationid", S), ("brandid", S
                         ("name", S), ("address", S), ("latitude", D), ("longitude", D))
 STATION_COLUMNS = ["code", "stationid", "brandid", "brand", "name", "address", "latitude",
                    "longitude"]
+
+# A gated price joined to its station, as published on the combined topic.
+COMBINED = _struct(("seq", L), ("fueltype", S), ("price", D), ("lastupdated", TS),
+                   *[(f.name, f.dataType) for f in LIVE_STATIONS.fields])
