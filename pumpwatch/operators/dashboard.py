@@ -34,12 +34,15 @@ def dashboard_order() -> list[Column]:
             F.desc_nulls_last("lastupdated"), F.asc_nulls_first("price_id")]
 
 
-def order_key(*extra: Column) -> Column:
-    """A struct that sorts like ``dashboard_order``, for min/max picks without a sort."""
+def order_key(lead: list[Column], payload: list[Column]) -> Column:
+    """A struct that sorts by ``lead``, then like ``dashboard_order``, carrying ``payload``.
+
+    Used for min/max picks that follow the dashboard order without a sort.
+    """
     ts = F.col("lastupdated")
-    return F.struct(*extra, F.col("code"), F.col("fueltype"), ts.isNull().alias("_ts_null"),
+    return F.struct(*lead, F.col("code"), F.col("fueltype"), ts.isNull().alias("_ts_null"),
                     (ntz(dt.datetime(9999, 12, 31)) - ts).alias("_ts_desc"),
-                    F.col("price_id"))
+                    F.col("price_id"), *payload)
 
 
 def dashboard_rows(prices: DataFrame, stations: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -74,8 +77,8 @@ def headline(rows: DataFrame) -> DataFrame:
     to the first row in dashboard order without sorting the rows.
     """
     cheapest = F.min(F.when(F.col("price").isNotNull(),
-                            order_key(F.col("price").alias("_p"),
-                                      F.col("fueltype").alias("_fuel"))))
+                            order_key([F.col("price").alias("_p")],
+                                      [F.col("fueltype").alias("_fuel")])))
     return rows.agg(F.avg("price").alias("avg_price"),
                     F.count_distinct("code").alias("stations"),
                     cheapest.alias("_c")).select(
@@ -89,6 +92,23 @@ def fuel_means(rows: DataFrame) -> DataFrame:
         F.avg("price").alias("avg_price"))
 
 
+def daily_trend(rows: DataFrame, fuels: list[str] | None = None) -> DataFrame:
+    """Daily mean price per fuel in long form, every (day, fuel) pair present.
+
+    ``fuels`` selects fuel types (default: all non-null ones; an empty list
+    gives no rows). The fuel list is one small array, a scalar subquery over
+    the distinct fuel types, exploded per day, so no join pairs the two sets.
+    """
+    sel = rows.select(F.to_date("lastupdated").alias("day"), "fueltype", "price")
+    if fuels is not None:
+        sel = sel.where(F.col("fueltype").isin(list(fuels)))
+    sel = sel.where(F.col("fueltype").isNotNull())
+    fuel_set = sel.agg(F.array_sort(F.collect_set("fueltype"))).scalar()
+    grid = sel.select("day").distinct().select("day", F.explode(fuel_set).alias("fueltype"))
+    means = sel.groupBy("day", "fueltype").agg(F.avg("price").alias("price"))
+    return grid.join(means, ["day", "fueltype"], "left").select("day", "fueltype", "price")
+
+
 def latest_per_fuel(rows: DataFrame) -> DataFrame:
     """Newest report per (code, fueltype); ties go to the smallest price id.
 

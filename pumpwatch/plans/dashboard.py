@@ -77,21 +77,8 @@ def dashboard_daily_pivot(spark: SparkSession, root: str,
 
 def fuel_trend(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                fuels: list[str] | None = None) -> DataFrame:
-    """Daily mean price per chosen fuel in long form; a day without a report is null.
-
-    Every (day, fuel) pair of the selected rows appears. The fuel list is one
-    small array (a scalar subquery over the distinct fuel types) exploded per
-    day, so no join pairs the two sets.
-    """
-    rows = window_rows(spark, root, as_of).select(
-        F.to_date("lastupdated").alias("day"), "fueltype", "price")
-    if fuels is not None:
-        rows = rows.where(F.col("fueltype").isin(list(fuels)))
-    rows = rows.where(F.col("fueltype").isNotNull())
-    fuel_set = rows.agg(F.array_sort(F.collect_set("fueltype"))).scalar()
-    grid = rows.select("day").distinct().select("day", F.explode(fuel_set).alias("fueltype"))
-    means = rows.groupBy("day", "fueltype").agg(F.avg("price").alias("price"))
-    return grid.join(means, ["day", "fueltype"], "left").select("day", "fueltype", "price")
+    """Daily mean price per chosen fuel in long form; a day without a report is null."""
+    return D.daily_trend(window_rows(spark, root, as_of), fuels)
 
 
 def latest_prices(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
