@@ -73,17 +73,19 @@ def on_day(rows: DataFrame, day: dt.date) -> DataFrame:
 def headline(rows: DataFrame) -> DataFrame:
     """Mean price, stations reporting, cheapest price and its fuel, as one row.
 
-    The cheapest row is the least (price, dashboard order) struct, so ties go
-    to the first row in dashboard order without sorting the rows.
+    Mean, distinct stations and least price come from one hash aggregate. The
+    fuel of the cheapest report is then picked among the rows at that price
+    only, by the least dashboard-order struct, so ties go to the first row in
+    dashboard order and no step sorts the whole window.
     """
-    cheapest = F.min(F.when(F.col("price").isNotNull(),
-                            order_key([F.col("price").alias("_p")],
-                                      [F.col("fueltype").alias("_fuel")])))
-    return rows.agg(F.avg("price").alias("avg_price"),
-                    F.count_distinct("code").alias("stations"),
-                    cheapest.alias("_c")).select(
-        "avg_price", F.col("stations").cast("long").alias("stations"),
-        F.col("_c._p").alias("cheapest_price"), F.col("_c._fuel").alias("cheapest_fuel"))
+    stats = rows.agg(F.avg("price").alias("avg_price"),
+                     F.count_distinct("code").alias("stations"),
+                     F.min("price").alias("cheapest_price"))
+    least = stats.select("cheapest_price").scalar()
+    pick = rows.where(F.col("price") == least).agg(
+        F.min(order_key([], [F.col("fueltype").alias("_fuel")])).alias("_c"))
+    return stats.select("avg_price", F.col("stations").cast("long").alias("stations"),
+                        "cheapest_price", pick.select("_c._fuel").scalar().alias("cheapest_fuel"))
 
 
 def fuel_means(rows: DataFrame) -> DataFrame:
