@@ -37,6 +37,27 @@ def _filled(v: Column) -> Column:
     return v.isNotNull() & (v != F.lit(""))
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-element generator.
+
+    A filter on the classified rows (``reason IS NULL``) would otherwise be
+    pushed below the projection, inlining the decoded payload into every
+    reference to it and parsing each message many times. Predicates on a
+    generator's output stay above it, so each message is decoded once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def _decoded(messages: DataFrame, topic: str) -> DataFrame:
+    """Messages of one topic with the payload decoded once into column ``_m``.
+
+    The decoded map is its own projection; Spark keeps a projection whose
+    expensive result is used several times instead of repeating it per use.
+    """
+    return messages.where(F.col("topic") == topic).select(
+        "seq", "topic", "payload", json_object("payload").alias("_m"))
+
+
 def classify_prices(messages: DataFrame) -> DataFrame:
     """Price-topic messages with parsed fields and ``reason`` (null when clean).
 
@@ -45,20 +66,22 @@ def classify_prices(messages: DataFrame) -> DataFrame:
     H:m:s time; stationcode and fueltype are present and no top-level value is
     null or empty.
     """
-    m = json_object("payload")
-    price = read_decimal(_field(m, "price"))
-    ts = day_first_time(_field(m, "lastupdated"))
-    complete = (_has(m, "stationcode") & _has(m, "fueltype")
-                & F.forall(F.map_values(m), _filled))
-    reason = (F.when(m.isNull(), F.lit(BAD_JSON))
+    m = F.col("_m")
+    fields = _decoded(messages, PRICE_TOPIC).select(
+        "seq", "topic", "payload", m.isNull().alias("_bad_json"),
+        _field(m, "stationcode").alias("stationcode"), _field(m, "fueltype").alias("fueltype"),
+        read_decimal(_field(m, "price")).alias("price"),
+        day_first_time(_field(m, "lastupdated")).alias("lastupdated"),
+        (_has(m, "stationcode") & _has(m, "fueltype")
+         & F.forall(F.map_values(m), _filled)).alias("_complete"))
+    price, ts = F.col("price"), F.col("lastupdated")
+    reason = (F.when(F.col("_bad_json"), F.lit(BAD_JSON))
               .when(price.isNull() | F.isnan(price) | ~price.between(PRICE_MIN, PRICE_MAX),
                     F.lit(BAD_PRICE))
               .when(ts.isNull(), F.lit(BAD_TIME))
-              .when(~complete, F.lit(INCOMPLETE)))
-    return messages.where(F.col("topic") == PRICE_TOPIC).select(
-        "seq", "topic", "payload",
-        _field(m, "stationcode").alias("stationcode"), _field(m, "fueltype").alias("fueltype"),
-        price.alias("price"), ts.alias("lastupdated"), reason.alias("reason"))
+              .when(~F.col("_complete"), F.lit(INCOMPLETE)))
+    return _settled(fields.select("seq", "topic", "payload", "stationcode", "fueltype", "price",
+                                  "lastupdated", reason.alias("reason")))
 
 
 def classify_stations(messages: DataFrame) -> DataFrame:
@@ -69,10 +92,7 @@ def classify_stations(messages: DataFrame) -> DataFrame:
     and address are present and every value but brandid and stationid is
     neither null nor empty.
     """
-    m = json_object("payload")
-    loc = json_object(_field(m, "location"))
-    lat = read_decimal(_field(loc, "latitude"))
-    lon = read_decimal(_field(loc, "longitude"))
+    m = F.col("_m")
     required = F.lit(True)
     for key in ("code", "brand", "name", "address"):
         required = required & _has(m, key)
@@ -80,14 +100,21 @@ def classify_stations(messages: DataFrame) -> DataFrame:
     complete = required & F.forall(
         F.map_entries(m),
         lambda e: F.array_contains(optional, e["key"]) | _filled(e["value"]))
-    reason = (F.when(m.isNull(), F.lit(BAD_JSON))
-              .when(loc.isNull() | lat.isNull() | lon.isNull(), F.lit(BAD_LOCATION))
-              .when(~complete, F.lit(INCOMPLETE)))
-    return messages.where(F.col("topic") == STATION_TOPIC).select(
-        "seq", "topic", "payload",
+    fields = _decoded(messages, STATION_TOPIC).select(
+        "seq", "topic", "payload", m.isNull().alias("_bad_json"),
         *[_field(m, k).alias(k) for k in ("code", "stationid", "brandid", "brand", "name",
                                           "address")],
-        lat.alias("latitude"), lon.alias("longitude"), reason.alias("reason"))
+        json_object(_field(m, "location")).alias("_loc"), complete.alias("_complete"))
+    loc = F.col("_loc")
+    located = fields.select("*", read_decimal(_field(loc, "latitude")).alias("latitude"),
+                            read_decimal(_field(loc, "longitude")).alias("longitude"))
+    reason = (F.when(F.col("_bad_json"), F.lit(BAD_JSON))
+              .when(loc.isNull() | F.col("latitude").isNull() | F.col("longitude").isNull(),
+                    F.lit(BAD_LOCATION))
+              .when(~F.col("_complete"), F.lit(INCOMPLETE)))
+    return _settled(located.select("seq", "topic", "payload", "code", "stationid", "brandid",
+                                   "brand", "name", "address", "latitude", "longitude",
+                                   reason.alias("reason")))
 
 
 def clean_prices(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions import decimal_money2, lookup_color, ntz
 from pumpwatch.operators.numbering import number_rows
-from pumpwatch.operators.sizing import broadcast_if_small
 from pumpwatch.sources.schemas import STATION_COLUMNS
 
 # Days of history the dashboard shows, counted back from midnight of as_of.
@@ -53,7 +52,7 @@ def dashboard_rows(prices: DataFrame, stations: DataFrame, as_of: dt.datetime) -
     """
     recent = prices.where(F.col("lastupdated") > ntz(window_start(as_of)))
     station = stations.select(*STATION_COLUMNS)
-    joined = recent.join(broadcast_if_small(station),
+    joined = recent.join(station,
                          recent["stationcode"] == station["code"], "inner")
     return joined.select("price_id", "fueltype", "price", "lastupdated", *STATION_COLUMNS)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.operators.asof import latest_before
-from pumpwatch.operators.sizing import broadcast_if_small
 from pumpwatch.sources.schemas import STATION_COLUMNS
 
 COMBINED_COLUMNS = ["seq", "fueltype", "price", "lastupdated", *STATION_COLUMNS]
@@ -23,7 +22,7 @@ def enrich_prices(kept: DataFrame, clean_stations: DataFrame, stations: DataFram
                             name="_msg")
     stored = stations.select(F.col("code").alias("_scode"),
                              F.struct(*STATION_COLUMNS).alias("_stored"))
-    joined = matched.join(broadcast_if_small(stored), F.col("stationcode") == F.col("_scode"),
+    joined = matched.join(stored, F.col("stationcode") == F.col("_scode"),
                           "left")
     station = F.coalesce(F.col("_msg"), F.col("_stored"))
     return (joined.withColumn("_st", station).where(F.col("_st").isNotNull())

@@ -32,9 +32,10 @@ def build_price_fact(observations: DataFrame, prices: DataFrame, fuels: DataFram
     prices without an observation drop out. All later joins are left joins on
     exact values, so a station listed twice doubles its rows and a brand absent
     from the companies keeps a null country. The fixed-size lookups (fuels,
-    companies) are broadcast behind a size check; the station join is a
-    broadcast when the station table is small, else a shuffle join that AQE
-    splits when one station holds many observations.
+    companies) are broadcast behind a size check. The station table grows
+    with the data, so its join is left to AQE: a broadcast when the runtime
+    size is under the threshold, else a shuffle join whose skewed partitions
+    (one station may hold a large share of observations) AQE splits.
     """
     obs = observations.select(
         "ObservationNo", "ServiceStationNo",
@@ -48,6 +49,6 @@ def build_price_fact(observations: DataFrame, prices: DataFrame, fuels: DataFram
     company = fill_hq_country(companies).select("Company", "HQCountry")
     fact = (obs.join(priced, "ObservationNo", "left")
             .join(broadcast_if_small(fuel), "FuelCode", "left")
-            .join(broadcast_if_small(station), "ServiceStationNo", "left")
+            .join(station, "ServiceStationNo", "left")
             .join(broadcast_if_small(company), "Company", "left"))
     return fact.select(*FACT_COLUMNS)

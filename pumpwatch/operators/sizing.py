@@ -1,4 +1,11 @@
-"""Size-checked broadcast: small lookup sides skip the shuffle, large ones do not."""
+"""Size-checked broadcast for fixed-size lookup tables.
+
+Only lookups whose size does not grow with the data (fuel codes, companies)
+are checked and marked here. Joins with sides that grow, or that are derived
+from the data, are left to adaptive execution, which broadcasts a side only
+when its measured runtime size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``
+and otherwise keeps the shuffle join and splits skewed partitions.
+"""
 
 from __future__ import annotations
 

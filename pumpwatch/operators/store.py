@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.operators.sizing import broadcast_if_small
 from pumpwatch.sources.schemas import STATION_COLUMNS
 
 # Arrival number given to stored rows so that any message outranks them.
@@ -38,23 +37,18 @@ def known_prices(kept: DataFrame, stations: DataFrame, clean_stations: DataFrame
                  known: bool = True) -> DataFrame:
     """Kept prices whose station is known (or unknown, with ``known=False``) on arrival.
 
-    A code is known when the stored station table has it, or when a clean
-    station message with that code arrived earlier.
+    A code is known when the stored station table has it (codes are unique
+    there), or when a clean station message with that code arrived earlier.
+    One pass of two left joins flags both, so the kept prices are read once.
     """
     first_seen = clean_stations.groupBy("code").agg(F.min("seq").alias("_first"))
     stored_codes = stations.select(F.col("code").alias("_code"))
-    flagged = (kept.join(broadcast_if_small(first_seen),
-                         kept["stationcode"] == first_seen["code"], "left")
-               .drop("code"))
-    by_message = F.col("_first") < F.col("seq")
-    if known:
-        via_message = flagged.where(by_message).drop("_first")
-        via_store = flagged.where(~by_message | F.col("_first").isNull()).drop("_first").join(
-            broadcast_if_small(stored_codes), F.col("stationcode") == F.col("_code"), "left_semi")
-        return via_message.unionByName(via_store)
-    unknown = flagged.where(~by_message | F.col("_first").isNull()).drop("_first")
-    return unknown.join(broadcast_if_small(stored_codes),
-                        F.col("stationcode") == F.col("_code"), "left_anti")
+    flagged = (kept.join(first_seen, kept["stationcode"] == first_seen["code"], "left")
+               .drop("code")
+               .join(stored_codes, F.col("stationcode") == F.col("_code"), "left"))
+    is_known = (F.col("_first") < F.col("seq")) | F.col("_code").isNotNull()
+    chosen = flagged.where(F.coalesce(is_known, F.lit(False)) == F.lit(known))
+    return chosen.drop("_first", "_code")
 
 
 def upsert_prices(stored: DataFrame, prices: DataFrame, id_base: Column) -> DataFrame:

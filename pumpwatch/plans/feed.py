@@ -17,6 +17,7 @@ from pumpwatch.operators import cleaning, dashboard as D, gate, snapshots, store
 from pumpwatch.operators.enrich import enrich_prices
 from pumpwatch.operators.numbering import number_rows
 from pumpwatch.plans.dashboard import DEFAULT_AS_OF, window_rows
+from pumpwatch.session import cut_lineage
 from pumpwatch.sources.schemas import STATION_COLUMNS
 from pumpwatch.sources.tables import read_messages, read_table
 
@@ -50,6 +51,11 @@ def gate_stale_prices(spark: SparkSession, root: str) -> DataFrame:
     return gate.gate(clean_price_messages(spark, root), seed)
 
 
+def _gated_once(spark: SparkSession, root: str) -> DataFrame:
+    """The gated prices, materialized once for jobs that read them several times."""
+    return cut_lineage(gate_stale_prices(spark, root))
+
+
 def orphan_price_messages(spark: SparkSession, root: str) -> DataFrame:
     """Gated prices whose station is unknown when they arrive."""
     return store.known_prices(gate_stale_prices(spark, root),
@@ -59,7 +65,7 @@ def orphan_price_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_price_messages(spark: SparkSession, root: str) -> DataFrame:
     """Gated prices with the station details current at their arrival."""
-    return enrich_prices(gate_stale_prices(spark, root), clean_station_messages(spark, root),
+    return enrich_prices(_gated_once(spark, root), clean_station_messages(spark, root),
                          read_table(spark, root, "live_stations"))
 
 

@@ -38,7 +38,8 @@ def process_feed_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> N
         prices_before = price_table.read_latest(before=version)
 
         seed = layout.mark_before(spark, batch_id, prices_before)
-        kept = gate.gate(clean_prices, seed)
+        kept = gate.gate(clean_prices, seed).persist()
+        clean_stations = clean_stations.persist()
         sinks.write_topic_batch(kept, layout.clean_price_topic, batch_id)
         layout.store_mark(spark, batch_id, clean_prices, seed)
 
@@ -52,6 +53,8 @@ def process_feed_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> N
         combined = enrich_prices(kept, clean_stations, stations_before)
         sinks.write_topic_batch(combined, layout.combined_topic, batch_id)
         sinks.append_json_lines(combined, layout.archive, batch_id)
+        kept.unpersist()
+        clean_stations.unpersist()
     finally:
         batch.unpersist()
 

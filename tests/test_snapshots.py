@@ -21,8 +21,10 @@ def test_publish_order_and_window(spark):
     df = spark.createDataFrame([(2, fetched, [station], prices), (1, fetched, None, None)],
                                schemas.SNAPSHOTS)
     rows = snapshots.publish_messages(df).orderBy("ord").collect()
-    assert [(r["ord"], r["topic"], r["fueltype"]) for r in rows] == [
-        (1, "station", None), (2, "price", "E10"), (3, "price", "DL"), (4, "price", "U91")]
+    # Prices by parsed time, ties (08:00) in array order; stale and unreadable ones dropped.
+    assert [(r["ord"], r["topic"], r["code"], r["fueltype"]) for r in rows] == [
+        (1, "station", "101", None), (2, "price", "101", "E10"), (3, "price", "101", "DL"),
+        (4, "price", "102", "U91"), (5, "price", "101", "U91")]
     assert json.loads(rows[0]["payload"]) == {
         "stationid": "s1", "brandid": None, "brand": "Acme", "code": "101", "name": " Acme ",
         "address": "1 Main", "location": {"latitude": "-33.8", "longitude": None}}
