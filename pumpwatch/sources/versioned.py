@@ -7,7 +7,7 @@ rebuilds it from the same inputs, and a complete version is not rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pumpwatch.sources.sinks import is_complete, list_children, write_once
@@ -57,3 +57,76 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int) -> bool:
         """Write version ``version`` once; False when it was already complete."""
         return write_once(df.select(*self.schema.fieldNames()), self.path(version))
+
+
+class PartitionedVersionedTable:
+    """A table split into partitions, each partition kept as numbered versions.
+
+    Version n holds only the partitions a batch touched, written as
+    ``v=<n>/<part>=<value>/``; a Spark job's _SUCCESS marker commits the
+    version. The current table is, per partition, its newest committed
+    version, so a batch rewrites the partitions it touches and nothing else.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, part: Column,
+                 part_name: str = "part"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.part = part
+        self.part_name = part_name
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/{PREFIX}{version:012d}"
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        found = []
+        for name in list_children(self.spark, self.root):
+            if name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
+                v = int(name[len(PREFIX):])
+                if is_complete(self.spark, self.path(v)):
+                    found.append(v)
+        return sorted(found)
+
+    def latest(self, before: int | None = None) -> int | None:
+        versions = [v for v in self.versions() if before is None or v < before]
+        return versions[-1] if versions else None
+
+    def index(self, before: int | None = None) -> dict[str, int]:
+        """Partition value -> newest committed version below ``before`` holding it."""
+        newest: dict[str, int] = {}
+        prefix = f"{self.part_name}="
+        for v in self.versions():
+            if before is not None and v >= before:
+                continue
+            for name in list_children(self.spark, self.path(v)):
+                if name.startswith(prefix):
+                    newest[name[len(prefix):]] = v
+        return newest
+
+    def read(self, before: int | None = None, parts: set[str] | None = None) -> DataFrame:
+        """The current rows (as of versions below ``before``), optionally of some partitions."""
+        paths = [f"{self.path(v)}/{self.part_name}={p}"
+                 for p, v in sorted(self.index(before).items()) if parts is None or p in parts]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched(self, df: DataFrame) -> set[str]:
+        """The partition values of ``df``'s rows (one small distinct list)."""
+        return {str(r[0]) for r in df.select(self.part.alias("_p")).distinct().collect()}
+
+    def create_if_absent(self, initial: DataFrame) -> int:
+        if self.latest() is None:
+            self.commit(initial, 0)
+        return self.latest()
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write the given partitions' full rows as ``version``, once."""
+        path = self.path(version)
+        if is_complete(self.spark, path):
+            return False
+        (df.select(*self.schema.fieldNames()).withColumn(self.part_name, self.part)
+         .write.mode("overwrite").partitionBy(self.part_name).parquet(path))
+        return True

@@ -3,8 +3,9 @@
 Each micro-batch of raw messages is validated; failures go to quarantine.
 Clean stations are upserted into the station table, clean prices pass the
 stale gate (seeded by the mark the previous batch stored), prices of known
-stations are upserted into the price table, and the gated prices are joined
-to their stations and archived. Every write is keyed by batch id, every read
+stations are upserted into the price table (rewriting only the report days
+they fall on), and the gated prices are joined to their stations and
+archived. Every write is keyed by batch id, every read
 of a keyed table takes the version before the batch, so a replayed batch
 produces exactly what the first attempt did.
 """
@@ -35,9 +36,8 @@ def process_feed_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> N
 
         station_table, price_table = layout.stations(spark), layout.prices(spark)
         stations_before = station_table.read_latest(before=version)
-        prices_before = price_table.read_latest(before=version)
 
-        seed = layout.mark_before(spark, batch_id, prices_before)
+        seed = layout.mark_before(spark, batch_id, price_table, version)
         kept = gate.gate(clean_prices, seed).persist()
         clean_stations = clean_stations.persist()
         sinks.write_topic_batch(kept, layout.clean_price_topic, batch_id)
@@ -48,7 +48,11 @@ def process_feed_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> N
         orphans = store.known_prices(kept, stations_before, clean_stations, known=False)
         sinks.write_topic_batch(orphans, layout.orphan_topic, batch_id)
         id_base = F.lit(layout.read_id_base(spark)).cast("long")
+        known = known.persist()
+        days = price_table.touched(known)
+        prices_before = price_table.read(before=version, parts=days)
         price_table.commit(store.upsert_prices(prices_before, known, id_base), version)
+        known.unpersist()
 
         combined = enrich_prices(kept, clean_stations, stations_before)
         sinks.write_topic_batch(combined, layout.combined_topic, batch_id)

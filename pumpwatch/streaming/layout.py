@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pumpwatch.functions import ntz
 from pumpwatch.operators.gate import DEFAULT_MARK
 from pumpwatch.sources import schemas, sinks
-from pumpwatch.sources.versioned import VersionedTable
+from pumpwatch.sources.versioned import PartitionedVersionedTable, VersionedTable
 
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampNTZType(), True)])
 ID_BASE_SCHEMA = T.StructType([T.StructField("id_base", T.LongType(), True)])
@@ -61,8 +61,10 @@ class FeedLayout:
     def stations(self, spark: SparkSession) -> VersionedTable:
         return VersionedTable(spark, self._p("store", "station"), schemas.LIVE_STATIONS)
 
-    def prices(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, self._p("store", "price"), schemas.LIVE_PRICES)
+    def prices(self, spark: SparkSession) -> PartitionedVersionedTable:
+        """The price table, one partition per report day."""
+        return PartitionedVersionedTable(spark, self._p("store", "price"), schemas.LIVE_PRICES,
+                                         F.to_date("lastupdated").cast("string"), "day")
 
     def create_tables(self, stations: DataFrame, prices: DataFrame) -> None:
         """Create both keyed tables from their initial rows if absent, and fix the id base.
@@ -74,14 +76,14 @@ class FeedLayout:
         self.stations(spark).create_if_absent(stations)
         self.prices(spark).create_if_absent(prices)
         if not sinks.is_complete(spark, self.id_base):
-            base = self.prices(spark).read(0).agg(
+            base = self.prices(spark).read(before=1).agg(
                 F.coalesce(F.max("price_id"), F.lit(0)).cast("long").alias("id_base"))
             sinks.write_once(base, self.id_base)
 
     def read_id_base(self, spark: SparkSession) -> int:
         return spark.read.schema(ID_BASE_SCHEMA).parquet(self.id_base).first()["id_base"]
 
-    def mark_before(self, spark: SparkSession, batch_id: int, prices: DataFrame):
+    def mark_before(self, spark: SparkSession, batch_id: int, prices, version: int):
         """The gate's mark after the newest batch before ``batch_id``.
 
         Before any batch the mark is the newest stored price time (or the
@@ -95,7 +97,7 @@ class FeedLayout:
         if earlier:
             path = sinks.batch_path(self.marks, max(earlier))
             return spark.read.schema(MARK_SCHEMA).parquet(path).first()["mark"]
-        row = prices.agg(F.max("lastupdated").alias("m")).first()
+        row = prices.read(before=version).agg(F.max("lastupdated").alias("m")).first()
         return row["m"] if row["m"] is not None else DEFAULT_MARK
 
     def store_mark(self, spark: SparkSession, batch_id: int, clean_prices: DataFrame,
