@@ -42,7 +42,8 @@ def with_prior_max(rows: DataFrame, order: str = "seq", value: str = "lastupdate
     block_prior = block_max.select("_blk", F.max("_bmax").over(earlier_blocks).alias("_bprior"))
     earlier_rows = Window.partitionBy("_blk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1)
-    return (keyed.join(F.broadcast(block_prior), "_blk", "left")
+    # One row per block: AQE broadcasts it while it is small, else shuffles.
+    return (keyed.join(block_prior, "_blk", "left")
             .withColumn("_prior", F.greatest(F.col("_bprior"),
                                              F.max(value).over(earlier_rows)))
             .drop("_blk", "_bprior"))

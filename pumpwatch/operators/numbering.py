@@ -31,3 +31,31 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no",
     return (indexed.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
             .withColumn(name, (F.col("_offset") + local_index + F.lit(start)).cast("long"))
             .drop("_pid", "_mid", "_offset"))
+
+
+def number_within(df: DataFrame, keys: list[str], order: str, name: str = "pos",
+                  block: int = 1 << 18, start: int = 0) -> DataFrame:
+    """Add ``name``: each row's position within its key, in ``order``, from ``start``.
+
+    ``order`` is an integer column unique within a key (an arrival number).
+    Rows are cut into blocks of ``block`` consecutive order values; per-key
+    block counts give each block's offset (a window over at most one row per
+    block of a key), and a row number within the (key, block) gives the rest,
+    so a hot key is spread over its blocks instead of one task.
+    """
+    blk = F.floor(F.col(order) / F.lit(block))
+    keyed = df.withColumn("_blk", blk)
+    sizes = keyed.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(order)
+    # Null keys form their own group, so the join back compares keys null-safely.
+    renamed = offsets.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                             "_blk", "_offset").withColumnRenamed("_blk", "_kblk")
+    cond = [keyed[k].eqNullSafe(renamed[f"_k{i}"]) for i, k in enumerate(keys)]
+    cond.append(keyed["_blk"] == renamed["_kblk"])
+    joined = keyed.join(renamed, cond).drop(*[f"_k{i}" for i in range(len(keys))], "_kblk")
+    return (joined
+            .withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1
+                               + F.lit(start)).cast("long"))
+            .drop("_blk", "_offset"))

@@ -13,6 +13,18 @@ from pumpwatch.operators.quantiles import exact_quantiles
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the columns with a numeric type, in order."""
+    from pyspark.sql.types import NumericType
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+
+
+def one_hot(df: DataFrame, col: str, values: list[str]) -> DataFrame:
+    """Add a 0/1 column ``<col>_<value>`` per value; a null or unlisted value gives zeros."""
+    return df.withColumns({f"{col}_{v}": F.when(F.col(col) == F.lit(v), 1).otherwise(0)
+                           for v in values})
+
+
 def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per column: the number of rows where it is null (one scan)."""
     columns = columns or df.columns

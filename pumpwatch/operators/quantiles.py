@@ -22,6 +22,9 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
     of ranges and then within each range, so ranking never needs a group in one
     task. The values at the two ranks around each position are then picked by a
     join with the small table of target ranks.
+
+    Groups must be a small vocabulary (profiled columns, fuel names): the
+    per-group tables, at most ``blocks`` rows per group, are broadcast.
     """
     v = F.col(value)
     present = df.where(v.isNotNull()).select(*groups, v.cast("double").alias("_v"))

@@ -81,6 +81,13 @@ def fuel_trend(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_O
     return D.daily_trend(window_rows(spark, root, as_of), fuels)
 
 
+def dashboard_fuel_types(spark: SparkSession, root: str,
+                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct non-null fuel types of the window: the fuel selector's choices."""
+    return (window_rows(spark, root, as_of).where(F.col("fueltype").isNotNull())
+            .select("fueltype").distinct())
+
+
 def latest_prices(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Newest price of each fuel at each station within the window."""
     return D.latest_per_fuel(window_rows(spark, root, as_of))

@@ -106,4 +106,8 @@ SELECT CAST(floor(latitude / 0.05) AS BIGINT) AS cell_lat,
 FROM pts GROUP BY 1, 2
 """
 
+DASHBOARD_FUEL_TYPES_SQL = WINDOW_CTE + """
+SELECT DISTINCT fueltype FROM base WHERE fueltype IS NOT NULL
+"""
+
 __all__ = [n for n in dir() if n.endswith("_SQL")] + ["money2_sql"]

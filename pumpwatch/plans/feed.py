@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pumpwatch.functions import json_object, ntz, number_or_zero
 from pumpwatch.operators import cleaning, dashboard as D, gate, snapshots, store
 from pumpwatch.operators.enrich import enrich_prices
-from pumpwatch.operators.numbering import number_rows
+from pumpwatch.operators.numbering import number_rows, number_within
+from pumpwatch.sources import sinks
 from pumpwatch.plans.dashboard import DEFAULT_AS_OF, window_rows
 from pumpwatch.session import cut_lineage
 from pumpwatch.sources.schemas import STATION_COLUMNS
@@ -99,6 +100,17 @@ def price_series(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+def price_series_points(spark: SparkSession, root: str) -> DataFrame:
+    """The price series in long form: one row per point with its 0-based position.
+
+    The position counts the pair's earlier messages in arrival order; a busy
+    station's series is numbered block by block rather than in one task.
+    """
+    clean = clean_price_messages(spark, root)
+    return number_within(clean, ["stationcode", "fueltype"], "seq").select(
+        "stationcode", "fueltype", "pos", "seq", "lastupdated", "price")
+
+
 def price_value_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Raw price-topic values numbered from 0 in arrival order; unreadable ones are 0."""
     raw = read_messages(spark, root).where(F.col("topic") == cleaning.PRICE_TOPIC)
@@ -158,3 +170,16 @@ def raw_snapshot_stations(spark: SparkSession, root: str) -> DataFrame:
 def raw_snapshot_prices(spark: SparkSession, root: str) -> DataFrame:
     """Every price element of the snapshots as received."""
     return snapshots.raw_prices(read_table(spark, root, "snapshots"))
+
+
+def write_snapshot_messages(spark: SparkSession, root: str, topic_root: str,
+                            batch_id: int) -> bool:
+    """Publish the snapshots' messages, one sub-folder per topic, once per batch id."""
+    return sinks.write_messages(publish_snapshot_messages(spark, root), topic_root, batch_id)
+
+
+def append_raw_snapshot_tables(spark: SparkSession, root: str, raw_root: str,
+                               batch_id: int) -> None:
+    """Append the snapshots' station and price elements to the raw tables, once per batch id."""
+    sinks.append_table(raw_snapshot_stations(spark, root), f"{raw_root}/stations", batch_id)
+    sinks.append_table(raw_snapshot_prices(spark, root), f"{raw_root}/prices", batch_id)

@@ -153,6 +153,13 @@ SELECT stationcode, fueltype,
 FROM clean_prices GROUP BY stationcode, fueltype
 """
 
+PRICE_SERIES_POINTS_SQL = MESSAGES_CTE + """
+SELECT stationcode, fueltype,
+       row_number() OVER (PARTITION BY stationcode, fueltype ORDER BY seq) - 1 AS pos,
+       seq, lastupdated, price
+FROM clean_prices
+"""
+
 PRICE_VALUE_SEQUENCE_SQL = MESSAGES_CTE + """
 SELECT row_number() OVER (ORDER BY seq) - 1 AS idx, seq,
   CASE WHEN j IS NULL THEN 0.0

@@ -215,6 +215,27 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return profile.correlation_matrix(price_fact(spark, root), facts.NUMERIC_FACT_COLUMNS)
 
 
+# Most distinct components the indicator columns are built for (a lookup vocabulary).
+MAX_INDICATORS = 1000
+
+
+def component_indicator_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of the numeric fact columns and one 0/1 column per component.
+
+    The indicator values are the distinct non-null MainComponent texts of the
+    fuel lookup (exact text), read once; a fact row with a null or unknown
+    component has zeros in every indicator.
+    """
+    fuels = read_table(spark, root, "fuels").where(F.col("MainComponent").isNotNull())
+    values = [r[0] for r in fuels.select("MainComponent").distinct()
+              .orderBy("MainComponent").limit(MAX_INDICATORS + 1).collect()]
+    if len(values) > MAX_INDICATORS:
+        raise ValueError(f"more than {MAX_INDICATORS} main components")
+    fact = profile.one_hot(price_fact(spark, root), "MainComponent", values)
+    columns = facts.NUMERIC_FACT_COLUMNS + [f"MainComponent_{v}" for v in values]
+    return profile.correlation_matrix(fact, columns)
+
+
 def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 10th, 50th and 90th price percentiles per fuel code, exact counts."""
     fact = price_fact(spark, root).where(F.col("FuelCode").isNotNull())

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pumpwatch.sources import schemas
 
@@ -20,12 +19,11 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table with its declared schema.
 
-    Only the declared columns are read, and NaN doubles in the price columns
-    become null so that means skip them.
+    Only the declared columns are read; the jobs turn NaN prices into null
+    where they read them, so that means skip them.
     """
     schema = schemas.TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    return df
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def read_historical(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -62,6 +60,14 @@ def read_messages_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def nan_to_null(col: str):
-    """A double column with NaN turned into null."""
-    return F.when(F.isnan(F.col(col)), F.lit(None).cast("double")).otherwise(F.col(col))
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,
+                    lower: int, upper: int, partitions: int,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a database table in ``partitions`` parallel ranges of an integer column.
+
+    Credentials belong in ``properties`` (or the driver's own configuration),
+    never in code.
+    """
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=partitions,
+                           properties=properties or {})

@@ -147,3 +147,32 @@ def test_price_upsert_updates_and_adds(spark):
     assert rows[("2", "DL")]["price"] == 190.0
     assert rows[("3", "E10")]["price"] == 171.0 and rows[("3", "E10")]["price_id"] == 9 + 1 + 22
     assert sorted(store.upsert_prices(once, msgs, base).collect()) == sorted(once.collect())
+
+
+@pytest.mark.parametrize("block", [1, 3, 1 << 18])
+def test_number_within_matches_row_number(spark, block):
+    rnd = random.Random(block)
+    rows = [(rnd.choice(["hot"] * 5 + ["a", None]), s) for s in rnd.sample(range(500), 80)]
+    df = spark.createDataFrame(rows, "k string, seq long")
+    got = {r["seq"]: r["pos"] for r in numbering.number_within(df, ["k"], "seq", block=block)
+           .collect()}
+    for key in {k for k, _ in rows}:
+        for i, seq in enumerate(sorted(s for k, s in rows if k == key)):
+            assert got[seq] == i
+
+
+def test_csv_export_with_byte_order_mark(spark, tmp_path):
+    from pumpwatch.sources.tables import read_csv_table
+    path = tmp_path / "companies.csv"
+    # Made-up rows for the test, written as the exports are: UTF-8 with a BOM.
+    path.write_bytes("﻿Company,Founded,HQCountry,Source\nAcme,1950,,x\nBolt,,Chile,\n"
+                     .encode("utf-8"))
+    rows = read_csv_table(spark, str(path), "companies").orderBy("Company").collect()
+    assert [tuple(r) for r in rows] == [("Acme", 1950, None, "x"), ("Bolt", None, "Chile", None)]
+
+
+def test_one_hot_and_numeric_columns(spark):
+    df = spark.createDataFrame([("Gas", 1.0), ("Gas ", 2.0), (None, 3.0)], "c string, v double")
+    out = profile.one_hot(df, "c", ["Gas", "Gas "])
+    assert [(r["c_Gas"], r["c_Gas "]) for r in out.collect()] == [(1, 0), (0, 1), (0, 0)]
+    assert profile.numeric_columns(out) == ["v", "c_Gas", "c_Gas "]
