@@ -18,7 +18,7 @@ DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 # Feed report time, day first: d/M/yyyy H:m:s with one- or two-digit fields.
 FEED_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
-# Survey time of day, H:m.
+# Observation time of day, H:m.
 HOUR_MINUTE_PATTERN = r"^(\d{1,2}):(\d{1,2})\z"
 
 
@@ -71,13 +71,13 @@ def feed_time_text(col) -> Column:
 
 
 def iso_date(col) -> Column:
-    """Survey date text read as yyyy-MM-dd; other forms give null."""
+    """Observation date text read as yyyy-MM-dd; other forms give null."""
     c = _c(col)
     return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def time_hour(col) -> Column:
-    """The hour (0 to 23) of survey time text read as H:m; null if not a real time."""
+    """The hour (0 to 23) of observation time text read as H:m; null if not a real time."""
     c = _c(col)
     hour = F.regexp_extract(c, HOUR_MINUTE_PATTERN, 1).try_cast("int")
     minute = F.regexp_extract(c, HOUR_MINUTE_PATTERN, 2).try_cast("int")

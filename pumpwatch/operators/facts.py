@@ -1,4 +1,4 @@
-"""The wide price fact table of the historical survey."""
+"""The wide price fact table of the historical archive."""
 
 from __future__ import annotations
 

@@ -152,7 +152,7 @@ def stream_daily_fuel_avg(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_stream_refresh(spark: SparkSession, root: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The headline metrics one refresh computes over history plus live records."""
-    combined = history_plus_live(spark, root, as_of).withColumn(
+    combined = cut_lineage(history_plus_live(spark, root, as_of)).withColumn(
         "price_id", F.lit(None).cast("long"))
     return D.headline(combined)
 

@@ -1,6 +1,6 @@
-"""Jobs over the historical price survey: the fact table and its reports.
+"""Jobs over the historical price archive: the fact table and its reports.
 
-Every job takes a session and the folder holding the survey tables, declares
+Every job takes a session and the folder holding the archive tables, declares
 its plan with DataFrame operations and returns a lazy DataFrame.
 """
 
@@ -16,7 +16,7 @@ from pumpwatch.operators import facts, profile, quantiles, reports
 from pumpwatch.session import scratch_path
 from pumpwatch.sources.tables import read_historical, read_table
 
-# The nine fuel codes of the survey, in report column order.
+# The nine fuel codes of the archive, in report column order.
 FUEL_CODES = ["E10", "U91", "P95", "P98", "E85", "DL", "PDL", "B20", "LPG"]
 
 # Map colour per main fuel component; any other component is red.
@@ -40,7 +40,7 @@ def write_price_fact(fact: DataFrame, path: str, mode: str = "errorifexists") ->
 
 
 def build_price_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Join the five survey tables, write the fact table and return it as stored.
+    """Join the five archive tables, write the fact table and return it as stored.
 
     ``out`` defaults to a new folder under the shared checkpoint folder. Reading
     the stored table back cuts the lineage, so later reports scan Parquet.

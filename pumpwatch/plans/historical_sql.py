@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the historical jobs, used by the tests.
 
 Each constant states in plain SQL what the job of the same name returns, over
-views named after the survey tables.
+views named after the archive tables.
 """
 
 from pumpwatch.plans.historical import FUEL_CODES

@@ -10,7 +10,7 @@ def _struct(*fields):
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-# Historical survey archive.
+# Historical price archive.
 FUELS = _struct(("Fuel", S), ("Name", S), ("MainComponent", S))
 COMPANIES = _struct(("Company", S), ("Founded", I), ("HQCountry", S), ("Source", S))
 STATIONS = _struct(("ServiceStationNo", L), ("Brand", S), ("Suburb", S), ("Postcode", S),

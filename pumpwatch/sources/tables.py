@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_historical(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five survey tables, keyed by name."""
+    """The five archive tables, keyed by name."""
     return {name: read_table(spark, root, name) for name in HISTORICAL}
 
 
