@@ -1,12 +1,24 @@
 """Column expressions shared by the operators: parsing, coercion and labels."""
 
 from pumpwatch.functions.columns import (
-    decimal_money2, decimal_text, day_first_time, encode_record, feed_time_text, iso_date, json_object,
-    lookup_color, money2, nan_to_null, ntz, number_or_zero, read_decimal, time_hour,
+    day_first_time,
+    decimal_money2,
+    decimal_text,
+    encode_record,
+    feed_time_text,
+    iso_date,
+    json_object,
+    lookup_color,
+    money2,
+    nan_to_null,
+    ntz,
+    number_or_zero,
+    read_decimal,
+    time_hour,
 )
 
 __all__ = [
-    "decimal_money2", "decimal_text", "day_first_time", "encode_record", "feed_time_text", "iso_date",
-    "json_object", "lookup_color", "money2", "nan_to_null", "ntz", "number_or_zero", "read_decimal",
-    "time_hour",
+    "day_first_time", "decimal_money2", "decimal_text", "encode_record", "feed_time_text",
+    "iso_date", "json_object", "lookup_color", "money2", "nan_to_null", "ntz", "number_or_zero",
+    "read_decimal", "time_hour",
 ]
