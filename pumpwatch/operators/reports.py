@@ -43,6 +43,12 @@ def share_of_rows(df: DataFrame, key: str, name: str) -> DataFrame:
     return counts.withColumn("pct", F.col(name) * F.lit(100.0) / total)
 
 
+def order_by_measure(df: DataFrame, measure: str, key: str, descending: bool = False) -> DataFrame:
+    """Sort a report: means ascending with nulls last, or counts descending; ties by key."""
+    first = F.desc_nulls_last(measure) if descending else F.asc_nulls_last(measure)
+    return df.orderBy(first, F.asc(key))
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their rank from 1 (a top-k sort)."""
     head = df.orderBy(*order).limit(k)

@@ -176,3 +176,12 @@ def test_one_hot_and_numeric_columns(spark):
     out = profile.one_hot(df, "c", ["Gas", "Gas "])
     assert [(r["c_Gas"], r["c_Gas "]) for r in out.collect()] == [(1, 0), (0, 1), (0, 0)]
     assert profile.numeric_columns(out) == ["v", "c_Gas", "c_Gas "]
+
+
+def test_order_by_measure(spark):
+    from pumpwatch.operators.reports import order_by_measure
+    df = spark.createDataFrame([("b", 2.0), ("a", None), ("c", 1.0), ("a2", 2.0)],
+                               "k string, m double")
+    assert [r["k"] for r in order_by_measure(df, "m", "k").collect()] == ["c", "a2", "b", "a"]
+    assert [r["k"] for r in order_by_measure(df, "m", "k", True).collect()] == [
+        "a2", "b", "c", "a"]
