@@ -1,7 +1,6 @@
 """Reference SQL (DuckDB dialect) for the dashboard jobs at the default as_of."""
 
 from pumpwatch.plans.historical import FUEL_CODES
-from pumpwatch.plans.historical_sql import money2_sql
 
 WINDOW_CTE = """
 WITH win AS (
@@ -110,4 +109,3 @@ DASHBOARD_FUEL_TYPES_SQL = WINDOW_CTE + """
 SELECT DISTINCT fueltype FROM base WHERE fueltype IS NOT NULL
 """
 
-__all__ = [n for n in dir() if n.endswith("_SQL")] + ["money2_sql"]
