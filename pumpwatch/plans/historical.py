@@ -34,6 +34,11 @@ def price_fact(spark: SparkSession, root: str) -> DataFrame:
                                   t["companies"])
 
 
+def _fact(spark: SparkSession, root: str, fact: DataFrame | None) -> DataFrame:
+    """The given fact table (say, the one ``build_price_fact`` stored), else a fresh build."""
+    return fact if fact is not None else price_fact(spark, root)
+
+
 def write_price_fact(fact: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the fact table as Parquet, partitioned by nothing so scans split evenly."""
     fact.write.mode(mode).parquet(path)
@@ -57,76 +62,83 @@ def avg_price_by_fuel(spark: SparkSession, root: str) -> DataFrame:
     return reports.mean_by(prices, ["FuelCode"], "Price")
 
 
-def avg_price_by_company(spark: SparkSession, root: str) -> DataFrame:
+def avg_price_by_company(spark: SparkSession, root: str,
+                         fact: DataFrame | None = None) -> DataFrame:
     """Mean historical price per station brand."""
-    return reports.mean_by(price_fact(spark, root), ["Company"], "Price")
+    return reports.mean_by(_fact(spark, root, fact), ["Company"], "Price")
 
 
-def avg_price_by_country(spark: SparkSession, root: str) -> DataFrame:
+def avg_price_by_country(spark: SparkSession, root: str,
+                         fact: DataFrame | None = None) -> DataFrame:
     """Mean historical price per headquarters country of the brand."""
-    return reports.mean_by(price_fact(spark, root), ["HQCountry"], "Price")
+    return reports.mean_by(_fact(spark, root, fact), ["HQCountry"], "Price")
 
 
-def avg_price_by_component(spark: SparkSession, root: str) -> DataFrame:
+def avg_price_by_component(spark: SparkSession, root: str,
+                           fact: DataFrame | None = None) -> DataFrame:
     """Mean historical price per main fuel component."""
-    return reports.mean_by(price_fact(spark, root), ["MainComponent"], "Price")
+    return reports.mean_by(_fact(spark, root, fact), ["MainComponent"], "Price")
 
 
-def avg_price_by_hour(spark: SparkSession, root: str) -> DataFrame:
+def avg_price_by_hour(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
     """Mean historical price per hour of the day, all days and fuels together."""
-    return reports.mean_by(price_fact(spark, root), ["hour"], "Price")
+    return reports.mean_by(_fact(spark, root, fact), ["hour"], "Price")
 
 
-def avg_price_by_suburb(spark: SparkSession, root: str) -> DataFrame:
+def avg_price_by_suburb(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
     """Mean historical price per suburb; every fact row counts."""
-    return reports.mean_by(price_fact(spark, root), ["Suburb"], "Price")
+    return reports.mean_by(_fact(spark, root, fact), ["Suburb"], "Price")
 
 
-def avg_price_by_suburb_component(spark: SparkSession, root: str) -> DataFrame:
+def avg_price_by_suburb_component(spark: SparkSession, root: str,
+                                  fact: DataFrame | None = None) -> DataFrame:
     """Mean historical price per suburb and main component."""
-    return reports.mean_by(price_fact(spark, root), ["Suburb", "MainComponent"], "Price")
+    return reports.mean_by(_fact(spark, root, fact), ["Suburb", "MainComponent"], "Price")
 
 
-def price_extremes_by_company(spark: SparkSession, root: str) -> DataFrame:
+def price_extremes_by_company(spark: SparkSession, root: str,
+                              fact: DataFrame | None = None) -> DataFrame:
     """Highest and lowest recorded price per brand, outliers included."""
-    return reports.extremes_by(price_fact(spark, root), "Company", "Price")
+    return reports.extremes_by(_fact(spark, root, fact), "Company", "Price")
 
 
-def cheapest_suburbs(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+def cheapest_suburbs(spark: SparkSession, root: str, k: int = 15,
+                     fact: DataFrame | None = None) -> DataFrame:
     """The ``k`` suburbs with the lowest mean price, ranked from 1."""
-    means = avg_price_by_suburb(spark, root)
+    means = avg_price_by_suburb(spark, root, fact)
     ranked = reports.top_k(means, [F.asc_nulls_last("avg_price"), F.asc("Suburb")], k)
     return ranked.select("rank", "Suburb", "avg_price")
 
 
-def suburb_centroids(spark: SparkSession, root: str) -> DataFrame:
+def suburb_centroids(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
     """Mean coordinates per suburb over fact rows, so busy stations weigh more."""
-    fact = price_fact(spark, root)
+    fact = _fact(spark, root, fact)
     return fact.where(F.col("Suburb").isNotNull()).groupBy("Suburb").agg(
         F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude"))
 
 
-def suburb_price_locations(spark: SparkSession, root: str) -> DataFrame:
+def suburb_price_locations(spark: SparkSession, root: str,
+                           fact: DataFrame | None = None) -> DataFrame:
     """Each suburb and component mean placed at its suburb centre.
 
     Both inputs are aggregates keyed by suburb, so the join sees one row per
     suburb on the centroid side.
     """
-    means = avg_price_by_suburb_component(spark, root)
-    centres = suburb_centroids(spark, root)
+    means = avg_price_by_suburb_component(spark, root, fact)
+    centres = suburb_centroids(spark, root, fact)
     return means.join(centres, "Suburb", "inner").select(
         "Suburb", "MainComponent", "avg_price", "latitude", "longitude")
 
 
-def suburb_markers(spark: SparkSession, root: str) -> DataFrame:
+def suburb_markers(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
     """Map markers for suburb means with a popup text and a component colour."""
-    fact = price_fact(spark, root).where(
-        F.col("Suburb").isNotNull() & F.col("MainComponent").isNotNull())
+    fact = _fact(spark, root, fact)
+    grouped = fact.where(F.col("Suburb").isNotNull() & F.col("MainComponent").isNotNull())
     # The label's mean is summed exactly as a decimal, so the two-decimal text
     # does not depend on the order in which partial sums meet.
-    exact = fact.groupBy("Suburb", "MainComponent").agg(
+    exact = grouped.groupBy("Suburb", "MainComponent").agg(
         F.avg(F.col("Price").cast("decimal(38,9)")).alias("_exact"))
-    located = suburb_price_locations(spark, root).join(exact, ["Suburb", "MainComponent"])
+    located = suburb_price_locations(spark, root, fact).join(exact, ["Suburb", "MainComponent"])
     popup = F.concat(F.lit("Suburb: "), F.col("Suburb"), F.lit("<br>Main Component: "),
                      F.col("MainComponent"), F.lit("<br>Avg Price: "), decimal_money2("_exact"))
     return located.select("Suburb", "MainComponent", "latitude", "longitude",
@@ -174,14 +186,14 @@ def observation_date_range(spark: SparkSession, root: str) -> DataFrame:
     return obs.agg(F.min("d").alias("first_date"), F.max("d").alias("last_date"))
 
 
-def null_counts(spark: SparkSession, root: str) -> DataFrame:
+def null_counts(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
     """Missing values per fact column."""
-    return profile.null_counts(price_fact(spark, root), facts.FACT_COLUMNS)
+    return profile.null_counts(_fact(spark, root, fact), facts.FACT_COLUMNS)
 
 
-def describe_fact(spark: SparkSession, root: str) -> DataFrame:
+def describe_fact(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the numeric fact columns."""
-    return profile.describe(price_fact(spark, root), facts.NUMERIC_FACT_COLUMNS)
+    return profile.describe(_fact(spark, root, fact), facts.NUMERIC_FACT_COLUMNS)
 
 
 def _recorded_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -205,21 +217,22 @@ def price_density(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
     return profile.kernel_density(_recorded_prices(spark, root), "Price", bins)
 
 
-def price_box_stats(spark: SparkSession, root: str) -> DataFrame:
+def price_box_stats(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
     """Box-plot statistics of price per fuel name."""
-    return profile.box_stats(price_fact(spark, root), "Name", "Price")
+    return profile.box_stats(_fact(spark, root, fact), "Name", "Price")
 
 
-def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of every pair of numeric fact columns."""
-    return profile.correlation_matrix(price_fact(spark, root), facts.NUMERIC_FACT_COLUMNS)
+    return profile.correlation_matrix(_fact(spark, root, fact), facts.NUMERIC_FACT_COLUMNS)
 
 
 # Most distinct components the indicator columns are built for (a lookup vocabulary).
 MAX_INDICATORS = 1000
 
 
-def component_indicator_correlation(spark: SparkSession, root: str) -> DataFrame:
+def component_indicator_correlation(spark: SparkSession, root: str,
+                                    fact: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of the numeric fact columns and one 0/1 column per component.
 
     The indicator values are the distinct non-null MainComponent texts of the
@@ -231,14 +244,15 @@ def component_indicator_correlation(spark: SparkSession, root: str) -> DataFrame
               .orderBy("MainComponent").limit(MAX_INDICATORS + 1).collect()]
     if len(values) > MAX_INDICATORS:
         raise ValueError(f"more than {MAX_INDICATORS} main components")
-    fact = profile.one_hot(price_fact(spark, root), "MainComponent", values)
+    fact = profile.one_hot(_fact(spark, root, fact), "MainComponent", values)
     columns = facts.NUMERIC_FACT_COLUMNS + [f"MainComponent_{v}" for v in values]
     return profile.correlation_matrix(fact, columns)
 
 
-def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000,
+                           fact: DataFrame | None = None) -> DataFrame:
     """Approximate 10th, 50th and 90th price percentiles per fuel code, exact counts."""
-    fact = price_fact(spark, root).where(F.col("FuelCode").isNotNull())
+    fact = _fact(spark, root, fact).where(F.col("FuelCode").isNotNull())
     return quantiles.approx_quantiles(fact, ["FuelCode"], "Price",
                                       {"p10": 0.1, "p50": 0.5, "p90": 0.9}, accuracy)
 
@@ -262,36 +276,40 @@ def weekly_price_pivot(spark: SparkSession, root: str) -> DataFrame:
     return weekly.groupBy("PriceDate").pivot("FuelCode", FUEL_CODES).agg(F.first("AvgPrice"))
 
 
-def _coded_fact(spark: SparkSession, root: str) -> DataFrame:
-    fact = price_fact(spark, root)
+def _coded_fact(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
+    fact = _fact(spark, root, fact)
     return fact.where(F.col("Price").isNotNull() & F.col("FuelCode").isin(FUEL_CODES))
 
 
-def daily_price_pivot(spark: SparkSession, root: str) -> DataFrame:
+def daily_price_pivot(spark: SparkSession, root: str,
+                      fact: DataFrame | None = None) -> DataFrame:
     """Daily mean price per fuel code, one column per code."""
-    rows = _coded_fact(spark, root).where(F.col("PriceDate").isNotNull())
+    rows = _coded_fact(spark, root, fact).where(F.col("PriceDate").isNotNull())
     return reports.pivot_mean(rows, "PriceDate", "FuelCode", "Price", FUEL_CODES)
 
 
-def hourly_price_pivot(spark: SparkSession, root: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+def hourly_price_pivot(spark: SparkSession, root: str, day: dt.date = DEFAULT_DAY,
+                       fact: DataFrame | None = None) -> DataFrame:
     """Mean price per hour and fuel code on one day, one column per code."""
-    rows = _coded_fact(spark, root).where(
+    rows = _coded_fact(spark, root, fact).where(
         (F.col("PriceDate") == F.lit(day)) & F.col("hour").isNotNull())
     return reports.pivot_mean(rows, "hour", "FuelCode", "Price", FUEL_CODES)
 
 
-def pivot_gap_counts(spark: SparkSession, root: str) -> DataFrame:
+def pivot_gap_counts(spark: SparkSession, root: str,
+                     fact: DataFrame | None = None) -> DataFrame:
     """Per fuel code, the number of daily-pivot dates with no price for it."""
-    pivot = daily_price_pivot(spark, root)
+    pivot = daily_price_pivot(spark, root, fact)
     wide = pivot.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FUEL_CODES])
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("FuelCode"), F.col(c).cast("long").alias("missing"))
         for c in FUEL_CODES])).alias("r")).select("r.*")
 
 
-def fact_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def fact_preview(spark: SparkSession, root: str, n: int = 5,
+                 fact: DataFrame | None = None) -> DataFrame:
     """The first ``n`` fact rows in key order, ranked from 1."""
-    fact = price_fact(spark, root).select("ObservationNo", "FuelCode", "Price", "Company",
+    fact = _fact(spark, root, fact).select("ObservationNo", "FuelCode", "Price", "Company",
                                           "Suburb")
     order = [F.asc_nulls_last(c) for c in fact.columns]
     return reports.top_k(fact, order, n).select("rank", *fact.columns)
