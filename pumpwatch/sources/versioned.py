@@ -1,8 +1,9 @@
-"""Keyed tables kept as numbered versions, each a complete Parquet folder.
+"""Keyed tables kept as numbered versions of their partitions.
 
-A writer builds version n from version n − 1 and never overwrites the version
-being read; a reader takes the newest complete version. Replaying version n
-rebuilds it from the same inputs, and a complete version is not rewritten.
+A writer builds version n from the versions before it and never overwrites
+what is being read; a reader takes, per partition, the newest complete
+version. Replaying version n rebuilds it from the same inputs, and a complete
+version is not rewritten.
 """
 
 from __future__ import annotations
@@ -10,55 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pumpwatch.sources.sinks import is_complete, list_children, write_once
+from pumpwatch.sources.sinks import is_complete, list_children
 
 PREFIX = "v="
 
 
-class VersionedTable:
-    """A table folder holding ``v=<n>`` versions."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/{PREFIX}{version:012d}"
-
-    def versions(self) -> list[int]:
-        """Complete versions, oldest first."""
-        found = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-                v = int(name[len(PREFIX):])
-                if is_complete(self.spark, self.path(v)):
-                    found.append(v)
-        return sorted(found)
-
-    def latest(self, before: int | None = None) -> int | None:
-        """The newest complete version, or the newest below ``before``."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        return versions[-1] if versions else None
-
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path(version))
-
-    def read_latest(self, before: int | None = None) -> DataFrame | None:
-        v = self.latest(before)
-        return None if v is None else self.read(v)
-
-    def create_if_absent(self, initial: DataFrame) -> int:
-        """Store ``initial`` as version 0 unless the table has a version."""
-        if self.latest() is None:
-            write_once(initial.select(*self.schema.fieldNames()), self.path(0))
-        return self.latest()
-
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write version ``version`` once; False when it was already complete."""
-        return write_once(df.select(*self.schema.fieldNames()), self.path(version))
-
-
 class PartitionedVersionedTable:
     """A table split into partitions, each partition kept as numbered versions.
 

@@ -58,7 +58,7 @@ def start_dashboard_refresh(spark: SparkSession, layout: FeedLayout, out: str, c
         if batch.isEmpty():
             return
         live = spark.read.schema(schemas.COMBINED).parquet(topic).select(*COMBINED_COLUMNS)
-        rows = combined_window(layout.stations(spark).read_latest(),
+        rows = combined_window(layout.stations(spark).read(),
                                layout.prices(spark).read(), live, as_of)
         for name, table in refresh_tables(rows).items():
             sinks.write_once(table, sinks.batch_path(f"{out.rstrip('/')}/{name}", batch_id))

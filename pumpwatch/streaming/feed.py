@@ -1,7 +1,8 @@
 """The live feed pipeline as one checkpointed Structured Streaming query.
 
 Each micro-batch of raw messages is validated; failures go to quarantine.
-Clean stations are upserted into the station table, clean prices pass the
+Clean stations are upserted into the station table (rewriting only the code
+buckets they touch), clean prices pass the
 stale gate (seeded by the mark the previous batch stored), prices of known
 stations are upserted into the price table (rewriting only the report days
 they fall on), and the gated prices are joined to their stations and
@@ -35,7 +36,7 @@ def process_feed_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> N
         sinks.write_topic_batch(clean_stations, layout.clean_station_topic, batch_id)
 
         station_table, price_table = layout.stations(spark), layout.prices(spark)
-        stations_before = station_table.read_latest(before=version)
+        stations_before = station_table.read(before=version).persist()
 
         seed = layout.mark_before(spark, batch_id, price_table, version)
         kept = gate.gate(clean_prices, seed).persist()
@@ -43,7 +44,9 @@ def process_feed_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> N
         sinks.write_topic_batch(kept, layout.clean_price_topic, batch_id)
         layout.store_mark(spark, batch_id, clean_prices, seed)
 
-        station_table.commit(store.upsert_stations(stations_before, clean_stations), version)
+        buckets = station_table.touched(clean_stations)
+        touched_before = station_table.read(before=version, parts=buckets)
+        station_table.commit(store.upsert_stations(touched_before, clean_stations), version)
         known = store.known_prices(kept, stations_before, clean_stations)
         orphans = store.known_prices(kept, stations_before, clean_stations, known=False)
         sinks.write_topic_batch(orphans, layout.orphan_topic, batch_id)
@@ -59,6 +62,7 @@ def process_feed_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> N
         sinks.append_json_lines(combined, layout.archive, batch_id)
         kept.unpersist()
         clean_stations.unpersist()
+        stations_before.unpersist()
     finally:
         batch.unpersist()
 

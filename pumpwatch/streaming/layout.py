@@ -11,7 +11,11 @@ from pyspark.sql import types as T
 from pumpwatch.functions import ntz
 from pumpwatch.operators.gate import DEFAULT_MARK
 from pumpwatch.sources import schemas, sinks
-from pumpwatch.sources.versioned import PartitionedVersionedTable, VersionedTable
+from pumpwatch.sources.versioned import PartitionedVersionedTable
+
+# Default hash buckets of the station table; a batch rewrites only the buckets
+# it touches, so larger station tables want more buckets.
+STATION_BUCKETS = 32
 
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampNTZType(), True)])
 ID_BASE_SCHEMA = T.StructType([T.StructField("id_base", T.LongType(), True)])
@@ -22,6 +26,7 @@ class FeedLayout:
     """Every folder the pipeline writes, under one shared root."""
 
     root: str
+    station_buckets: int = STATION_BUCKETS
 
     def _p(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -58,8 +63,11 @@ class FeedLayout:
     def id_base(self) -> str:
         return self._p("state", "id_base")
 
-    def stations(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, self._p("store", "station"), schemas.LIVE_STATIONS)
+    def stations(self, spark: SparkSession) -> PartitionedVersionedTable:
+        """The station table, in hash buckets of the station code."""
+        bucket = F.pmod(F.xxhash64("code"), F.lit(self.station_buckets)).cast("string")
+        return PartitionedVersionedTable(spark, self._p("store", "station"),
+                                         schemas.LIVE_STATIONS, bucket, "bucket")
 
     def prices(self, spark: SparkSession) -> PartitionedVersionedTable:
         """The price table, one partition per report day."""

@@ -24,11 +24,11 @@ def test_replayed_batch_changes_nothing(spark, sf0001):
     process_feed_batch(batch, 0, layout)
     lines = spark.read.text(sinks.topic_glob(layout.archive)).count()
     prices = sorted(layout.prices(spark).read().collect())
-    stations = sorted(layout.stations(spark).read_latest().collect())
+    stations = sorted(layout.stations(spark).read().collect())
     process_feed_batch(batch, 0, layout)
     assert spark.read.text(sinks.topic_glob(layout.archive)).count() == lines
     assert sorted(layout.prices(spark).read().collect()) == prices
-    assert sorted(layout.stations(spark).read_latest().collect()) == stations
+    assert sorted(layout.stations(spark).read().collect()) == stations
     assert lines == feed.enrich_price_messages(spark, sf0001).count()
 
 

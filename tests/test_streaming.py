@@ -59,7 +59,7 @@ def streamed(spark, sf0001):
 def test_stores_match_batch(spark, sf0001, streamed):
     _, layout = streamed
     assert layout.prices(spark).versions() == [0, 1, 2, 3]
-    same_rows(layout.stations(spark).read_latest(), feed.upsert_station_store(spark, sf0001))
+    same_rows(layout.stations(spark).read(), feed.upsert_station_store(spark, sf0001))
     same_rows(layout.prices(spark).read(), feed.upsert_price_store(spark, sf0001))
 
 
