@@ -61,3 +61,20 @@ def test_snapshot_writers_publish_once(spark, sf0001):
     assert published.count() == feed.publish_snapshot_messages(spark, sf0001).count()
     raw_prices = spark.read.schema(schemas.RAW_PRICE).parquet(sinks.topic_glob(f"{raw}/prices"))
     assert raw_prices.count() == feed.raw_snapshot_prices(spark, sf0001).count()
+
+
+def test_daily_stream_days_in_another_zone(spark, sf0001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        work = tempfile.mkdtemp(prefix="pumpwatch-daily-zone-")
+        topic, out = os.path.join(work, "clean_price"), os.path.join(work, "daily")
+        kept = feed.gate_stale_prices(spark, sf0001)
+        sinks.write_topic_batch(kept, topic, 0)
+        start_daily_fuel_avg(spark, topic, out, os.path.join(work, "ckpt"),
+                             trigger={"availableNow": True}).awaitTermination()
+        batch = feed.stream_daily_fuel_avg(spark, sf0001)
+        last = batch.agg(F.max("day")).first()[0]
+        same_rows(spark.read.parquet(out), batch.where(F.col("day") < last))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
