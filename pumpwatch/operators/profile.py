@@ -149,8 +149,9 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     quarts = exact_quantiles(present, [group], "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     counts = present.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_c"))
     iqr = F.col("q3") - F.col("q1")
-    fenced = counts.join(F.broadcast(quarts), group).withColumn(
-        "_inside", (F.col("_v") >= F.col("q1") - 1.5 * iqr) & (F.col("_v") <= F.col("q3") + 1.5 * iqr))
+    inside = ((F.col("_v") >= F.col("q1") - 1.5 * iqr)
+              & (F.col("_v") <= F.col("q3") + 1.5 * iqr))
+    fenced = counts.join(F.broadcast(quarts), group).withColumn("_inside", inside)
     whiskers = fenced.groupBy(group, "q1", "median", "q3").agg(
         F.sum("_c").alias("n"),
         F.min(F.when(F.col("_inside"), F.col("_v"))).alias("low"),

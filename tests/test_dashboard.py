@@ -9,7 +9,8 @@ from pumpwatch.operators import dashboard as D
 AS_OF = dt.datetime(2024, 5, 15, 18, 0, 0)
 CUTOFF = dt.datetime(2024, 4, 15)
 
-PRICES = "price_id long, stationcode string, fueltype string, price double, lastupdated timestamp_ntz"
+PRICES = ("price_id long, stationcode string, fueltype string, price double, "
+          "lastupdated timestamp_ntz")
 STATIONS = ("code string, stationid string, brandid string, brand string, name string, "
             "address string, latitude double, longitude double")
 
