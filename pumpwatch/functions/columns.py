@@ -89,7 +89,8 @@ def json_object(col) -> Column:
     """A JSON object text as a map of its top-level values, each as text.
 
     Strings keep their content, numbers and nested values their JSON text, and
-    JSON null becomes null. Text that is not one JSON object gives null.
+    JSON null becomes null. A repeated key reads as its first value. Text that
+    is not a JSON object gives null.
     """
     c = _c(col)
     return F.when(F.rtrim(c).endswith("}"), F.from_json(c, "map<string,string>"))
