@@ -259,9 +259,9 @@ def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10_00
 
 def weekly_avg_price(spark: SparkSession, root: str) -> DataFrame:
     """Mean price per fuel code and week; weeks end on Monday and carry its date."""
-    t = read_historical(spark, root)
-    obs = t["observations"].select("ObservationNo", iso_date("PriceDate").alias("d"))
-    prices = t["prices"].select(F.col("Observation").alias("ObservationNo"), "FuelCode",
+    obs = read_table(spark, root, "observations").select(
+        "ObservationNo", iso_date("PriceDate").alias("d"))
+    prices = read_table(spark, root, "prices").select(F.col("Observation").alias("ObservationNo"), "FuelCode",
                                 nan_to_null("Price").alias("Price"))
     rows = obs.join(prices, "ObservationNo", "left").where(
         F.col("FuelCode").isNotNull() & F.col("d").isNotNull() & F.col("Price").isNotNull())

@@ -111,3 +111,9 @@ def test_clean_and_rejected_partition_the_input(spark):
     bad = {r["seq"] for r in cleaning.rejected(df).collect()}
     assert not clean & bad
     assert clean | bad == set(range(len(rows) - 1))
+
+
+def test_repeated_key_reads_first_value(spark):
+    (row,) = classify(spark, [(PRICE, '{"stationcode": "1", "fueltype": "U91", "price": 5, '
+                                      '"price": 2000, "lastupdated": "1/1/2024 0:0:0"}')])
+    assert row["reason"] is None and row["price"] == 5.0

@@ -185,3 +185,38 @@ def test_order_by_measure(spark):
     assert [r["k"] for r in order_by_measure(df, "m", "k").collect()] == ["c", "a2", "b", "a"]
     assert [r["k"] for r in order_by_measure(df, "m", "k", True).collect()] == [
         "a2", "b", "c", "a"]
+
+
+def test_histogram_matches_numpy(spark):
+    rnd = random.Random(3)
+    vals = [round(rnd.uniform(90, 250), 1) for _ in range(500)] + [0.0, 999.9]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    got = [r["count"] for r in profile.histogram(df, "v", 30).orderBy("bin").collect()]
+    counts, _ = np.histogram(vals, bins=30)
+    assert got == list(counts)
+
+
+def test_weekly_means_match_pandas(spark, tmp_path):
+    import pandas as pd
+    from pumpwatch.plans import historical
+    rnd = random.Random(5)
+    days = pd.date_range("2023-01-01", "2023-03-31", freq="D")
+    obs = [(i, 7, days[rnd.randrange(len(days))].strftime("%Y-%m-%d"), "08:00")
+           for i in range(300)]
+    prices = [(o[0], rnd.choice(["U91", "DL"]), round(rnd.uniform(150, 200), 1)) for o in obs]
+    root = str(tmp_path)
+    spark.createDataFrame(obs, "ObservationNo long, ServiceStationNo long, PriceDate string, "
+                               "PriceTime string").write.parquet(f"{root}/observations.parquet")
+    spark.createDataFrame(prices, "Observation long, FuelCode string, Price double").write.parquet(
+        f"{root}/prices.parquet")
+    got = {(r["FuelCode"], r["PriceDate"]): r["AvgPrice"]
+           for r in historical.weekly_avg_price(spark, root).collect()}
+    frame = pd.DataFrame(prices, columns=["ObservationNo", "FuelCode", "Price"]).merge(
+        pd.DataFrame(obs, columns=["ObservationNo", "s", "PriceDate", "t"]), on="ObservationNo")
+    frame["PriceDate"] = pd.to_datetime(frame["PriceDate"])
+    # Weeks running Tuesday to Monday, labelled by the closing Monday.
+    expect = (frame.set_index("PriceDate").groupby("FuelCode")["Price"]
+              .resample("W-MON").mean().dropna())
+    assert len(got) == len(expect)
+    for (code, week), mean in expect.items():
+        assert got[(code, week.date())] == pytest.approx(mean)
