@@ -62,9 +62,3 @@ def gate(clean: DataFrame, seed, order: str = "seq", value: str = "lastupdated",
     marked = with_prior_max(clean, order, value, block)
     bar = F.greatest(seed_col, F.col("_prior"))
     return marked.where(F.col(value) >= bar).drop("_prior")
-
-
-def batch_mark(clean: DataFrame, seed, value: str = "lastupdated") -> Column:
-    """The mark after a batch: the seed raised to the batch's newest time."""
-    seed_col = seed if isinstance(seed, Column) else ntz(seed)
-    return F.greatest(seed_col, clean.agg(F.max(value)).scalar())
