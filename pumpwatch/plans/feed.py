@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pumpwatch.functions import json_object, ntz, number_or_zero
 from pumpwatch.operators import cleaning, dashboard as D, gate, snapshots, store
 from pumpwatch.operators.enrich import enrich_prices
-from pumpwatch.operators.numbering import number_rows, number_within
+from pumpwatch.operators.numbering import number_within
 from pumpwatch.sources import sinks
 from pumpwatch.plans.dashboard import DEFAULT_AS_OF, window_rows
 from pumpwatch.session import cut_lineage
@@ -116,7 +116,8 @@ def price_value_sequence(spark: SparkSession, root: str) -> DataFrame:
     raw = read_messages(spark, root).where(F.col("topic") == cleaning.PRICE_TOPIC)
     values = raw.select("seq", number_or_zero(
         F.try_element_at(json_object("payload"), F.lit("price"))).alias("value"))
-    return number_rows(values, [F.col("seq")], "idx", start=0).select("idx", "seq", "value")
+    # Arrival numbers are unique, so block-wise numbering is exact without a global sort.
+    return number_within(values, [], "seq", "idx").select("idx", "seq", "value")
 
 
 def today_price_messages(spark: SparkSession, root: str,

@@ -220,3 +220,12 @@ def test_weekly_means_match_pandas(spark, tmp_path):
     assert len(got) == len(expect)
     for (code, week), mean in expect.items():
         assert got[(code, week.date())] == pytest.approx(mean)
+
+
+def test_number_within_without_keys_numbers_globally(spark):
+    rnd = random.Random(11)
+    seqs = rnd.sample(range(10_000), 200)
+    df = spark.createDataFrame([(s,) for s in seqs], "seq long").repartition(4)
+    got = {r["seq"]: r["idx"] for r in numbering.number_within(df, [], "seq", "idx", block=16)
+           .collect()}
+    assert got == {s: i for i, s in enumerate(sorted(seqs))}
