@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pumpwatch.functions import day_first_time, feed_time_text, iso_date, money2, time_hour
@@ -35,8 +36,9 @@ def test_money_text_rounds_the_decimal_value(spark):
     assert [r[0] for r in df.select(money2("v")).collect()] == ["2.68", "0.13", "179.90", "nan"]
 
 
-def test_approx_quantiles_are_within_rank_tolerance(spark):
-    root = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_are_within_rank_tolerance(spark, folder):
+    root = os.path.join(data_root(), folder)
     got = historical.approx_price_quantiles(spark, root).collect()
     con = duck(root)
     con.execute("CREATE TABLE fact AS " + historical_sql.PRICE_FACT_SQL)
