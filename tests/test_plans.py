@@ -31,3 +31,24 @@ def test_window_filter_and_pruning_reach_the_scan(spark, sf0001):
 def test_historical_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(historical.avg_price_by_fuel(spark, sf0001))
     assert "ReadSchema: struct<FuelCode:string,Price:double>" in text
+
+
+def _jobs():
+    import inspect
+    skip = {"write_price_fact", "write_snapshot_messages", "append_raw_snapshot_tables",
+            "window_rows", "price_fact"}
+    for mod in (historical, dashboard, feed):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            if fn.__module__ == mod.__name__ and not name.startswith("_") and name not in skip:
+                yield name, fn
+
+
+JOBS = list(_jobs())
+
+
+@pytest.mark.parametrize("name,job", JOBS, ids=[n for n, _ in JOBS])
+def test_no_cross_join_and_no_python(spark, sf0001, name, job):
+    text = plan_text(job(spark, sf0001))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                 "ArrowEvalPython"):
+        assert node not in text, (name, node)
