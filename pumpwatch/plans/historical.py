@@ -51,8 +51,9 @@ def build_price_fact(spark: SparkSession, root: str, out: str | None = None) ->
     the stored table back cuts the lineage, so later reports scan Parquet.
     """
     path = out or scratch_path(spark, "price-fact")
-    write_price_fact(price_fact(spark, root), path)
-    return spark.read.schema(price_fact(spark, root).schema).parquet(path)
+    fact = price_fact(spark, root)
+    write_price_fact(fact, path)
+    return spark.read.schema(fact.schema).parquet(path)
 
 
 def avg_price_by_fuel(spark: SparkSession, root: str) -> DataFrame:
