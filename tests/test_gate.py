@@ -45,3 +45,16 @@ def test_matches_loop(spark, minutes, seed_minute, block):
 def test_mark_default_when_empty(spark):
     df = spark.createDataFrame([], "lastupdated timestamp_ntz")
     assert gate.latest_mark(df).first()["mark"] == gate.DEFAULT_MARK
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 40)), max_size=40),
+       st.sampled_from([1, 3, 64]))
+def test_per_key_marks_match_loop(spark, events, block):
+    rows = [(i * 2 + 5, key, T0 + dt.timedelta(minutes=m)) for i, (key, m) in enumerate(events)]
+    df = spark.createDataFrame(rows, "seq long, stationcode string, lastupdated timestamp_ntz")
+    got = sorted(r["seq"] for r in gate.gate(df, T0, block=block, keys=["stationcode"]).collect())
+    expect = []
+    for key in {k for _, k, _ in rows}:
+        expect += loop_gate([(s, t) for s, k, t in rows if k == key], T0)
+    assert got == sorted(expect)
