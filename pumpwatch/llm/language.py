@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pumpwatch.llm.sampling import labelled_sample
 from pumpwatch.llm.texts import text_arrays, text_chunks
@@ -211,7 +212,7 @@ def predict_languages(docs: DataFrame, net: Network, text: str = "text") -> Data
     rows are each kept; columns of the input that have the two names are replaced.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("lang_pred", "score")])
-    schema = docs.schema.add("lang_pred", "string").add("score", "double")
+    schema = T.StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double")
     names = np.array([*net.languages, UNDETERMINED], dtype=object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

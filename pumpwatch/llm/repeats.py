@@ -200,21 +200,33 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     return copies.unionByName(sort_segments(segments, length))
 
 
+def merged_spans(cuts: pa.StructArray) -> list[tuple[int, int]]:
+    """The maximal ranges that a text's spans cover, in order."""
+    start, end = (cuts.field(k).to_numpy() for k in ("start", "end"))
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    opens = np.append(0, np.flatnonzero(start[1:] > end[:-1]) + 1)
+    return list(zip(start[opens].tolist(), end[np.append(opens[1:] - 1, len(end) - 1)].tolist(), strict=True))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut out each byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller doc_id, or further left in the
-    same one. Takes (doc_id, text) and returns doc_id, kept (the remaining
-    bytes), n_bytes, and spans, the maximal removed ranges as (start, end). A
-    null text is empty. Rows that repeat both doc_id and text count as one
-    document; rows with the same doc_id and other text as two. Rows without a
-    doc_id are left whole.
+    same one. Every row of ``docs`` (doc_id, text and any other columns) is
+    returned with kept, the remaining bytes, n_bytes, the size of the whole text,
+    and spans, the maximal removed ranges as (start, end). A null text is empty.
+    Rows that repeat both doc_id and text count as one document; rows with the
+    same doc_id and other text as two. Rows without a doc_id are left whole.
+    Columns of the input that have one of the added names are replaced.
     """
-    docs = docs.select("doc_id", "text",
-                       F.hash(F.coalesce("text", F.lit(""))).alias("version"))
-    known = docs.where("doc_id is not null")
-    spans = find_repeats(known, length).groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("start", "end")).alias("cuts"))
+    added = ("kept", "n_bytes", "spans")
+    docs = docs.drop(*[c for c in docs.columns if c.lower() in (*added, "version", "cuts")])
+    schema = T.StructType([*docs.schema.fields]).add("kept", "binary").add("n_bytes", "long").add(
+        "spans", T.ArrayType(T.StructType().add("start", "long").add("end", "long")))
+    docs = docs.withColumn("version", F.hash(F.coalesce("text", F.lit(""))))
+    spans = find_repeats(docs.where("doc_id is not null").select("doc_id", "text", "version"), length).groupBy(
+        "doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -222,27 +234,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             kept, removed = [], []
             for i, cuts in enumerate(rows.column("cuts")):
                 text = data[bounds[i]:bounds[i + 1]].tobytes()
-                pieces, merged, at = [], [], 0
-                if cuts.is_valid:
-                    start, end = (cuts.values.field(k).to_numpy() for k in ("start", "end"))
-                    order = np.argsort(start)
-                    start, end = start[order], np.maximum.accumulate(end[order])
-                    opens = np.append(0, np.flatnonzero(start[1:] > end[:-1]) + 1)
-                    merged = list(zip(start[opens].tolist(),
-                                      end[np.append(opens[1:] - 1, len(end) - 1)].tolist(), strict=True))
-                for a, b in merged:
-                    pieces.append(text[at:a])
-                    at = b
-                kept.append(b"".join([*pieces, text[at:]]))
+                merged = merged_spans(cuts.values) if cuts.is_valid else []
+                edges = [0, *(edge for span in merged for edge in span), len(text)]
+                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 removed.append([{"start": a, "end": b} for a, b in merged])
+            rows = rows.select(schema.names[:-3])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(kept, pa.binary()), pa.array(np.diff(bounds)),
+                [*rows.columns, pa.array(kept, pa.binary()), pa.array(np.diff(bounds)),
                  pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                names=["doc_id", "kept", "n_bytes", "spans"])
+                names=[*rows.schema.names, *added])
 
-    span = T.StructType().add("start", "long").add("end", "long")
-    schema = (T.StructType().add("doc_id", docs.schema["doc_id"].dataType).add("kept", "binary")
-              .add("n_bytes", "long").add("spans", T.ArrayType(span)))
     return docs.join(spans, ["doc_id", "version"], "left").mapInArrow(cut, schema)
 
 

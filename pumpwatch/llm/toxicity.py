@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pumpwatch.llm.sampling import labelled_sample
 from pumpwatch.llm.texts import LOWER, text_chunks
@@ -119,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     are each kept; columns of the input that have the two names are replaced.
     """
     docs = docs.drop(*[c for c in docs.columns if c.lower() in ("score", "predicted")])
-    schema = docs.schema.add("score", "double").add("predicted", "int")
+    schema = T.StructType([*docs.schema.fields]).add("score", "double").add("predicted", "integer")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**HASH_BITS floats, of any input
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
