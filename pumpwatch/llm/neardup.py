@@ -27,6 +27,7 @@ from pumpwatch.sources.tables import table_path
 VALUES = 24
 CHUNKS = 6
 DISTANCE = 11
+COUNTER_BITS = 20
 SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32)
 
 
@@ -115,6 +116,47 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
             .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"))
 
 
+def rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as a similar set can't all lack.
+
+    Under one order of all shingles, two sets whose similarity reaches ``percent``
+    share one of their first n - ceil(n * percent / 100) + 1. The order goes by
+    counts in ``2**COUNTER_BITS`` hashed counters, then by hash, so rare ones come
+    first; shingles that share a counter only make it less selective. Returns
+    set_id, shingle, and left, the number of the set's shingles from this one on.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(1 << COUNTER_BITS, np.int64)
+        for rows in batches:
+            for one in shingle_sets(rows.column("text"), width):
+                np.add.at(counters, one >> np.uint64(64 - COUNTER_BITS), 1)
+        used = np.flatnonzero(counters)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counters[used])], names=["slot", "n"])
+
+    summed = (texts.select("text").mapInArrow(count, "slot long, n long")
+              .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    counters = np.zeros(1 << COUNTER_BITS, np.int64)
+    counters[summed["slot"].to_numpy()] = summed["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counters)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            owners, shingles, left = [], [], []
+            for owner, one in zip(rows.column("set_id").to_pylist(), shingle_sets(rows.column("text"), width),
+                                  strict=True):
+                size = len(one) - -(-len(one) * percent // 100) + 1
+                order = np.lexsort((one, shared.value[one >> np.uint64(64 - COUNTER_BITS)]))
+                shingles.append(one[order[:size]])
+                owners.append(np.full(len(shingles[-1]), owner, np.int64))
+                left.append(len(one) - np.arange(len(shingles[-1])))
+            if owners:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(owners)), pa.array(np.concatenate(shingles).view(np.int64)),
+                     pa.array(np.concatenate(left))], names=["set_id", "shingle", "left"])
+
+    return texts.select("set_id", "text").mapInArrow(first, "set_id long, shingle long, left long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents (doc_id, text) that are linked by a similarity of ``percent`` or more.
 
@@ -126,9 +168,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     grouped by its own text.
 
     Equal sets are one node. Each index bucket first links its sets to the
-    smallest one, and only sets of buckets that still hold several components
-    are then compared with each other, so a large group of copies costs as many
-    pairs as it has members, and no link that the index finds is left out.
+    smallest one, which joins most groups of copies with as many pairs as they
+    have members. Sets of buckets that still hold several components are then
+    compared with each other, but only where they share a rare shingle, as all
+    links do. So a large group of texts that resemble each other, but not enough,
+    is not compared pair by pair, and no link that the index finds is left out.
     """
     signed = cut_lineage(sign_documents(docs, width))
     nodes = (signed.where("set_id is not null and doc_id is not null").groupBy("set_id")
@@ -137,8 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     buckets = (keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
                .where("leader < last").drop("last"))
     shared = cut_lineage(keys.join(buckets, "key"))
-    involved = shared.select("set_id").distinct().join(nodes, "set_id")
-    texts = cut_lineage(involved.select("set_id", "doc_id", "signature")
+    texts = cut_lineage(shared.select("set_id").distinct().join(nodes, "set_id")
                         .join(docs.select("doc_id", "text"), "doc_id")
                         .select("set_id", "signature", "text"))
 
@@ -151,16 +194,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
-    open_sets = cut_lineage(placed.join(mixed, "key").join(
-        texts.select("set_id", "signature").dropDuplicates(["set_id"]), "set_id"))
-    x, y = open_sets.alias("x"), open_sets.alias("y")
-    differ = F.size(F.filter(F.zip_with("x.signature", "y.signature", lambda p, q: p != q),
-                             lambda d: d))
-    rest = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-                   & (F.col("x.set_id") < F.col("y.set_id")) & (differ <= DISTANCE))
-            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = cut_lineage(confirm_links(rest, texts, width, percent))
+    unsettled = placed.join(mixed, "key").groupBy("set_id").agg(F.min("component").alias("component"))
+    unsettled = cut_lineage(unsettled.join(texts, "set_id"))
+    rare = rare_shingles(unsettled, width, percent).join(
+        signed.groupBy("set_id").agg(F.first("n_shingles").alias("size")), "set_id").join(
+        unsettled.select("set_id", "component", "signature").dropDuplicates(["set_id"]), "set_id")
+    x, y = rare.alias("x"), rare.alias("y")
+    differ = F.size(F.filter(F.zip_with("x.signature", "y.signature", lambda p, q: p != q), lambda d: d))
+    # From their first common shingle on, a linked pair has enough left in both sets.
+    most = F.least("x.left", "y.left")
+    enough = most * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
+    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_id") < F.col("y.set_id"))
+                   & (F.col("x.component") != F.col("y.component")) & enough & (differ <= DISTANCE))
+            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
+    more = cut_lineage(confirm_links(rest, unsettled, width, percent))
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
 
