@@ -22,7 +22,8 @@ class Runs:
     """Runs of neighbouring string starts that share an anchor, over several texts.
 
     The strings of a run start at ``start`` to ``start + count - 1`` in text
-    ``owner``; ``anchor`` is the hash of the gram that they share.
+    ``owner``; ``anchor`` is the hash of the gram that they share, in 48 bits. Two
+    grams with one hash only put strangers into one group.
     """
 
     owner: np.ndarray
@@ -58,4 +59,4 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Runs:
     first = np.flatnonzero(opens)
     text = np.repeat(owner, sizes)[first]
     return Runs(text, at[first] - bounds[text], np.diff(np.append(first, len(place))),
-                hashes[place[first]])
+                hashes[place[first]] >> np.uint64(16))

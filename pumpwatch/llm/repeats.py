@@ -31,7 +31,7 @@ SHARD_BYTES = 1 << 24
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared checkpoint folder as a compact table, and read them from there."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
