@@ -85,15 +85,38 @@ def time_hour(col) -> Column:
     return F.when(ok, hour)
 
 
+# Spark reads single quotes and bare NaN as JSON unless told not to.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _one_json_value(col) -> Column:
+    """Whether the text is one JSON value, with nothing after it."""
+    return F.json_array_length(F.concat(F.lit("["), _c(col), F.lit("]"))) == 1
+
+
 def json_object(col) -> Column:
     """A JSON object text as a map of its top-level values, each as text.
 
     Strings keep their content, numbers and nested values their JSON text, and
-    JSON null becomes null. A repeated key reads as its first value. Text that
-    is not a JSON object gives null.
+    JSON null becomes null. A repeated key reads as its last value. Text that is
+    not exactly one JSON object gives null; white space around it is allowed.
     """
-    c = _c(col)
-    return F.when(F.rtrim(c).endswith("}"), F.from_json(c, "map<string,string>"))
+    found = F.when(_one_json_value(col), F.from_json(_c(col), "map<string,string>", STRICT_JSON))
+
+    def last_values(m: Column) -> Column:
+        keys = F.map_keys(m)
+        kept = F.filter(F.map_entries(m), lambda e, i: ~F.exists(
+            F.slice(keys, i + 2, F.size(keys)), lambda k: k == e["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), m).otherwise(
+            F.map_from_entries(kept))
+
+    # The one-element array binds the decoded map, so that it is decoded once.
+    return F.transform(F.array(found), last_values)[0]
+
+
+def json_member(col, key: str, kind: str = "map<string,string>") -> Column:
+    """The value of a top-level key if it is an object (or of another ``kind``), else null."""
+    return F.when(_one_json_value(col), F.from_json(_c(col), f"`{key}` {kind}", STRICT_JSON)[key])
 
 
 def encode_record(struct_col: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pumpwatch.functions import day_first_time, json_object, read_decimal
+from pumpwatch.functions import day_first_time, json_member, json_object, read_decimal
 
 PRICE_TOPIC = "feeds/raw/price"
 STATION_TOPIC = "feeds/raw/station"
@@ -104,7 +104,7 @@ def classify_stations(messages: DataFrame) -> DataFrame:
         "seq", "topic", "payload", m.isNull().alias("_bad_json"),
         *[_field(m, k).alias(k) for k in ("code", "stationid", "brandid", "brand", "name",
                                           "address")],
-        json_object(_field(m, "location")).alias("_loc"), complete.alias("_complete"))
+        json_member("payload", "location").alias("_loc"), complete.alias("_complete"))
     loc = F.col("_loc")
     located = fields.select("*", read_decimal(_field(loc, "latitude")).alias("latitude"),
                             read_decimal(_field(loc, "longitude")).alias("longitude"))

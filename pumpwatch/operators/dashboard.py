@@ -132,7 +132,7 @@ def first_per_report(numbered: DataFrame) -> DataFrame:
 def markers(reports: DataFrame) -> DataFrame:
     """Map points with popup text and a fuel colour for each report row."""
     price_text = decimal_money2(F.col("price").try_cast("decimal(38,12)"))
-    popup = F.concat(F.lit("Fuel type: "), F.col("fueltype"), F.lit("<br>Price: "), price_text,
+    popup = F.concat(F.lit("Fuel type: "), F.coalesce("fueltype", F.lit("")), F.lit("<br>Price: "), price_text,
                      F.lit("<br>Lastupdated At:"),
                      F.date_format("lastupdated", "yyyy-MM-dd HH:mm:ss"))
     return reports.select("row_no", "latitude", "longitude", popup.alias("popup"),

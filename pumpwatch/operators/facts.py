@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.functions import iso_date, nan_to_null, time_hour
-from pumpwatch.operators.sizing import broadcast_if_small
 
 FACT_COLUMNS = ["ObservationNo", "ServiceStationNo", "PriceDate", "hour", "FuelCode", "Price",
                 "Name", "MainComponent", "Company", "Suburb", "Postcode", "latitude",
@@ -31,11 +30,9 @@ def build_price_fact(observations: DataFrame, prices: DataFrame, fuels: DataFram
     An observation without prices keeps one row with null price columns;
     prices without an observation drop out. All later joins are left joins on
     exact values, so a station listed twice doubles its rows and a brand absent
-    from the companies keeps a null country. The fixed-size lookups (fuels,
-    companies) are broadcast behind a size check. The station table grows
-    with the data, so its join is left to AQE: a broadcast when the runtime
-    size is under the threshold, else a shuffle join whose skewed partitions
-    (one station may hold a large share of observations) AQE splits.
+    from the companies keeps a null country. Spark broadcasts the sides that are
+    small enough and otherwise shuffles, splitting skewed partitions (one
+    station may hold a large share of observations).
     """
     obs = observations.select(
         "ObservationNo", "ServiceStationNo",
@@ -48,7 +45,7 @@ def build_price_fact(observations: DataFrame, prices: DataFrame, fuels: DataFram
                               "Postcode", "latitude", "longitude")
     company = fill_hq_country(companies).select("Company", "HQCountry")
     fact = (obs.join(priced, "ObservationNo", "left")
-            .join(broadcast_if_small(fuel), "FuelCode", "left")
+            .join(fuel, "FuelCode", "left")
             .join(station, "ServiceStationNo", "left")
-            .join(broadcast_if_small(company), "Company", "left"))
+            .join(company, "Company", "left"))
     return fact.select(*FACT_COLUMNS)

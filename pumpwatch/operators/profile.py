@@ -13,18 +13,6 @@ from pumpwatch.operators.quantiles import exact_quantiles
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    """Names of the columns with a numeric type, in order."""
-    from pyspark.sql.types import NumericType
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-
-
-def one_hot(df: DataFrame, col: str, values: list[str]) -> DataFrame:
-    """Add a 0/1 column ``<col>_<value>`` per value; a null or unlisted value gives zeros."""
-    return df.withColumns({f"{col}_{v}": F.when(F.col(col) == F.lit(v), 1).otherwise(0)
-                           for v in values})
-
-
 def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per column: the number of rows where it is null (one scan)."""
     columns = columns or df.columns
@@ -183,3 +171,29 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                   F.col(name).alias("r")))
     return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+
+
+def indicator_correlation(df: DataFrame, group: str, groups: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson r of each numeric column with the 0/1 indicator of each of the ``groups``.
+
+    ``groups`` has one column, ``component``. Returns column, component and r,
+    which is null without variance. One aggregate per group and column gives the
+    count, mean and squared deviations that r follows from, so the work does not
+    grow with the number of groups.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                                 for c in columns])).alias("v")
+    parts = (df.select(F.col(group).alias("component"), values).where("v.value is not null")
+             .groupBy("v.column", "component")
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("v.value").alias("mean"),
+                  (F.var_pop("v.value") * F.count(F.lit(1))).alias("spread")))
+    totals = parts.groupBy("column").agg(
+        F.sum("n").alias("all"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("centre"))
+    spread = (parts.join(totals, "column").groupBy("column", "all", "centre").agg(
+        F.sum(F.col("spread") + F.col("n") * F.pow(F.col("mean") - F.col("centre"), 2)).alias("whole")))
+    pairs = groups.withColumn("column", F.explode(F.array(*[F.lit(c) for c in columns])))
+    indicator = F.col("n") * (1 - F.col("n") / F.col("all"))
+    return (pairs.join(parts.drop("spread"), ["column", "component"], "left").join(spread, "column", "left")
+            .select("column", "component", F.try_divide(
+                F.col("n") * (F.col("mean") - F.col("centre")),
+                F.sqrt(F.col("whole") * indicator)).alias("r")))

@@ -83,7 +83,7 @@ SELECT row_no, fueltype, price, lastupdated, code, stationid, brandid, brand, na
 
 PRICE_MARKERS_SQL = WINDOW_CTE + """
 SELECT row_no, latitude, longitude,
-  'Fuel type: ' || fueltype || '<br>Price: ' ||
+  'Fuel type: ' || coalesce(fueltype, '') || '<br>Price: ' ||
     CASE WHEN price IS NULL THEN 'nan'
          ELSE printf('%.2f', round(CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 12)), 2)) END ||
     '<br>Lastupdated At:' || strftime(lastupdated, '%Y-%m-%d %H:%M:%S') AS popup,

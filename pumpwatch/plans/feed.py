@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pumpwatch.functions import json_object, ntz, number_or_zero
+from pumpwatch.functions import json_member, json_object, ntz, number_or_zero
 from pumpwatch.operators import cleaning, dashboard as D, gate, snapshots, store
 from pumpwatch.operators.enrich import enrich_prices
 from pumpwatch.operators.numbering import number_within
@@ -125,7 +125,9 @@ def today_price_messages(spark: SparkSession, root: str,
     """Raw price messages whose report-time text contains ``day`` as dd/MM/yyyy."""
     raw = read_messages(spark, root).where(F.col("topic") == cleaning.PRICE_TOPIC)
     text = F.try_element_at(json_object("payload"), F.lit("lastupdated"))
-    return raw.where(text.contains(day.strftime("%d/%m/%Y"))).select("seq", "payload")
+    nested = F.coalesce(json_member("payload", "lastupdated").isNotNull()
+                        | json_member("payload", "lastupdated", "array<string>").isNotNull(), F.lit(False))
+    return raw.where(text.contains(day.strftime("%d/%m/%Y")) & ~nested).select("seq", "payload")
 
 
 def history_plus_live(spark: SparkSession, root: str,

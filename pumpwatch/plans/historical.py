@@ -228,26 +228,17 @@ def correlation_matrix(spark: SparkSession, root: str, fact: DataFrame | None =
     return profile.correlation_matrix(_fact(spark, root, fact), facts.NUMERIC_FACT_COLUMNS)
 
 
-# Most distinct components the indicator columns are built for (a lookup vocabulary).
-MAX_INDICATORS = 1000
-
-
 def component_indicator_correlation(spark: SparkSession, root: str,
                                     fact: DataFrame | None = None) -> DataFrame:
-    """Pearson correlation of the numeric fact columns and one 0/1 column per component.
+    """Pearson correlation of each numeric fact column with each main component's 0/1 indicator.
 
-    The indicator values are the distinct non-null MainComponent texts of the
-    fuel lookup (exact text), read once; a fact row with a null or unknown
-    component has zeros in every indicator.
+    The components are the distinct non-null MainComponent texts of the fuel
+    lookup (exact text); a fact row of another or no component counts as 0.
     """
-    fuels = read_table(spark, root, "fuels").where(F.col("MainComponent").isNotNull())
-    values = [r[0] for r in fuels.select("MainComponent").distinct()
-              .orderBy("MainComponent").limit(MAX_INDICATORS + 1).collect()]
-    if len(values) > MAX_INDICATORS:
-        raise ValueError(f"more than {MAX_INDICATORS} main components")
-    fact = profile.one_hot(_fact(spark, root, fact), "MainComponent", values)
-    columns = facts.NUMERIC_FACT_COLUMNS + [f"MainComponent_{v}" for v in values]
-    return profile.correlation_matrix(fact, columns)
+    components = (read_table(spark, root, "fuels").where(F.col("MainComponent").isNotNull())
+                  .select(F.col("MainComponent").alias("component")).distinct())
+    return profile.indicator_correlation(_fact(spark, root, fact), "MainComponent", components,
+                                         facts.NUMERIC_FACT_COLUMNS)
 
 
 def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000,

@@ -283,22 +283,12 @@ def _long_numeric(col: str) -> str:
 
 COMPONENT_INDICATOR_CORRELATION_SQL = PRICE_FACT_CTE + """
 , comps AS (SELECT DISTINCT MainComponent AS c FROM fuels WHERE MainComponent IS NOT NULL),
-  numbered AS (SELECT row_number() OVER () AS rid, * FROM fact),
-  long AS (""" + " UNION ALL ".join(_long_numeric(c) for c in _NUMERIC) + """
-    UNION ALL
-    SELECT n.rid, 'MainComponent_' || comps.c,
-           CASE WHEN n.MainComponent = comps.c THEN 1.0 ELSE 0.0 END
-    FROM numbered n CROSS JOIN comps),
-  cols AS (SELECT DISTINCT col FROM long),
-  pairs AS (SELECT a.col AS col_a, b.col AS col_b, a.v AS x, b.v AS y
-            FROM long a JOIN long b ON a.rid = b.rid
-            WHERE a.v IS NOT NULL AND b.v IS NOT NULL),
-  stats AS (SELECT col_a, col_b,
-                   CASE WHEN count(*) >= 2 AND regr_sxx(y, x) * regr_syy(y, x) > 0
-                        THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r
-            FROM pairs GROUP BY col_a, col_b)
-SELECT a.col AS col_a, b.col AS col_b,
-       CASE WHEN a.col = b.col THEN CASE WHEN s.r IS NOT NULL THEN 1.0 END ELSE s.r END AS r
-FROM cols a CROSS JOIN cols b
-LEFT JOIN stats s ON s.col_a = a.col AND s.col_b = b.col
+  long AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS col, CAST({c} AS DOUBLE) AS v, MainComponent FROM fact" for c in _NUMERIC) + """),
+  pairs AS (SELECT col, comps.c, v, CASE WHEN MainComponent = comps.c THEN 1.0 ELSE 0.0 END AS i
+            FROM long CROSS JOIN comps WHERE v IS NOT NULL)
+SELECT col AS "column", c AS component,
+       CASE WHEN regr_sxx(v, i) * regr_syy(v, i) > 0
+            THEN regr_sxy(v, i) / sqrt(regr_sxx(v, i) * regr_syy(v, i)) END AS r
+FROM pairs GROUP BY col, c
 """

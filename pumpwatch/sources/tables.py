@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pumpwatch.sources import schemas
 
+# What spreadsheets and data-frame tools write for a missing value.
+MISSING = ["#N/A", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
 HISTORICAL = ("observations", "prices", "fuels", "stations", "companies")
 
 
@@ -32,18 +36,20 @@ def read_historical(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed CSV export (S1): explicit schema, empty field is null.
+    """Read a headed CSV export with its declared schema.
 
-    Spark drops a UTF-8 byte-order mark at the start of the file, and the
-    common missing-value tokens of the exports read as null.
+    Spark drops a UTF-8 byte-order mark at the start of the file. Empty fields
+    and the common missing-value tokens of exports read as null.
     """
-    return (spark.read.schema(schemas.TABLES[name])
+    rows = (spark.read.schema(schemas.TABLES[name])
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("nullValue", "")
             .option("nanValue", "NaN")
             .option("mode", "PERMISSIVE")
             .csv(path))
+    texts = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
+    return rows.withColumns({c: F.when(~F.col(c).isin(MISSING), F.col(c)) for c in texts})
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -35,6 +35,16 @@ def classify(spark, rows):
 
 
 PRICE_CASES = [
+    (price_msg() + "\n", None),
+    ("\t" + price_msg() + "\t", None),
+    (price_msg().replace('"', "'"), "bad_json"),
+    (price_msg() + " and more }", "bad_json"),
+    (price_msg() + price_msg(), "bad_json"),
+    (price_msg() + ", {}", "bad_json"),
+    (price_msg(price="@").replace('"@"', "NaN"), "bad_json"),
+    (price_msg()[:-1] + ', "price": 12d}', "bad_json"),
+    (price_msg(price=5000)[:-1] + ', "price": 12}', None),
+    (price_msg()[:-1] + ', "fueltype": ""}', "incomplete"),
     (price_msg(price=0), None),
     (price_msg(price=1000), None),
     (price_msg(price="179.9"), None),
@@ -77,6 +87,8 @@ def test_clean_price_values(spark):
 
 
 STATION_CASES = [
+    (station_msg() + "\n", None),
+    (station_msg(location=json.dumps({"latitude": -33.8, "longitude": 151.2})), "bad_location"),
     (station_msg(), None),
     (station_msg(brandid=""), None),
     (station_msg(stationid=None), None),
@@ -113,7 +125,21 @@ def test_clean_and_rejected_partition_the_input(spark):
     assert clean | bad == set(range(len(rows) - 1))
 
 
-def test_repeated_key_reads_first_value(spark):
-    (row,) = classify(spark, [(PRICE, '{"stationcode": "1", "fueltype": "U91", "price": 5, '
-                                      '"price": 2000, "lastupdated": "1/1/2024 0:0:0"}')])
+def test_repeated_key_reads_last_value(spark):
+    (row,) = classify(spark, [(PRICE, '{"stationcode": "1", "fueltype": "U91", "price": 2000, '
+                                      '"price": 5, "lastupdated": "1/1/2024 0:0:0"}')])
     assert row["reason"] is None and row["price"] == 5.0
+
+
+def test_report_day_is_only_looked_for_in_text(spark, tmp_path):
+    from pumpwatch.plans.feed import price_value_sequence, today_price_messages
+    day = "01/06/2024 08:00:00"
+    # Made-up payloads: the day as text, within an object, within a list, and in broken JSON.
+    payloads = [price_msg(lastupdated=day), price_msg(lastupdated={"at": day}),
+                price_msg(lastupdated=[day]), price_msg(lastupdated=day) + "}", price_msg(lastupdated=day) + "\n"]
+    rows = [(i, PRICE, p, dt.datetime(2024, 6, 1)) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, "seq long, topic string, payload string, received_at timestamp").write.parquet(
+        str(tmp_path / "feed_messages.parquet"))
+    assert {r["seq"] for r in today_price_messages(spark, str(tmp_path)).collect()} == {0, 4}
+    assert {r["seq"]: r["value"] for r in price_value_sequence(spark, str(tmp_path)).collect()} == {
+        0: 179.9, 1: 179.9, 2: 179.9, 3: 0.0, 4: 179.9}

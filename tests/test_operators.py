@@ -165,17 +165,23 @@ def test_csv_export_with_byte_order_mark(spark, tmp_path):
     from pumpwatch.sources.tables import read_csv_table
     path = tmp_path / "companies.csv"
     # Made-up rows for the test, written as the exports are: UTF-8 with a BOM.
-    path.write_bytes("﻿Company,Founded,HQCountry,Source\nAcme,1950,,x\nBolt,,Chile,\n"
+    path.write_bytes("﻿Company,Founded,HQCountry,Source\nAcme,1950,,x\nBolt,,Chile,NA\n"
                      .encode("utf-8"))
     rows = read_csv_table(spark, str(path), "companies").orderBy("Company").collect()
     assert [tuple(r) for r in rows] == [("Acme", 1950, None, "x"), ("Bolt", None, "Chile", None)]
 
 
-def test_one_hot_and_numeric_columns(spark):
-    df = spark.createDataFrame([("Gas", 1.0), ("Gas ", 2.0), (None, 3.0)], "c string, v double")
-    out = profile.one_hot(df, "c", ["Gas", "Gas "])
-    assert [(r["c_Gas"], r["c_Gas "]) for r in out.collect()] == [(1, 0), (0, 1), (0, 0)]
-    assert profile.numeric_columns(out) == ["v", "c_Gas", "c_Gas "]
+def test_indicator_correlation_of_many_awkward_names(spark):
+    names = ["Gas", "gas", "a.b", *(f"part {i}" for i in range(2000))]
+    rows = [(name, float(i % 7 + (name == "Gas") * 5)) for i, name in enumerate(names * 2)] + [(None, 3.0)]
+    df = spark.createDataFrame(rows, "c string, v double")
+    groups = spark.createDataFrame([(n,) for n in names], "component string")
+    got = {r["component"]: r["r"] for r in profile.indicator_correlation(df, "c", groups, ["v"]).collect()}
+    assert len(got) == len(names)
+    values = np.array([v for _, v in rows])
+    for name in ("Gas", "gas", "a.b"):
+        want = np.corrcoef(values, [n == name for n, _ in rows])[0, 1]
+        assert got[name] == pytest.approx(want)
 
 
 def test_order_by_measure(spark):
