@@ -155,9 +155,14 @@ def start_network(languages: list[str], rng: np.random.Generator, units: int = U
 
 def train_network(texts: pa.Array, labels: list[str], per_class: int = 1500, epochs: int = 5,
                   batch: int = 256, rate: float = 0.02) -> Network:
-    """Train on up to ``per_class`` windows of each language, drawn from the given texts."""
+    """Train on up to ``per_class`` windows of each language, drawn from the given texts.
+
+    Without any text the network knows no language, and finds every text undetermined.
+    """
     rng = np.random.default_rng(5)
     languages = sorted(set(labels))
+    if not languages:
+        return start_network([], rng)
     cuts, owner = windows_of(*text_arrays(texts))
     target = np.searchsorted(languages, np.array(labels, dtype=str))[owner]
     order = rng.permutation(len(cuts))
