@@ -167,8 +167,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     and so are rows without a doc_id. Rows that repeat a doc_id are kept, each
     grouped by its own text.
 
-    Equal sets are one node. Each index bucket first links its sets to the
-    smallest one, which joins most groups of copies with as many pairs as they
+    Equal sets are one node. Each index bucket first links its sets to the one
+    that meets most others, which joins most groups of copies with as many pairs as they
     have members. Sets of buckets that still hold several components are then
     compared with each other, but only where they share a rare shingle, as all
     links do. So a large group of texts that resemble each other, but not enough,
@@ -178,15 +178,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = (signed.where("set_id is not null and doc_id is not null").groupBy("set_id")
              .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
     keys = nodes.select("set_id", F.explode(index_keys(F.col("signature"))).alias("key"))
-    buckets = (keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
-               .where("leader < last").drop("last"))
+    buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     shared = cut_lineage(keys.join(buckets, "key"))
     texts = cut_lineage(shared.select("set_id").distinct().join(nodes, "set_id")
                         .join(docs.select("doc_id", "text"), "doc_id")
                         .select("set_id", "signature", "text"))
 
-    pairs = (shared.where("set_id > leader")
-             .select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct())
+    # The set that meets most others is the likeliest to be what the others were copied from.
+    weighed = shared.join(shared.groupBy("set_id").agg(F.sum("sets").alias("weight")), "set_id")
+    leaders = weighed.groupBy("key").agg(F.max(F.struct("weight", "set_id")).alias("leader"))
+    pairs = (weighed.join(leaders, "key").where("set_id != leader.set_id")
+             .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
     links = cut_lineage(confirm_links(pairs, texts, width, percent))
     joined = connected_components(links)
 
