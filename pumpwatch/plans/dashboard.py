@@ -11,7 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpwatch.functions import ntz
 from pumpwatch.operators import dashboard as D
+from pumpwatch.operators.changes import price_changes as changes_of
+from pumpwatch.operators.nearby import cheapest_nearby as nearby_offers
 from pumpwatch.operators.reports import share_of_rows
 from pumpwatch.plans.historical import FUEL_CODES
 from pumpwatch.sources.tables import read_table
@@ -21,6 +24,9 @@ DEFAULT_AS_OF = dt.datetime(2024, 5, 15, 18, 0, 0)
 # Grid cell size, in degrees, of the marker clusters.
 DEFAULT_CELL = 0.05
 
+# Distance, in kilometres, that a driver goes for a cheaper price.
+DEFAULT_RADIUS_KM = 5.0
+
 
 def window_rows(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Prices of the dashboard window joined to their stations (not numbered)."""
@@ -121,3 +127,31 @@ def marker_clusters(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
     reports = window_rows(spark, root, as_of).select(
         "code", "fueltype", "lastupdated", "latitude", "longitude").distinct()
     return D.grid_clusters(reports, cell)
+
+
+def cheapest_nearby(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """For every located current price, the cheapest of that fuel within ``radius_km``."""
+    offers = latest_prices(spark, root, as_of).where(
+        F.col("fueltype").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")
+        & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    return nearby_offers(offers, radius_km)
+
+
+def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which price each station asked for each fuel, from when until when."""
+    return changes_of(read_table(spark, root, "live_prices"))
+
+
+def station_price_staleness(spark: SparkSession, root: str,
+                            as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The age of each station's newest report: from today, quiet since, or gone from the window."""
+    newest = (read_table(spark, root, "live_prices").where(F.col("lastupdated") <= ntz(as_of))
+              .groupBy(F.col("stationcode").alias("code")).agg(F.max("lastupdated").alias("newest")))
+    age = ntz(as_of) - F.col("newest")
+    hours = sum(F.extract(F.lit(part), age) * F.lit(scale) for part, scale in
+                (("DAY", 24.0), ("HOUR", 1.0), ("MINUTE", 1 / 60), ("SECOND", 1 / 3600)))
+    status = (F.when(F.to_date("newest") == F.lit(as_of.date()), "today")
+              .when(F.col("newest") > ntz(D.window_start(as_of)), "quiet").otherwise("gone"))
+    return (read_table(spark, root, "live_stations").join(newest, "code", "left")
+            .select("code", "name", "newest", hours.alias("age_hours"), status.alias("status")))

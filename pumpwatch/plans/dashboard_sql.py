@@ -109,3 +109,57 @@ DASHBOARD_FUEL_TYPES_SQL = WINDOW_CTE + """
 SELECT DISTINCT fueltype FROM base WHERE fueltype IS NOT NULL
 """
 
+
+CHEAPEST_NEARBY_SQL = WINDOW_CTE + """
+, newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code, fueltype
+                 ORDER BY lastupdated DESC, price_id) AS k FROM win) WHERE k = 1),
+offers AS (
+  SELECT code, fueltype, price, latitude, longitude FROM newest
+  WHERE fueltype IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pairs AS (
+  SELECT a.code, a.fueltype, a.price, b.price AS other_price, b.code AS other_code,
+         12742 * asin(sqrt(least(1, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude))
+             * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS km
+  FROM offers a JOIN offers b ON a.fueltype = b.fueltype),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY code, fueltype) AS nearby,
+         row_number() OVER (PARTITION BY code, fueltype
+                            ORDER BY other_price, other_code <> code, other_code) AS k
+  FROM pairs WHERE km <= 5)
+SELECT code, fueltype, price, nearby, other_price AS best_price, other_code AS best_code,
+       km AS distance_km FROM ranked WHERE k = 1
+"""
+
+PRICE_CHANGES_SQL = """
+WITH reports AS (
+  SELECT stationcode, fueltype, lastupdated, arg_max(price, price_id) AS price
+  FROM live_prices
+  WHERE stationcode IS NOT NULL AND fueltype IS NOT NULL AND lastupdated IS NOT NULL
+    AND price IS NOT NULL AND NOT isnan(price)
+  GROUP BY ALL),
+marked AS (
+  SELECT *, lag(price) OVER w AS previous FROM reports
+  WINDOW w AS (PARTITION BY stationcode, fueltype ORDER BY lastupdated)),
+numbered AS (
+  SELECT *, count(*) FILTER (previous IS NULL OR previous <> price) OVER (
+    PARTITION BY stationcode, fueltype ORDER BY lastupdated) AS run FROM marked),
+runs AS (
+  SELECT stationcode, fueltype, run, min(lastupdated) AS since, any_value(price) AS price,
+         count(*) AS reports FROM numbered GROUP BY ALL)
+SELECT stationcode, fueltype, since, lead(since) OVER w AS until, price, reports,
+       price - lag(price) OVER w AS change
+FROM runs WINDOW w AS (PARTITION BY stationcode, fueltype ORDER BY run)
+"""
+
+STATION_PRICE_STALENESS_SQL = """
+SELECT s.code, any_value(s.name) AS name, max(p.lastupdated) AS newest,
+       date_diff('microsecond', max(p.lastupdated), TIMESTAMP '2024-05-15 18:00:00') / 3.6e9 AS age_hours,
+       CASE WHEN max(p.lastupdated) >= TIMESTAMP '2024-05-15 00:00:00' THEN 'today'
+            WHEN max(p.lastupdated) > TIMESTAMP '2024-04-15 00:00:00' THEN 'quiet' ELSE 'gone' END AS status
+FROM live_stations s LEFT JOIN live_prices p
+  ON p.stationcode = s.code AND p.lastupdated <= TIMESTAMP '2024-05-15 18:00:00'
+GROUP BY s.code
+"""

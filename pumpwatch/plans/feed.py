@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pumpwatch.functions import json_member, json_object, ntz, number_or_zero
 from pumpwatch.operators import cleaning, dashboard as D, gate, snapshots, store
 from pumpwatch.operators.enrich import enrich_prices
+from pumpwatch.operators.history import daily_figures
 from pumpwatch.operators.numbering import number_within
 from pumpwatch.sources import sinks
 from pumpwatch.plans.dashboard import DEFAULT_AS_OF, window_rows
@@ -152,6 +153,12 @@ def stream_daily_fuel_avg(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("reports"), F.avg("price").alias("avg_price"))
 
 
+def dashboard_history(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's same-day and monthly figures for every day of stored and live prices."""
+    codes = upsert_station_store(spark, root).select(F.col("code").alias("stationcode"))
+    return daily_figures(upsert_price_store(spark, root).join(codes, "stationcode", "left_semi"))
+
+
 def dashboard_stream_refresh(spark: SparkSession, root: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The headline metrics one refresh computes over history plus live records."""

@@ -146,6 +146,26 @@ WHERE NOT EXISTS (SELECT 1 FROM live_prices s WHERE l.stationcode = s.stationcod
                   AND l.fueltype = s.fueltype AND l.lastupdated = s.lastupdated)
 """
 
+DASHBOARD_HISTORY_SQL = ("WITH store AS (" + UPSERT_PRICE_STORE_SQL + "), codes AS (" + UPSERT_STATION_STORE_SQL + """),
+reports AS (
+  SELECT stationcode AS code, fueltype, lastupdated, CASE WHEN NOT isnan(price) THEN price END AS price
+  FROM store WHERE lastupdated IS NOT NULL AND stationcode IN (SELECT code FROM codes)),
+days AS (SELECT DISTINCT CAST(lastupdated AS DATE) AS day FROM reports),
+spans AS (
+  SELECT day, 'today' AS span, r.* FROM days JOIN reports r ON CAST(lastupdated AS DATE) = day
+  UNION ALL
+  SELECT day, 'month', r.* FROM days JOIN reports r
+    ON lastupdated > CAST(day AS TIMESTAMP) - INTERVAL 30 DAY AND lastupdated < day + INTERVAL 1 DAY),
+scoped AS (
+  SELECT *, fueltype AS scope FROM spans WHERE fueltype IS NOT NULL
+  UNION ALL SELECT *, NULL FROM spans)
+SELECT day, span, scope AS fueltype, count(*) AS reports, count(DISTINCT code) AS stations,
+       avg(price) AS avg_price, min(price) AS cheapest_price,
+       (first(struct_pack(f := fueltype) ORDER BY price, code, fueltype NULLS LAST)
+        FILTER (price IS NOT NULL)).f AS cheapest_fuel
+FROM scoped GROUP BY day, span, scope
+""")
+
 PRICE_SERIES_SQL = MESSAGES_CTE + """
 SELECT stationcode, fueltype,
        list({'seq': seq, 'lastupdated': lastupdated, 'price': price} ORDER BY seq) AS points,
