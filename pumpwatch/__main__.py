@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from pumpwatch.plans import dashboard, feed, historical
+from pumpwatch.plans import dashboard, feed, historical, live
 from pumpwatch.session import build_session
 
 # Helpers of the plan modules that are not jobs.
@@ -24,7 +24,7 @@ NOT_JOBS = {"price_fact", "window_rows", "write_price_fact", "write_snapshot_mes
 def jobs() -> dict:
     """Every job of the plan modules, by name."""
     found = {}
-    for module in (historical, dashboard, feed):
+    for module in (historical, dashboard, feed, live):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             is_job = (fn.__module__ == module.__name__ and not name.startswith("_")
                       and name not in NOT_JOBS)

@@ -49,6 +49,9 @@ CLEAN_PRICE = _struct(("seq", L), ("stationcode", S), ("fueltype", S), ("price",
                       ("lastupdated", TS))
 CLEAN_STATION = _struct(("seq", L), ("code", S), ("stationid", S), ("brandid", S), ("brand", S),
                         ("name", S), ("address", S), ("latitude", D), ("longitude", D))
+REJECTED = _struct(("seq", L), ("topic", S), ("reason", S), ("payload", S))
+OUTCOMES = _struct(("seq", L), ("topic", S), ("outcome", S), ("reason", S))
+HEADLINE = _struct(("avg_price", D), ("stations", L), ("cheapest_price", D), ("cheapest_fuel", S))
 STATION_COLUMNS = ["code", "stationid", "brandid", "brand", "name", "address", "latitude",
                    "longitude"]
 

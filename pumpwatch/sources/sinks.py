@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pumpwatch.functions import encode_record
 
@@ -79,3 +80,15 @@ def append_table(df: DataFrame, table_root: str, batch_id: int) -> bool:
 def topic_glob(topic_root: str) -> str:
     """A path pattern matching every batch folder of a topic, for readers."""
     return f"{topic_root.rstrip('/')}/batch=*"
+
+
+def read_batch(spark: SparkSession, topic_root: str, batch_id: int, schema: StructType) -> DataFrame:
+    """One batch of a topic or table, as written."""
+    return spark.read.schema(schema).parquet(batch_path(topic_root, batch_id))
+
+
+def read_topic(spark: SparkSession, topic_root: str, schema: StructType) -> DataFrame:
+    """Every batch of a topic or table; no rows before the first batch."""
+    if not list_children(spark, topic_root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(topic_glob(topic_root))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pumpwatch.sources import schemas
 
-# What spreadsheets and data-frame tools write for a missing value.
-MISSING = ["#N/A", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+# What spreadsheets, databases and data-frame tools write for a missing value.
+MISSING = ["", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NaN", "nan", "-NaN", "-nan", "NULL", "null",
+           "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 
 HISTORICAL = ("observations", "prices", "fuels", "stations", "companies")
 
@@ -38,18 +39,20 @@ def read_historical(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export with its declared schema.
 
-    Spark drops a UTF-8 byte-order mark at the start of the file. Empty fields
-    and the common missing-value tokens of exports read as null.
+    Quoted fields may hold commas, line breaks and doubled quotes, and keep
+    their outer spaces. A field that is empty or a missing-value mark reads as
+    null, and so does a number that can't be read. Spark drops a UTF-8
+    byte-order mark at the start of the file.
     """
-    rows = (spark.read.schema(schemas.TABLES[name])
+    fields = schemas.TABLES[name].fields
+    rows = (spark.read.schema(", ".join(f"`{f.name}` string" for f in fields))
             .option("header", True)
             .option("encoding", "UTF-8")
-            .option("nullValue", "")
-            .option("nanValue", "NaN")
-            .option("mode", "PERMISSIVE")
+            .option("multiLine", True)
+            .option("escape", '"')
             .csv(path))
-    texts = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
-    return rows.withColumns({c: F.when(~F.col(c).isin(MISSING), F.col(c)) for c in texts})
+    return rows.select(*[F.when(~F.col(f.name).isin(MISSING), F.col(f.name)).try_cast(f.dataType).alias(f.name)
+                         for f in fields])
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pumpwatch.functions import ntz
 from pumpwatch.operators import dashboard as D
-from pumpwatch.operators.enrich import COMBINED_COLUMNS
-from pumpwatch.operators.store import STORED_SEQ
 from pumpwatch.plans.historical import FUEL_CODES
 from pumpwatch.sources import schemas, sinks
 from pumpwatch.streaming.layout import FeedLayout
@@ -20,47 +17,34 @@ from pumpwatch.streaming.layout import FeedLayout
 REFRESH_INTERVAL = "60 seconds"
 
 
-def combined_window(stations: DataFrame, prices: DataFrame, live: DataFrame,
-                    as_of: dt.datetime) -> DataFrame:
-    """Stored window rows plus live combined records; the latest live record wins a key."""
-    cols = ["fueltype", "price", "lastupdated", *schemas.STATION_COLUMNS]
-    history = D.dashboard_rows(prices, stations, as_of).select(
-        F.lit(STORED_SEQ).cast("long").alias("seq"), *cols)
-    fresh = live.where(F.col("lastupdated") > ntz(D.window_start(as_of))).select("seq", *cols)
-    others = [c for c in cols if c not in ("code", "fueltype", "lastupdated")]
-    return (history.unionByName(fresh).groupBy("code", "fueltype", "lastupdated")
-            .agg(F.max(F.struct("seq", *others)).alias("_w"))
-            .select("code", "fueltype", "lastupdated", *[F.col(f"_w.{c}").alias(c) for c in others])
-            .withColumn("price_id", F.lit(None).cast("long")))
-
-
-def refresh_tables(rows: DataFrame) -> dict[str, DataFrame]:
-    """The dashboard's metric, fuel and daily tables over combined rows."""
+def refresh_tables(rows: DataFrame, day: dt.date) -> dict[str, DataFrame]:
+    """The dashboard's tables over the window's rows; the same-day ones are those of ``day``."""
     daily = (rows.where(F.col("fueltype").isin(FUEL_CODES) & F.col("price").isNotNull())
              .groupBy(F.to_date("lastupdated").alias("day")).pivot("fueltype", FUEL_CODES)
              .agg(F.avg("price")))
-    return {"kpi_month": D.headline(rows), "month_avg_by_fuel": D.fuel_means(rows),
-            "daily_pivot": daily}
+    today = D.on_day(rows, day)
+    return {"kpi_month": D.headline(rows), "month_avg_by_fuel": D.fuel_means(rows), "daily_pivot": daily,
+            "kpi_today": D.headline(today).select(F.lit(day).alias("day"), "*"),
+            "today_avg_by_fuel": D.fuel_means(today).select(F.lit(day).alias("day"), "*")}
 
 
 def start_dashboard_refresh(spark: SparkSession, layout: FeedLayout, out: str, checkpoint: str,
-                            as_of: dt.datetime, trigger: dict | None = None) -> StreamingQuery:
+                            as_of: dt.datetime | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Recompute the dashboard when new combined records arrive, at most once a minute.
 
-    History comes from the newest versions of the pipeline's keyed tables and
-    live records from its combined topic; each refresh writes its tables under
-    ``out`` keyed by batch id.
+    The records are in the keyed tables by then, so each refresh reads only those
+    and writes its tables under ``out``, keyed by batch id. The window ends at the
+    newest stored report and moves along with it, unless ``as_of`` fixes it.
     """
-    topic = sinks.topic_glob(layout.combined_topic)
-    live_stream = spark.readStream.schema(schemas.COMBINED).parquet(topic)
+    live_stream = spark.readStream.schema(schemas.COMBINED).parquet(sinks.topic_glob(layout.combined_topic))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        live = spark.read.schema(schemas.COMBINED).parquet(topic).select(*COMBINED_COLUMNS)
-        rows = combined_window(layout.stations(spark).read(),
-                               layout.prices(spark).read(), live, as_of)
-        for name, table in refresh_tables(rows).items():
+        prices = layout.prices(spark).read()
+        now = as_of or prices.agg(F.max("lastupdated")).first()[0]
+        rows = D.dashboard_rows(prices, layout.stations(spark).read(), now)
+        for name, table in refresh_tables(rows, now.date()).items():
             sinks.write_once(table, sinks.batch_path(f"{out.rstrip('/')}/{name}", batch_id))
 
     writer = (live_stream.writeStream.queryName("dashboard_refresh")

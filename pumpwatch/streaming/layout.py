@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pumpwatch.functions import ntz
-from pumpwatch.operators.gate import DEFAULT_MARK
+from pumpwatch.operators.gate import latest_mark
 from pumpwatch.sources import schemas, sinks
 from pumpwatch.sources.versioned import PartitionedVersionedTable
 
@@ -47,6 +47,18 @@ class FeedLayout:
     def orphan_topic(self) -> str:
         return self._p("topics", "orphan_price")
 
+    @property
+    def stale_topic(self) -> str:
+        return self._p("topics", "stale_price")
+
+    @property
+    def recovered(self) -> str:
+        return self._p("topics", "recovered_price")
+
+    @property
+    def outcomes(self) -> str:
+        return self._p("outcomes")
+
     @property
     def quarantine(self) -> str:
         return self._p("quarantine")
@@ -75,7 +87,7 @@ class FeedLayout:
                                          F.to_date("lastupdated").cast("string"), "day")
 
     def create_tables(self, stations: DataFrame, prices: DataFrame) -> None:
-        """Create both keyed tables from their initial rows if absent, and fix the id base.
+        """Create both keyed tables from their initial rows if absent, and what starts from them.
 
         New price rows get ids above the greatest stored id, recorded once here
         so that every later batch numbers from the same base.
@@ -84,29 +96,29 @@ class FeedLayout:
         self.stations(spark).create_if_absent(stations)
         self.prices(spark).create_if_absent(prices)
         if not sinks.is_complete(spark, self.id_base):
-            base = self.prices(spark).read(before=1).agg(
-                F.coalesce(F.max("price_id"), F.lit(0)).cast("long").alias("id_base"))
+            base = prices.agg(F.coalesce(F.max("price_id"), F.lit(0)).cast("long").alias("id_base"))
             sinks.write_once(base, self.id_base)
+        self.create_mark(prices)
+
+    def create_mark(self, prices: DataFrame) -> None:
+        """Keep the mark that the first batch starts from: the newest stored price time."""
+        sinks.write_once(latest_mark(prices), sinks.batch_path(self.marks, -1))
 
     def read_id_base(self, spark: SparkSession) -> int:
         return spark.read.schema(ID_BASE_SCHEMA).parquet(self.id_base).first()["id_base"]
 
-    def mark_before(self, spark: SparkSession, batch_id: int, prices, version: int):
-        """The gate's mark after the newest batch before ``batch_id``.
-
-        Before any batch the mark is the newest stored price time (or the
-        default), so a replayed batch always starts from the same seed.
-        """
-        earlier = []
-        for name in sinks.list_children(spark, self.marks):
-            if name.startswith("batch=") and int(name[6:]) < batch_id:
-                if sinks.is_complete(spark, f"{self.marks}/{name}"):
-                    earlier.append(int(name[6:]))
-        if earlier:
-            path = sinks.batch_path(self.marks, max(earlier))
-            return spark.read.schema(MARK_SCHEMA).parquet(path).first()["mark"]
-        row = prices.read(before=version).agg(F.max("lastupdated").alias("m")).first()
-        return row["m"] if row["m"] is not None else DEFAULT_MARK
+    def mark_before(self, spark: SparkSession, batch_id: int):
+        """The gate's mark that the batch before ``batch_id`` left."""
+        return sinks.read_batch(spark, self.marks, batch_id - 1, MARK_SCHEMA).first()["mark"]
+
+    def version_of(self, spark: SparkSession, batch_id: int) -> int:
+        """The table version that a batch writes: chosen at its first attempt, kept for replays."""
+        path = sinks.batch_path(self._p("state", "version"), batch_id)
+        if not sinks.is_complete(spark, path):
+            tables = self.stations(spark), self.prices(spark)
+            newest = max(v for v in (t.latest() for t in tables) if v is not None)
+            sinks.write_once(spark.range(newest + 1, newest + 2).toDF("version"), path)
+        return spark.read.schema("version long").parquet(path).first()["version"]
 
     def store_mark(self, spark: SparkSession, batch_id: int, clean_prices: DataFrame,
                    seed) -> None:

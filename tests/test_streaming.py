@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from pumpwatch.operators import dashboard
 from pumpwatch.plans import feed
 from pumpwatch.sources import schemas, sinks
 from pumpwatch.sources.tables import read_table
@@ -86,12 +88,27 @@ def test_daily_stream_emits_closed_days(spark, sf0001, streamed):
     same_rows(spark.read.parquet(os.path.join(work, "daily")), batch.where(F.col("day") < last))
 
 
-def test_dashboard_refresh_writes_tables(spark, streamed):
-    import datetime as dt
+def test_dashboard_moves_with_the_stored_reports(spark, streamed):
+    """Two refreshes on different days each hold the figures of their own day and window."""
     work, layout = streamed
-    out = os.path.join(work, "dashboard")
-    query = start_dashboard_refresh(spark, layout, out, os.path.join(work, "ckpt_dash"),
-                                    dt.datetime(2024, 6, 29, 12), trigger={"availableNow": True})
-    query.awaitTermination()
-    kpi = spark.read.parquet(sinks.topic_glob(os.path.join(out, "kpi_month"))).collect()
-    assert kpi and kpi[0]["stations"] > 0
+    root = os.path.join(work, "moving")
+    feed_copy, out = FeedLayout(os.path.join(root, "feed")), os.path.join(root, "dashboard")
+    stations, prices = layout.stations(spark).read(), layout.prices(spark).read()
+    newest = prices.agg(F.max("lastupdated")).first()[0]
+    earlier = newest - dt.timedelta(days=3)
+    combined = spark.read.schema(schemas.COMBINED).parquet(sinks.topic_glob(layout.combined_topic)).limit(1)
+    for batch_id, stored in enumerate([prices.where(F.col("lastupdated") <= earlier), prices]):
+        feed_copy.create_tables(stations, stored)
+        feed_copy.prices(spark).commit(stored, batch_id)
+        sinks.write_topic_batch(combined, feed_copy.combined_topic, batch_id)
+        start_dashboard_refresh(spark, feed_copy, out, os.path.join(root, "ckpt"),
+                                trigger={"availableNow": True}).awaitTermination()
+        day = stored.agg(F.max("lastupdated")).first()[0].date()
+        rows = dashboard.dashboard_rows(stored, stations, dt.datetime.combine(day, dt.time()))
+        today = dashboard.on_day(rows, day)
+        for name, expected in {"kpi_month": dashboard.headline(rows), "month_avg_by_fuel": dashboard.fuel_means(rows),
+                               "kpi_today": dashboard.headline(today),
+                               "today_avg_by_fuel": dashboard.fuel_means(today)}.items():
+            found = spark.read.parquet(sinks.batch_path(os.path.join(out, name), batch_id))
+            same_rows(found.select(expected.columns), expected)
+            assert "day" not in found.columns or {r["day"] for r in found.collect()} == {day}
