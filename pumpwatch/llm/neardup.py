@@ -2,11 +2,13 @@
 
 A document is the set of its word shingles. Its signature holds ``VALUES``
 minima of 16 bits each; two sets of similarity s differ in a share 1 - s of
-them. All pairs of signatures that differ in at most ``DISTANCE`` values are
-found with several indexes: the signature is cut into ``CHUNKS`` parts, so one
-part of such a pair differs in at most ``DISTANCE // CHUNKS`` values
-(pigeonhole), and each part is indexed once for every choice of values left out.
-Candidates are confirmed on their full shingle sets.
+them. All pairs of signatures that differ in at most ``DISTANCE`` of the first
+``INDEXED`` values are found with several indexes: these values are cut into
+``CHUNKS`` parts, so one part of such a pair differs in at most
+``DISTANCE // CHUNKS`` values (pigeonhole), and each part is indexed once for
+every choice of values left out. The other values tell more sharply which
+candidates are alike: those that differ in at most ``WHOLE_DISTANCE`` of all
+values are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,9 +26,12 @@ from pumpwatch.llm.texts import mix, shingle_hashes, text_chunks, word_hashes
 from pumpwatch.session import cut_lineage
 from pumpwatch.sources.tables import table_path
 
-VALUES = 24
+VALUES = 48
+INDEXED = 24
 CHUNKS = 6
 DISTANCE = 11
+# A linked pair is less likely to differ in more of all values than in more than DISTANCE of the indexed ones.
+WHOLE_DISTANCE = 19
 COUNTER_BITS = 20
 SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32)
 
@@ -91,13 +96,18 @@ def sign_documents(docs: DataFrame, width: int) -> DataFrame:
 
 def index_keys(signature: Column) -> Column:
     """All index keys of a signature: one for each part and each choice of values left out of it."""
-    size, errors = VALUES // CHUNKS, DISTANCE // CHUNKS
+    size, errors = INDEXED // CHUNKS, DISTANCE // CHUNKS
     return F.array(*[
         F.xxhash64(F.lit(chunk), F.lit(number), *[signature[chunk * size + at] for at in kept])
         for chunk in range(CHUNKS)
         for number, kept in enumerate(combinations(range(size), size - errors))])
 
 
+def alike(one: str, other: str) -> Column:
+    """Whether two signatures differ in few enough values for their sets to be confirmed."""
+    return F.size(F.filter(F.zip_with(one, other, lambda p, q: p != q), lambda d: d)) <= WHOLE_DISTANCE
+
+
 def confirm_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose similarity is at least ``percent``, from their whole texts."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +121,11 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
                             and set_digest(x) == a and set_digest(y) == b)
             yield rows.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
+    first, second = (texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}"),
+                                  F.col("signature").alias(f"signature_{side}")) for side in ("a", "b"))
+    return (pairs.join(first, "a").alias("p")
+            .join(second.alias("t"), (F.col("p.b") == F.col("t.b")) & alike("signature_a", "signature_b"))
+            .drop(F.col("t.b"))
             .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"))
 
 
@@ -200,12 +213,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         signed.groupBy("set_id").agg(F.first("n_shingles").alias("size")), "set_id").join(
         unsettled.select("set_id", "component", "signature").dropDuplicates(["set_id"]), "set_id")
     x, y = rare.alias("x"), rare.alias("y")
-    differ = F.size(F.filter(F.zip_with("x.signature", "y.signature", lambda p, q: p != q), lambda d: d))
     # From their first common shingle on, a linked pair has enough left in both sets.
     most = F.least("x.left", "y.left")
     enough = most * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
     rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_id") < F.col("y.set_id"))
-                   & (F.col("x.component") != F.col("y.component")) & enough & (differ <= DISTANCE))
+                   & (F.col("x.component") != F.col("y.component")) & enough & alike("x.signature", "y.signature"))
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
     more = cut_lineage(confirm_links(rest, unsettled, width, percent))
     if not more.isEmpty():
