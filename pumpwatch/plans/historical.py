@@ -27,9 +27,14 @@ COMPONENT_DEFAULT_COLOR = "red"
 DEFAULT_DAY = dt.date(2023, 2, 23)
 
 
-def price_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The wide fact table, one row per observation and price (lazy)."""
+def price_fact(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """The wide fact table, one row per observation and price (lazy), of one ``day`` if given.
+
+    The day is compared as the text that the archive holds, so the scan skips other days.
+    """
     t = read_historical(spark, root)
+    if day is not None:
+        t["observations"] = t["observations"].where(F.col("PriceDate") == day.isoformat())
     return facts.build_price_fact(t["observations"], t["prices"], t["fuels"], t["stations"],
                                   t["companies"])
 
@@ -283,7 +288,8 @@ def daily_price_pivot(spark: SparkSession, root: str,
 def hourly_price_pivot(spark: SparkSession, root: str, day: dt.date = DEFAULT_DAY,
                        fact: DataFrame | None = None) -> DataFrame:
     """Mean price per hour and fuel code on one day, one column per code."""
-    rows = _coded_fact(spark, root, fact).where(
+    day_fact = fact if fact is not None else price_fact(spark, root, day)
+    rows = _coded_fact(spark, root, day_fact).where(
         (F.col("PriceDate") == F.lit(day)) & F.col("hour").isNotNull())
     return reports.pivot_mean(rows, "hour", "FuelCode", "Price", FUEL_CODES)
 

@@ -235,3 +235,9 @@ def test_number_within_without_keys_numbers_globally(spark):
     got = {r["seq"]: r["idx"] for r in numbering.number_within(df, [], "seq", "idx", block=16)
            .collect()}
     assert got == {s: i for i, s in enumerate(sorted(seqs))}
+
+
+def test_hourly_report_skips_other_days_in_the_scan(spark, sf0001, capsys):
+    from pumpwatch.plans import historical
+    historical.hourly_price_pivot(spark, sf0001).explain("formatted")
+    assert "EqualTo(PriceDate,2023-02-23)" in capsys.readouterr().out
