@@ -6,6 +6,8 @@ collapsed to the first of them, and each later copy is repeated as a whole. The
 segments that share an anchor but differ are the edges of repeated passages;
 shards of them are suffix-sorted (see ``suffixes``), and the strings whose
 shared prefix reaches the full length are repeats of the earliest among them.
+A passage that very many documents share has more such edges than one task can
+sort; their strings are told apart by their hashes instead.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from pumpwatch.sources.tables import table_path
 
 LENGTH = 100
 SHARD_BYTES = 1 << 24
+# Differing segments of one anchor that are sorted together; larger groups are compared string by string.
+CROWD_BYTES = 1 << 22
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -135,8 +139,8 @@ def cut_segments(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def sort_segments(segments: DataFrame, length: int) -> DataFrame:
     """Suffix-sort shards of segments; returns the spans (doc_id, version, start, end) they repeat.
 
-    All segments of an anchor lie in one shard. A shard is closed at the next
-    anchor after ``SHARD_BYTES``.
+    All segments of an anchor lie in one shard, so they must be few enough for
+    one task. A shard is closed at the next anchor after ``SHARD_BYTES``.
     """
     def shard_spans(shard: pa.Table) -> pa.RecordBatch:
         ids = shard["doc_id"].combine_chunks()
@@ -183,21 +187,66 @@ def sort_segments(segments: DataFrame, length: int) -> DataFrame:
         sort, f"doc_id {kind}, version int, start int, end int")
 
 
+def list_strings(segments: DataFrame, length: int) -> DataFrame:
+    """Every string of the segments as a run of its own, with the columns of ``list_runs``."""
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 2000):
+                rows = batch.slice(first, 2000)
+                count = rows.column("count").to_numpy().astype(np.int64)
+                owner = np.repeat(np.arange(len(rows)), count)
+                offset = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
+                sizes = count + length - 1
+                at = (np.cumsum(sizes) - sizes)[owner] + offset
+                data = np.frombuffer(b"".join(rows.column("bytes").to_pylist()), np.uint8)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("anchor").take(pa.array(owner)),
+                     pa.array(range_hashes(prefix_sums(data), at, at + length).view(np.int64)),
+                     rows.column("doc_id").take(pa.array(owner)), rows.column("version").take(pa.array(owner)),
+                     pa.array(rows.column("start").to_numpy()[owner] + offset, pa.int32()),
+                     pa.array(np.ones(len(owner)), pa.int32())],
+                    names=["anchor", "segment", "doc_id", "version", "start", "count"])
+
+    kind = segments.schema["doc_id"].dataType.simpleString()
+    return segments.mapInArrow(strings, f"anchor long, segment long, doc_id {kind}, version int, "
+                                        "start int, count int")
+
+
+def first_runs(runs: DataFrame) -> DataFrame:
+    """The earliest run of each segment (anchor, segment, first), and how many runs equal it (n)."""
+    return runs.groupBy("anchor", "segment").agg(
+        F.min(F.struct("doc_id", "version", "start", "count")).alias("first"), F.count("*").alias("n"))
+
+
+def later_copies(runs: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
+    """The spans (doc_id, version, start, end) of all runs that equal an earlier one."""
+    return (runs.join(firsts, ["anchor", "segment"])
+            .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
+                   | (F.col("version") != F.col("first.version")))
+            .select("doc_id", "version", "start",
+                    (F.col("start") + F.col("count") + (length - 1)).alias("end")))
+
+
 def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     """Byte spans (doc_id, version, start, end) covered by strings that also start earlier."""
     runs = list_runs(docs, length)
     repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor")
     found = stored(runs.join(repeated, "anchor"), "repeat-runs")
-    firsts = stored(found.groupBy("anchor", "segment").agg(
-        F.min(F.struct("doc_id", "version", "start", "count")).alias("first")), "repeat-firsts")
-    copies = (found.join(firsts, ["anchor", "segment"])
-              .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
-                     | (F.col("version") != F.col("first.version")))
-              .select("doc_id", "version", "start",
-                      (F.col("start") + F.col("count") + (length - 1)).alias("end")))
-    differing = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
-    segments = cut_segments(docs, firsts.join(differing, "anchor").select("anchor", "first.*"), length)
-    return copies.unionByName(sort_segments(segments, length))
+    firsts = stored(first_runs(found).drop("n"), "repeat-firsts")
+    differing = stored(firsts.groupBy("anchor").agg(
+        F.count("*").alias("n"), F.sum(F.col("first.count") + (length - 1)).alias("size"))
+        .where("n > 1").select("anchor", "size"), "repeat-anchors")
+
+    def segments(anchors: DataFrame) -> DataFrame:
+        return cut_segments(docs, firsts.join(anchors, "anchor").select("anchor", "first.*"), length)
+
+    spans = later_copies(found, firsts, length).unionByName(
+        sort_segments(segments(differing.where(F.col("size") <= CROWD_BYTES)), length))
+    crowded = differing.where(F.col("size") > CROWD_BYTES)
+    if crowded.isEmpty():
+        return spans
+    strings = stored(list_strings(segments(crowded), length), "repeat-strings")
+    return spans.unionByName(later_copies(strings, first_runs(strings).where("n > 1"), length))
 
 
 def merged_spans(cuts: pa.StructArray) -> list[tuple[int, int]]:

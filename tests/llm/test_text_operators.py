@@ -74,6 +74,30 @@ def test_repeats_match_a_scan_of_all_strings(odd_docs):
     assert set(got.columns) == {"doc_id", "text", "kept", "n_bytes", "spans"}
 
 
+def test_a_passage_in_very_many_documents_is_not_sorted_at_once(spark, monkeypatch):
+    rnd = random.Random(6)
+    passage = " ".join(rnd.choices(WORDS, k=60))
+    rows = [(i, f"{rnd.getrandbits(800):x} {passage}{rnd.choice('ab')}{rnd.getrandbits(800):x}") for i in range(60)]
+    seen, want, sorted_bytes = set(), {}, []
+    for doc_id, text in rows:
+        strings = [text[at:at + 100] for at in range(len(text) - 99)]
+        cut = {at + k for at, string in enumerate(strings) if string in seen for k in range(100)}
+        seen.update(strings)
+        want[doc_id] = "".join(c for at, c in enumerate(text) if at not in cut)
+    sort_segments = repeats.sort_segments
+
+    def watched(segments, length):
+        sizes = segments.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size"))
+        sorted_bytes.append(sizes.agg(F.max("size")).first()[0] or 0)
+        return sort_segments(segments, length)
+
+    monkeypatch.setattr(repeats, "CROWD_BYTES", 2000, raising=False)
+    monkeypatch.setattr(repeats, "sort_segments", watched)
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.kept.decode() for r in got.collect()} == want
+    assert max(sorted_bytes) <= 2000
+
+
 @pytest.mark.parametrize("small,memory", [(1, 4), (1 << 20, 1 << 20)])
 def test_suffixes_match_plain_sorting(small, memory):
     rng = np.random.default_rng(1)
