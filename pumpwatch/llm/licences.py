@@ -1,5 +1,7 @@
 """Licence notices in texts, found by a trained paragraph classifier.
 
+A notice may stand on one line or be wrapped, so every line is a paragraph, and
+so is every run of neighbouring lines that could hold one notice.
 A paragraph is the set of its words and word pairs, hashed. A logistic
 regression gives it a probability for each licence family and for being none of
 them ("unknown"). It is trained on variations of known notices and on paragraphs
@@ -75,8 +77,8 @@ class LicenceModel:
     believed: float
 
 
-def paragraph_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts at line feeds: the bounds of all paragraphs, and the text number of each."""
+def line_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut texts at line feeds: the bounds of all lines, and the text number of each."""
     cuts = np.union1d(np.flatnonzero(data == 10) + 1, bounds)
     return cuts, np.searchsorted(bounds, cuts[:-1], "right") - 1
 
@@ -95,36 +97,84 @@ def paragraph_features(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray,
     return features, 2 * bounds
 
 
-def class_probabilities(features: np.ndarray, cuts: np.ndarray, weights: np.ndarray, bias: np.ndarray
-                        ) -> np.ndarray:
-    """Probability of each class for each paragraph."""
-    counts = np.diff(cuts)
-    scores = np.zeros((len(counts), len(bias)))
-    full = np.flatnonzero(counts)
+def class_sums(features: np.ndarray, cuts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The summed weights of each paragraph's features, for each class."""
+    sums = np.zeros((len(cuts) - 1, weights.shape[1]))
+    full = np.flatnonzero(np.diff(cuts))
     if len(full):
-        scores[full] = np.add.reduceat(weights[features], cuts[:-1][full], axis=0)
-    scores = scores / np.sqrt(np.maximum(counts, 1))[:, None] + bias
+        sums[full] = np.add.reduceat(weights[features], cuts[:-1][full], axis=0)
+    return sums
+
+
+def class_probabilities(sums: np.ndarray, counts: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Probability of each class for each paragraph, from its ``class_sums`` and number of features."""
+    scores = sums / np.sqrt(np.maximum(counts, 1))[:, None] + bias
     scores = np.exp(scores - scores.max(axis=1, keepdims=True))
     return scores / scores.sum(axis=1, keepdims=True)
 
 
+def line_runs(words: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All runs of lines that could hold one notice, as (first lines, ends): single lines, then pairs and so on.
+
+    ``words`` counts the words of each line, and ``owner`` is its text. A run stays
+    within a text and ends at lines without words. Between its first and last line
+    it has at most twice the words of the longest notice, as some texts add words.
+    """
+    most = 2 * max(len(plain_words(notice)) for notices in NOTICES.values() for notice in notices)
+    before = np.cumsum(np.append(0, words))
+    first, size = np.arange(len(words)), 1
+    yield first, first + size
+    first = first[words > 0]
+    while len(first):
+        first = first[first + size < len(words)]
+        last = first + size
+        first = first[(owner[last] == owner[first]) & (words[last] > 0)
+                      & (before[last] - before[first + 1] <= most)]
+        size += 1
+        yield first, first + size
+
+
 def plain_words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
+def wording(text: str) -> set:
+    """The words and word pairs of a text."""
+    words = plain_words(text)
+    return {*words, *zip(words[:-1], words[1:], strict=True)}
+
+
 def likeness(text: str, notice: str) -> float:
     """The share of a notice's words and word pairs that the text has too."""
-    def parts(words: list[str]) -> set:
-        return {*words, *zip(words[:-1], words[1:], strict=True)}
-
-    wanted = parts(plain_words(notice))
-    return len(wanted & parts(plain_words(text))) / len(wanted)
+    wanted = wording(notice)
+    return len(wanted & wording(text)) / len(wanted)
 
 
 def best_likeness(text: str, family: str) -> float:
     return max(likeness(text, notice) for notice in NOTICES[family])
 
 
+def closeness(text: str, family: str) -> float:
+    """How nearly the text is one of the family's notices: 1 with nothing missing and nothing added.
+
+    Added words count a quarter, as the line on which a notice ends often goes on.
+    """
+    own = wording(text)
+    return max(len(own & wanted) / (len(wanted) + len(own - wanted) / 4)
+               for wanted in map(wording, NOTICES[family]))
+
+
+def separate_notices(found: list[tuple]) -> list[tuple]:
+    """Of the notices (first line, end, closeness, ...) that share lines, the closest; in order."""
+    taken, chosen = set(), []
+    for notice in sorted(found, key=lambda n: (-n[2], n[1] - n[0], n[0])):
+        lines = range(notice[0], notice[1])
+        if taken.isdisjoint(lines):
+            taken.update(lines)
+            chosen.append(notice)
+    return sorted(chosen)
+
+
 def train_licences(paragraphs: list[str], copies: int = 60, steps: int = 150) -> LicenceModel:
     """Fit and calibrate the classifier; ``paragraphs`` are ordinary ones of the corpus.
 
@@ -162,7 +212,7 @@ def train_licences(paragraphs: list[str], copies: int = 60, steps: int = 150) ->
     moments = [np.zeros_like(weights), np.zeros_like(bias)]
     squares = [np.zeros_like(weights), np.zeros_like(bias)]
     for step in range(1, steps + 1):
-        error = (class_probabilities(compact, cuts, weights, bias) - wanted) * share
+        error = (class_probabilities(class_sums(compact, cuts, weights), sizes, bias) - wanted) * share
         spread = np.repeat(error / np.sqrt(np.maximum(sizes, 1))[:, None], sizes, axis=0)
         slopes = [np.stack([np.bincount(compact, spread[:, k], len(used)) for k in range(len(bias))], axis=1)
                   + 1e-4 * weights, error.sum(axis=0)]
@@ -172,19 +222,20 @@ def train_licences(paragraphs: list[str], copies: int = 60, steps: int = 150) ->
             value -= 0.1 * m / (1 - 0.9 ** step) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)
     table = np.zeros((1 << HASH_BITS, len(families) + 1), np.float32)
     table[used] = weights
-    ordinary = class_probabilities(compact, cuts, weights, bias)[~learned & (target == len(families)), :-1]
+    chances = class_probabilities(class_sums(compact, cuts, weights), sizes, bias)
+    ordinary = chances[~learned & (target == len(families)), :-1]
     # One in a thousand held-out ordinary paragraphs may be believed, before their wording is compared.
     believed = float(np.quantile(ordinary.max(axis=1), 0.999)) if len(ordinary) else 0.5
     return LicenceModel(families, table, bias, min(max(believed, 0.5), 0.95))
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """One row for each paragraph of (doc_id, text) that holds a licence notice.
+    """One row for each licence notice in the texts of (doc_id, text).
 
     Returns doc_id, start and end (its bytes in the UTF-8 text), family,
     probability, likeness (the share of the closest notice's wording) and
-    paragraph. Paragraphs end at line feeds. Null and empty texts have none, and
-    repeated rows are each scanned.
+    paragraph, the whole lines that the notice stands on. Null and empty texts
+    have none, and repeated rows are each scanned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**HASH_BITS rows, of any input
 
@@ -192,23 +243,29 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
         held = shared.value
         for rows in batches:
             for first, _, data, bounds in text_chunks(rows.column("text")):
-                cuts, owner = paragraph_bounds(data, bounds)
-                chances = class_probabilities(*paragraph_features(data, cuts), held.weights, held.bias)
-                family = chances[:, :-1].argmax(axis=1)
-                chance = chances[np.arange(len(family)), family]
+                cuts, owner = line_bounds(data, bounds)
+                features, places = paragraph_features(data, cuts)
+                sums = np.cumsum(np.vstack([np.zeros(len(held.bias)), class_sums(features, places, held.weights)]),
+                                 axis=0)
                 found = []
-                for i in np.flatnonzero(chance >= held.believed).tolist():
-                    text = data[cuts[i]:cuts[i + 1]].tobytes().decode().rstrip("\n")
-                    like = best_likeness(text, held.families[family[i]])
-                    if like >= CONFIRMED:
-                        found.append((i, like, text))
-                at = np.array([f[0] for f in found], np.int64)
+                for begin, end in line_runs(np.diff(places) // 2, owner):
+                    chances = class_probabilities(sums[end] - sums[begin], places[end] - places[begin], held.bias)
+                    family = chances[:, :-1].argmax(axis=1)
+                    chance = chances[np.arange(len(family)), family]
+                    for i in np.flatnonzero(chance >= held.believed).tolist():
+                        a, b, name = int(begin[i]), int(end[i]), held.families[family[i]]
+                        text = data[cuts[a]:cuts[b]].tobytes().decode().rstrip("\n")
+                        like = best_likeness(text, name)
+                        if like >= CONFIRMED:
+                            found.append((a, b, closeness(text, name), name, float(chance[i]), like, text))
+                found = separate_notices(found)
+                at, end = (np.array([f[k] for f in found], np.int64) for k in (0, 1))
                 begin = bounds[owner[at]]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(pa.array(owner[at] + first)), pa.array(cuts[at] - begin),
-                     pa.array(cuts[at + 1] - begin), pa.array([held.families[f] for f in family[at]], pa.string()),
-                     pa.array(chance[at].astype(float)), pa.array([f[1] for f in found], pa.float64()),
-                     pa.array([f[2] for f in found], pa.string())],
+                     pa.array(cuts[end] - begin), pa.array([f[3] for f in found], pa.string()),
+                     *(pa.array([f[k] for f in found], pa.float64()) for k in (4, 5)),
+                     pa.array([f[6] for f in found], pa.string())],
                     names=["doc_id", "start", "end", "family", "probability", "likeness", "paragraph"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

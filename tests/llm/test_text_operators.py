@@ -197,6 +197,29 @@ def test_licence_notices_are_found_and_ordinary_text_is_not(spark):
                    5: ("apache", "Licensed under the Apache License, Version 2.0")}
 
 
+def test_wrapped_licence_notices_are_found_whole(spark):
+    rnd = random.Random(4)
+    plain = [" ".join(rnd.choices(WORDS, k=20)) for _ in range(600)]
+    wrapped = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights""",
+        "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or""",
+        "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+        "bsd ": """// Use of this source code is governed by a BSD-style license that can be
+// found in the LICENSE file.""",
+        "mpl": "\n".join("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.".split())}
+    rows = [(name, f"{plain[0]}\n{notice}\n{plain[1]}\n\n{plain[2]}") for name, notice in wrapped.items()]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"),
+                                   licences.train_licences(plain[3:])).collect()
+    assert {r.doc_id: r.paragraph for r in found} == wrapped and len(found) == len(wrapped)
+    assert all(r.family == r.doc_id.strip() for r in found)
+    assert all(dict(rows)[r.doc_id][r.start:r.end].strip() == r.paragraph for r in found)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
