@@ -1,8 +1,10 @@
 """Packing documents into training sequences, each next to documents that resemble it.
 
-Documents are tokenized once and kept in shards. Every shard has a BM25 inverted
-index over its documents' token ids, with document frequencies and the mean
-length taken over all documents. A seed document opens a sequence; its nearest
+Documents are tokenized once, ordered by topic and cut into shards. A document's
+topic is its rarest token id that enough others hold to fill a sequence, so
+documents that resemble each other meet in a shard wherever they stood in the
+input. Every shard has a BM25 inverted index over its documents' token ids, with
+document frequencies and the mean length taken over all documents. A seed document opens a sequence; its nearest
 unused neighbours fill the rest, and what does not fit goes on in the next
 sequence. Sequences are filled to the last place, and the few ids left at the
 end of a shard go into sequences whose lengths are powers of two.
@@ -11,6 +13,7 @@ end of a shard go into sequences whose lengths are powers of two.
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -108,6 +111,33 @@ def term_statistics(tokens: DataFrame) -> tuple[np.ndarray, int, int]:
     return held, found.get(-1, 0), found.get(-2, 0)
 
 
+def order_by_topic(tokens: DataFrame, held: np.ndarray, enough: int) -> DataFrame:
+    """The documents (doc_id, ids) in the order of their topics, over all partitions.
+
+    A topic is the rarest id of a document that at least ``enough`` documents hold.
+    Partitions are ranges of topics and of hashed doc_ids within a topic, so a very
+    common topic is spread over several.
+    """
+    # Each id's place from rarest to most common; ids that too few documents hold come last.
+    place = np.empty(IDS, np.int32)
+    place[np.lexsort((held, held < enough))] = np.arange(IDS)
+
+    def add_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for at in range(0, len(rows), 500):
+                some = rows.slice(at, 500)
+                ids = some.column("ids").to_pylist()
+                starts = np.cumsum([0, *(len(i) // 2 for i in ids)])[:-1]
+                topic = np.minimum.reduceat(place[np.frombuffer(b"".join(ids), "<u2")], starts)
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(topic)],
+                                                 names=["doc_id", "ids", "topic"])
+
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    order = ["topic", F.xxhash64("doc_id")]
+    return (tokens.mapInArrow(add_topic, f"doc_id {kind}, ids binary, topic int")
+            .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids"))
+
+
 class ShardIndex:
     """A BM25 inverted index over the documents of one shard."""
 
@@ -202,6 +232,7 @@ def pack_documents(docs: DataFrame, path: str, window: int = WINDOW) -> DataFram
     held, count, total = term_statistics(tokens)
     rarity = np.log1p((count - held + 0.5) / (held + 0.5))
     mean = total / max(count, 1)
+    ordered = order_by_topic(tokens, held, 1 + math.ceil(window / max(mean, 1)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
@@ -221,8 +252,8 @@ def pack_documents(docs: DataFrame, path: str, window: int = WINDOW) -> DataFram
             first += int(pieces[-1, 3]) + 1
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(pack, f"doc_id {kind}, start long, length long, doc_tokens long, "
-                                   "sequence_id long, offset long, ids binary")
+    return ordered.mapInArrow(pack, f"doc_id {kind}, start long, length long, doc_tokens long, "
+                                    "sequence_id long, offset long, ids binary")
 
 
 def document_packing(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

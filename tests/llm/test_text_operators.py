@@ -143,6 +143,20 @@ def test_packing_keeps_every_id_once(odd_docs):
     assert all(size <= 64 and size & (size - 1) == 0 for size in filled.values())
 
 
+def test_packing_brings_related_documents_together_from_the_whole_input(spark):
+    rnd = random.Random(7)
+    topics = "granite violin lobster falcon tractor cathedral volcano pepper helmet orchid glacier pirate".split()
+    # Each of the four partitions holds two documents of every topic.
+    rows = [(i, " ".join([*rnd.choices(WORDS, k=25), *[topics[i // 2 % 12]] * 3])) for i in range(96)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    sequences = {}
+    for p in packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), 128).collect():
+        sequences.setdefault(p.sequence_id, set()).add(p.doc_id)
+    met = {a for held in sequences.values() for a in held for b in held
+           if a // 2 % 12 == b // 2 % 12 and a // 24 != b // 24}
+    assert len(met) > len(rows) / 2
+
+
 def test_network_gradients_match_differences():
     rng = np.random.default_rng(2)
     net = language.start_network(["a", "b", "c"], rng, units=3)
