@@ -154,18 +154,21 @@ class ShardIndex:
         known = known[np.lexsort((-rarity[term[known]], doc[known]))]
         self.terms, self.asks = term[known], np.searchsorted(doc[known], np.arange(len(bounds)))
 
-    def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
-        """The unused documents that share an asked id with ``doc``, best first."""
-        terms = self.terms[self.asks[doc]:min(self.asks[doc] + QUERY_TERMS, self.asks[doc + 1])]
-        spans = [slice(self.begins[t], self.begins[t + 1]) for t in terms]
-        if not spans:
-            return terms
-        docs = np.concatenate([self.docs[s] for s in spans])
-        free = unused[docs]
-        docs = docs[free]
-        found, place = np.unique(docs, return_inverse=True)
-        scores = np.bincount(place, np.concatenate([self.weights[s] for s in spans])[free])
-        return found[np.lexsort((found, -scores))]
+    def neighbours(self, doc: int, unused: np.ndarray) -> Iterator[int]:
+        """All unused documents that share an id with ``doc``.
+
+        Those that share one of its ``QUERY_TERMS`` rarest ids come first, by
+        score, then those that share one of the next ids, and so on. The caller
+        marks each as used before it takes the next.
+        """
+        for at in range(self.asks[doc], self.asks[doc + 1], QUERY_TERMS):
+            terms = self.terms[at:min(at + QUERY_TERMS, self.asks[doc + 1])]
+            spans = [slice(self.begins[t], self.begins[t + 1]) for t in terms]
+            docs = np.concatenate([self.docs[s] for s in spans])
+            free = unused[docs]
+            found, place = np.unique(docs[free], return_inverse=True)
+            scores = np.bincount(place, np.concatenate([self.weights[s] for s in spans])[free])
+            yield from found[np.lexsort((found, -scores))].tolist()
 
 
 def packing_order(index: ShardIndex, sizes: np.ndarray, window: int) -> list[int]:
@@ -183,7 +186,7 @@ def packing_order(index: ShardIndex, sizes: np.ndarray, window: int) -> list[int
             order.append(seed)
             place = (place + int(sizes[seed])) % window
         room, last = window - place, None
-        for doc in index.neighbours(seed, unused).tolist() if place else []:
+        for doc in index.neighbours(seed, unused) if place else []:
             unused[doc] = False
             order.append(doc)
             last, room = doc, room - int(sizes[doc])

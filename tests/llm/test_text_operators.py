@@ -157,6 +157,15 @@ def test_packing_brings_related_documents_together_from_the_whole_input(spark):
     assert len(met) > len(rows) / 2
 
 
+def test_packing_goes_on_to_documents_that_share_only_common_ids():
+    docs = [[*range(1, 10)], [*range(1, 9)], [20, 21], [9, 30]]
+    sizes = np.array([len(d) for d in docs])
+    rarity = np.ones(packing.IDS)
+    rarity[1:9] = 5
+    index = packing.ShardIndex(np.concatenate(docs).astype("<u2"), np.cumsum([0, *sizes]), rarity, sizes.mean())
+    assert packing.packing_order(index, sizes, 64) == [0, 1, 3, 2]
+
+
 def test_network_gradients_match_differences():
     rng = np.random.default_rng(2)
     net = language.start_network(["a", "b", "c"], rng, units=3)
