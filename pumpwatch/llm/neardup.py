@@ -59,7 +59,10 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sign_documents(docs: DataFrame, width: int) -> DataFrame:
-    """Per row of (doc_id, text): doc_id, n_shingles, set_id and signature (null for an empty set)."""
+    """Per row of (doc_id, text): doc_id, version, n_shingles, set_id and signature.
+
+    ``version`` is the text's hash; an empty set has a null set_id and signature.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             sizes, digests, signed = [], [], []
@@ -81,12 +84,13 @@ def sign_documents(docs: DataFrame, width: int) -> DataFrame:
                                              mask=pa.array(~has)) if len(has) else pa.array(
                                                  [], pa.list_(pa.int16()))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
-                 lists], names=["doc_id", "n_shingles", "set_id", "signature"])
+                [rows.column("doc_id"), rows.column("version"), pa.array(sizes, pa.int64()),
+                 pa.array(digests, pa.int64()), lists],
+                names=["doc_id", "version", "n_shingles", "set_id", "signature"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, n_shingles long, set_id long, signature array<short>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("version")).mapInArrow(
+        sign, f"doc_id {kind}, version long, n_shingles long, set_id long, signature array<short>")
 
 
 def index_keys(signature: Column) -> Column:
@@ -157,15 +161,11 @@ def rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.select("set_id", "text").mapInArrow(first, "set_id long, shingle long, left long")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group the documents (doc_id, text) that are linked by a similarity of ``percent`` or more.
+def linked_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The group of each text of (doc_id, text): doc_id, version, n_shingles and component.
 
-    Returns one row per input row: doc_id, n_shingles and component_id, the
-    smallest doc_id that links lead to. Words are runs of non-space bytes with
-    A-Z lower-cased; shingles are runs of ``width`` of them, or all words of a
-    shorter text. Texts that are null or without words are linked with nothing,
-    and so are rows without a doc_id. Rows that repeat a doc_id are kept, each
-    grouped by its own text.
+    ``version`` is the text's xxhash64, which tells rows with one doc_id apart.
+    ``component`` is null for texts without words.
 
     Equal sets are one node. Each index bucket first links its sets to the
     smallest one, which joins most groups of copies with as many pairs as they
@@ -211,8 +211,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
 
-    grouped = (signed.join(joined, signed["set_id"] == joined["node"], "left")
-               .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
+    return (signed.join(joined, signed["set_id"] == joined["node"], "left")
+            .select("doc_id", "version", "n_shingles", F.coalesce("component", "set_id").alias("component")))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group the documents (doc_id, text) that are linked by a similarity of ``percent`` or more.
+
+    Returns one row per input row: doc_id, n_shingles and component_id, the
+    smallest doc_id that links lead to. Words are runs of non-space bytes with
+    A-Z lower-cased; shingles are runs of ``width`` of them, or all words of a
+    shorter text. Texts that are null or without words are linked with nothing,
+    and so are rows without a doc_id. Rows that repeat a doc_id are kept, each
+    grouped by its own text.
+    """
+    grouped = linked_texts(docs, width, percent)
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (grouped.join(least, "component", "left")
             .select("doc_id", "n_shingles",
@@ -220,6 +233,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                     .otherwise(F.col("component_id")).alias("component_id")))
 
 
+def later_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The texts (doc_id, version) of each group but the first; ``version`` is the text's xxhash64."""
+    grouped = linked_texts(docs, width, percent).where("component is not null and doc_id is not null")
+    own = F.struct("doc_id", "version")
+    firsts = grouped.groupBy("component").agg(F.min(own).alias("first"))
+    return grouped.join(firsts, "component").where(own != F.col("first")).select("doc_id", "version").distinct()
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, a similarity of 0.85 or more."""
     docs = spark.read.parquet(table_path(root, "documents"))

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pumpwatch.llm import bpe, language, licences, neardup, packing, repeats, suffixes, texts, toxicity
 
 WORDS = "rain sun cloud river stone field night horse bread salt wind lamp".split()
@@ -59,6 +60,15 @@ def test_near_duplicates_match_all_pairs(odd_docs, width, percent):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_near_copies_go_without_other_texts_of_their_doc_id(spark):
+    rnd = random.Random(9)
+    first, other, third = (" ".join(rnd.choices(WORDS, k=80)) for _ in range(3))
+    rows = [(1, first), (2, first + " end"), (2, other), (3, third), (3, third + " end"), (3, None), (None, first)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    kept = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(kept) == 5 and {(1, first), (2, other), (3, None), (None, first)} < set(kept)
+
+
 def test_repeats_match_a_scan_of_all_strings(odd_docs):
     rows = sorted({(r.doc_id, (r.text or "").encode()) for r in odd_docs.collect() if r.doc_id != 3})
     seen, want = set(), {}
