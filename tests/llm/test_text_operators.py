@@ -207,6 +207,13 @@ def test_language_of_odd_texts(odd_docs):
     assert got[205][0] != "und" and all(0 <= score <= 1 for _, score in got.values())
 
 
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark):
+    rows = [(1, "the rain", None), (2, "日本語", None), (3, "12 + 3", None), (4, None, None), (5, "1\né", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 5] and kept.columns == docs.columns
+
+
 def test_toxicity_of_held_out_texts(odd_docs):
     rnd = random.Random(8)
     labels = [i % 2 for i in range(400)]
