@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pumpwatch.llm.sampling import LONGEST_TEXT
 from pumpwatch.llm.texts import mix, text_chunks, word_hashes
 from pumpwatch.sources.tables import table_path
 
@@ -278,10 +279,10 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """All licence notices in all documents.
 
     The classifier learns what is no notice from the paragraphs of
-    ``SAMPLE_DOCUMENTS`` documents.
+    ``SAMPLE_DOCUMENTS`` documents, without those of more than ``LONGEST_TEXT`` characters.
     """
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()
-    sample = docs.where(F.col("doc_id").isin([r.doc_id for r in chosen]) & F.col("text").isNotNull())
+    sample = docs.where(F.col("doc_id").isin([r.doc_id for r in chosen]) & (F.length("text") <= LONGEST_TEXT))
     paragraphs = sorted(p for r in sample.select("text").collect() for p in r.text.split("\n"))
     return scan_licences(docs, train_licences(paragraphs[::max(1, len(paragraphs) // 4000)]))

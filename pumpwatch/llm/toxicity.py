@@ -25,6 +25,9 @@ from pumpwatch.sources.tables import table_path
 LENGTHS = (4, 5, 6)
 HASH_BITS = 20
 
+# Bytes of text whose n-grams are in memory at once during training.
+BLOCK_BYTES = 1 << 19
+
 
 @dataclass
 class ToxicityModel:
@@ -71,31 +74,37 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray, prior: float, steps: int
     if toxic.all() or not toxic.any():
         return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32),
                              20.0 if len(toxic) and toxic.all() else -20.0)
-    parts = [distinct_ngrams(data, bounds) for _, _, data, bounds in text_chunks(texts)]
-    grams = np.concatenate([p[0] for p in parts])
-    sizes = np.concatenate([np.diff(p[1]) for p in parts])
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    held = [np.bincount(grams[toxic[row] == side], minlength=1 << HASH_BITS) for side in (0, 1)]
+    held = np.zeros((2, 1 << HASH_BITS), np.int32)
+    for first, end, data, bounds in text_chunks(texts, BLOCK_BYTES):
+        grams, cuts = distinct_ngrams(data, bounds)
+        side = np.repeat(toxic[first:end], np.diff(cuts))
+        for k in (0, 1):
+            held[k] += np.bincount(grams[side == k], minlength=1 << HASH_BITS).astype(np.int32)
     ratios = (np.log((held[1] + 1) / (toxic.sum() + 2)) - np.log((held[0] + 1) / ((~toxic).sum() + 2)))
     used = held[0] + held[1] > 2  # an n-gram of one or two texts says little about others
-    keep = used[grams]
-    number = np.cumsum(used) - 1
-    grams, row, sizes = number[grams[keep]], row[keep], np.bincount(row[keep], minlength=len(sizes))
-    cuts = np.concatenate([[0], np.cumsum(sizes)])
+    number = (np.cumsum(used) - 1).astype(np.int32)
+    blocks = []
+    for first, end, data, bounds in text_chunks(texts, BLOCK_BYTES):
+        grams, cuts = distinct_ngrams(data, bounds)
+        keep = used[grams]
+        blocks.append((first, end, number[grams[keep]], np.concatenate([[0], np.cumsum(keep)])[cuts]))
     scale = ratios[used]
     # Half the weight on each class; the intercept is moved to the true prior at the end.
     importance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     weight, moment, square = (np.zeros(len(scale)) for _ in range(3))
     bias = bias_moment = bias_square = 0.0
     for step in range(1, steps + 1):
-        margin = sums_between((weight * scale)[grams], cuts) + bias
-        error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic) * importance
-        slope = np.bincount(grams, weights=np.repeat(error, sizes), minlength=len(scale)) * scale
-        slope += penalty * weight
+        scaled, slope, shift = weight * scale, np.zeros(len(scale)), 0.0
+        for first, end, grams, cuts in blocks:
+            margin = sums_between(scaled[grams], cuts) + bias
+            error = (1 / (1 + np.exp(-np.clip(margin, -50, 50))) - toxic[first:end]) * importance[first:end]
+            slope += np.bincount(grams, weights=np.repeat(error, np.diff(cuts)), minlength=len(scale))
+            shift += error.sum()
+        slope = slope * scale + penalty * weight
         moment += 0.1 * (slope - moment)
         square += 0.01 * (slope * slope - square)
-        bias_moment += 0.1 * (error.sum() - bias_moment)
-        bias_square += 0.01 * (error.sum() ** 2 - bias_square)
+        bias_moment += 0.1 * (shift - bias_moment)
+        bias_square += 0.01 * (shift ** 2 - bias_square)
         rate = 0.05 * (1 - 0.9 * step / steps) / (1 - 0.9 ** step)
         debias = 1 - 0.99 ** step
         weight -= rate * moment / (np.sqrt(square / debias) + 1e-7)
