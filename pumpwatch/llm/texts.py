@@ -79,8 +79,8 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of each text, A-Z lower-cased, and each text's bounds among them.
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end byte of every word of the texts.
 
     Words are the runs of bytes other than space, tab, line feed, vertical tab,
     form feed and carriage return; a word never spans two texts.
@@ -92,7 +92,12 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     cuts = bounds[:-1][np.diff(bounds) > 0]
     opens[cuts] = inside[cuts]
     closes[cuts[1:] - 1] = inside[cuts[1:] - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of each text, A-Z lower-cased, and each text's bounds among them."""
+    starts, ends = word_spans(data, bounds)
     return (range_hashes(prefix_sums(LOWER[data]), starts, ends),
             np.searchsorted(starts, bounds))
 
