@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pumpwatch.llm.terms import row_totals, term_matrix
+from pumpwatch.session import cut_lineage
 from pumpwatch.sources.tables import table_path
 
 FILTERS = "ABCDE"
@@ -39,7 +40,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.sha2(text, 256).alias("digest"),
         (capitals * 100 > F.length(text) * MOST_CAPITALS_PERCENT).alias("C"),
         text.rlike(SYMBOLS).alias("D")).alias("row"))
-    totals = row_totals(term_matrix(rows)).select("row.*", "words", "distinct_words")
+    totals = cut_lineage(row_totals(term_matrix(rows)).select("row.*", "words", "distinct_words"))
     # The first document of each text is one row, so joining on it never meets a hot text.
     first = totals.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     marks = labels.groupBy("doc_id").agg(F.max((F.col("quality") == 1).cast("int")).alias("good"),

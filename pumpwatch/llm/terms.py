@@ -51,6 +51,18 @@ def count_terms(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndar
     return words.dictionary, rows, entries % width, counts
 
 
+def pack_entries(columns: np.ndarray, counts: np.ndarray) -> bytes:
+    """A shard's entries as compressed bytes: steps between word numbers, then counts."""
+    return pa.compress(np.concatenate([np.diff(columns, prepend=0), counts]).astype(np.int32).tobytes(),
+                       codec="zstd", asbytes=True)
+
+
+def unpack_entries(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers and counts of ``size`` packed entries."""
+    both = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), np.int32)
+    return np.cumsum(both[:size]), both[size:]
+
+
 def _lists(values: pa.Array | np.ndarray, kind: pa.DataType | None = None) -> pa.ListArray:
     """One list that holds all values."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
@@ -72,15 +84,14 @@ def term_matrix(docs: DataFrame) -> TermMatrix:
                 words, rows, columns, counts = count_terms(data, bounds)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), _lists(batch.column("row").slice(first, end - first)),
-                     _lists(words.cast(pa.string())), _lists(rows, pa.int32()), _lists(columns, pa.int32()),
-                     _lists(counts, pa.int32())],
-                    names=["shard", "rows", "words", "bounds", "columns", "counts"])
+                     _lists(words.cast(pa.string())), _lists(rows, pa.int32()), pa.array([pack_entries(columns, counts)])],
+                    names=["shard", "rows", "words", "bounds", "entries"])
                 number += 1
 
     path = scratch_path(spark, "terms")
     (docs.select("text", "row").mapInArrow(
-        cut, f"shard long, rows array<{carried}>, words array<string>, bounds array<int>, columns array<int>, "
-             "counts array<int>").write.parquet(f"{path}/shards"))
+        cut, f"shard long, rows array<{carried}>, words array<string>, bounds array<int>, entries binary"
+        ).write.parquet(f"{path}/shards"))
     local = spark.read.parquet(f"{path}/shards")
     (local.select(F.explode("words").alias("word")).distinct()
      .select("word", F.monotonically_increasing_id().alias("id")).write.parquet(f"{path}/dictionary"))
@@ -93,10 +104,11 @@ def term_matrix(docs: DataFrame) -> TermMatrix:
         for batch in batches:
             for i in range(len(batch)):
                 one = batch.slice(i, 1)
-                found = one.column("ids").flatten().to_numpy()
-                columns = found[one.column("columns").flatten().to_numpy()] if len(found) else found
+                ids, bounds = one.column("ids").flatten().to_numpy(), one.column("bounds").flatten()
+                columns, counts = unpack_entries(one.column("entries")[0].as_py(), bounds[-1].as_py())
                 yield pa.RecordBatch.from_arrays(
-                    [*one.select(["shard", "rows", "bounds"]).columns, _lists(columns, pa.int64()), one.column("counts")],
+                    [*one.select(["shard", "rows", "bounds"]).columns,
+                     _lists(ids[columns] if len(ids) else ids, pa.int64()), _lists(counts, pa.int32())],
                     names=["shard", "rows", "bounds", "columns", "counts"])
 
     shards = local.drop("words").join(ids, "shard", "left").mapInArrow(
