@@ -33,7 +33,8 @@ class Network:
     """Weights per direction: input table (256, 3u), recurrent (u, 3u), output (u, languages).
 
     The columns of the first two are the reset gate, the update gate and the
-    candidate state, ``u`` columns each.
+    candidate state, ``u`` columns each. ``clarity`` is how sure the trained network
+    is at each position of its own texts, on average.
     """
 
     languages: list[str]
@@ -41,6 +42,7 @@ class Network:
     recurrent: list[np.ndarray]
     outputs: list[np.ndarray]
     bias: np.ndarray
+    clarity: float = 1.0
 
     def parameters(self) -> list[np.ndarray]:
         return [*self.inputs, *self.recurrent, *self.outputs, self.bias]
@@ -183,20 +185,24 @@ def train_network(texts: pa.Array, labels: list[str], per_class: int = 1500, epo
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
                 p -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+    some = cuts[::len(cuts) // 1000 + 1]
+    net.clarity = float(position_probabilities(net, some)[0].max(axis=2)[(some != PAD).T].mean())
     return net
 
 
 def text_probabilities(net: Network, data: np.ndarray, bounds: np.ndarray,
-                       batch: int = 2048) -> np.ndarray:
-    """Mean probability of each language over all byte positions of each text."""
+                       batch: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+    """Mean probability of each language over all byte positions of each text, and of the likeliest one at each."""
     cuts, owner = windows_of(data, bounds)
-    pooled = np.zeros((len(bounds) - 1, len(net.languages)))
+    pooled, clear = np.zeros((len(bounds) - 1, len(net.languages))), np.zeros(len(bounds) - 1)
     for at in range(0, len(cuts), batch):
         some = cuts[at:at + batch]
         probabilities, _ = position_probabilities(net, some)
         probabilities *= (some != PAD).T[:, :, None]
         np.add.at(pooled, owner[at:at + batch], probabilities.sum(axis=0))
-    return pooled / np.maximum(np.diff(bounds), 1)[:, None]
+        np.add.at(clear, owner[at:at + batch], probabilities.max(axis=2).sum(axis=0))
+    sizes = np.maximum(np.diff(bounds), 1)
+    return pooled / sizes[:, None], clear / sizes
 
 
 def has_letter(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -211,27 +217,31 @@ def has_letter(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def predict_languages(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (its probability, 0 to 1) to every row.
+    """Add ``lang_pred``, ``score`` (its probability, 0 to 1) and ``clarity`` to every row.
 
-    A null text, and one without any letter, gets ``und`` with score 0. Repeated
-    rows are each kept; columns of the input that have the two names are replaced.
+    ``clarity`` is how sure the network is at each position, on average. A text that
+    mixes languages has a low score but a high clarity; one in no known language has
+    both low. A null text, and one without any letter, gets ``und`` with 0 in both.
+    Repeated rows are each kept; columns of the input that have these names are replaced.
     """
-    docs = docs.drop(*[c for c in docs.columns if c.lower() in ("lang_pred", "score")])
-    schema = T.StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double")
+    docs = docs.drop(*[c for c in docs.columns if c.lower() in ("lang_pred", "score", "clarity")])
+    schema = (T.StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double")
+              .add("clarity", "double"))
     names = np.array([*net.languages, UNDETERMINED], dtype=object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            best, score = np.full(len(rows), len(names) - 1), np.zeros(len(rows))
+            best, score, clarity = np.full(len(rows), len(names) - 1), np.zeros(len(rows)), np.zeros(len(rows))
             for first, end, data, bounds in text_chunks(rows.column(text)):
                 if not len(net.languages) or not len(data):
                     continue
-                pooled, known = text_probabilities(net, data, bounds), has_letter(data, bounds)
+                (pooled, clear), known = text_probabilities(net, data, bounds), has_letter(data, bounds)
                 best[first:end] = np.where(known, pooled.argmax(axis=1), len(names) - 1)
                 score[first:end] = np.where(known, pooled.max(axis=1), 0).clip(0, 1)
+                clarity[first:end] = np.where(known, clear, 0).clip(0, 1)
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(names[best], pa.string()), pa.array(score)],
-                names=[*rows.schema.names, "lang_pred", "score"])
+                [*rows.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(clarity)],
+                names=[*rows.schema.names, "lang_pred", "score", "clarity"])
 
     return docs.mapInArrow(label, schema)
 
