@@ -90,8 +90,18 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _one_json_value(col) -> Column:
-    """Whether the text is one JSON value, with nothing after it."""
-    return F.json_array_length(F.concat(F.lit("["), _c(col), F.lit("]"))) == 1
+    """Whether the text is one JSON value, with nothing after it.
+
+    As the count ends with the array, a text that closes it itself is told by a
+    second value after it, which is then no longer counted.
+    """
+    return ((F.json_array_length(F.concat(F.lit("["), _c(col), F.lit("]"))) == 1)
+            & (F.json_array_length(F.concat(F.lit("["), _c(col), F.lit(",0]"))) == 2))
+
+
+def is_json_object(col) -> Column:
+    """Whether the text is exactly one JSON object; white space around it is allowed."""
+    return F.coalesce(_one_json_value(col) & _c(col).rlike(r"^\s*\{"), F.lit(False))
 
 
 def json_object(col) -> Column:

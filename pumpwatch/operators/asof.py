@@ -10,11 +10,13 @@ from pumpwatch.operators.gate import SEQ_BLOCK
 
 def latest_before(events: DataFrame, updates: DataFrame, event_key: str, update_key: str,
                   fields: list[str], order: str = "seq", block: int = SEQ_BLOCK,
-                  name: str = "_match") -> DataFrame:
+                  name: str = "_match", time: str | None = None) -> DataFrame:
     """Add struct ``name`` to each event: the update with equal key and greatest smaller order.
 
     ``fields`` are the update columns carried in the struct; null when the key
     has no earlier update. Order values are unique across events and updates.
+    With ``time``, a timestamp column of both, rows are ordered by it, then by
+    ``order``, and each hour is a block.
 
     A hot key cannot pile into one task: rows are cut into blocks of ``block``
     consecutive order values. Within a (key, block), a window finds the last
@@ -22,9 +24,10 @@ def latest_before(events: DataFrame, updates: DataFrame, event_key: str, update_
     blocks comes from a window over per-(key, block) summaries, which hold at
     most two rows per block of a key.
     """
-    blk = F.floor(F.col("_o") / F.lit(block))
-    ev = events.withColumn("_k", F.col(event_key)).withColumn("_o", F.col(order))
-    up = updates.select(F.col(update_key).alias("_k"), F.col(order).alias("_o"),
+    place = F.struct(F.col(time).alias("t"), F.col(order).alias("n")) if time else F.col(order)
+    blk = F.date_trunc("hour", "_o.t") if time else F.floor(F.col("_o") / F.lit(block))
+    ev = events.withColumn("_k", F.col(event_key)).withColumn("_o", place)
+    up = updates.select(F.col(update_key).alias("_k"), place.alias("_o"),
                         F.struct(*[F.col(f) for f in fields]).alias("_u"))
     ev_rows = ev.select("_k", "_o", F.lit(None).cast(up.schema["_u"].dataType).alias("_u"),
                         F.lit(1).alias("_kind"))

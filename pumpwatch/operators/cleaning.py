@@ -48,18 +48,18 @@ def _settled(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
-def _decoded(messages: DataFrame, topic: str) -> DataFrame:
+def _decoded(messages: DataFrame, topic: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Messages of one topic with the payload decoded once into column ``_m``.
 
     The decoded map is its own projection; Spark keeps a projection whose
     expensive result is used several times instead of repeating it per use.
     """
     return messages.where(F.col("topic") == topic).select(
-        "seq", "topic", "payload", json_object("payload").alias("_m"))
+        "seq", "topic", "payload", *carry, json_object("payload").alias("_m"))
 
 
-def classify_prices(messages: DataFrame) -> DataFrame:
-    """Price-topic messages with parsed fields and ``reason`` (null when clean).
+def classify_prices(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Price-topic messages with parsed fields, ``reason`` (null when clean) and the ``carry`` columns.
 
     Rules, in order: the payload is a JSON object; price is a JSON number or a
     decimal text, not NaN, within 0 to 1000; lastupdated is a real d/M/yyyy
@@ -67,8 +67,8 @@ def classify_prices(messages: DataFrame) -> DataFrame:
     null or empty.
     """
     m = F.col("_m")
-    fields = _decoded(messages, PRICE_TOPIC).select(
-        "seq", "topic", "payload", m.isNull().alias("_bad_json"),
+    fields = _decoded(messages, PRICE_TOPIC, carry).select(
+        "seq", "topic", "payload", *carry, m.isNull().alias("_bad_json"),
         _field(m, "stationcode").alias("stationcode"), _field(m, "fueltype").alias("fueltype"),
         read_decimal(_field(m, "price")).alias("price"),
         day_first_time(_field(m, "lastupdated")).alias("lastupdated"),
@@ -80,12 +80,12 @@ def classify_prices(messages: DataFrame) -> DataFrame:
                     F.lit(BAD_PRICE))
               .when(ts.isNull(), F.lit(BAD_TIME))
               .when(~F.col("_complete"), F.lit(INCOMPLETE)))
-    return _settled(fields.select("seq", "topic", "payload", "stationcode", "fueltype", "price",
+    return _settled(fields.select("seq", "topic", "payload", *carry, "stationcode", "fueltype", "price",
                                   "lastupdated", reason.alias("reason")))
 
 
-def classify_stations(messages: DataFrame) -> DataFrame:
-    """Station-topic messages with parsed fields and ``reason`` (null when clean).
+def classify_stations(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Station-topic messages with parsed fields, ``reason`` (null when clean) and the ``carry`` columns.
 
     Rules, in order: the payload is a JSON object; location is an object whose
     latitude and longitude read as numbers (no range check); code, brand, name
@@ -100,8 +100,8 @@ def classify_stations(messages: DataFrame) -> DataFrame:
     complete = required & F.forall(
         F.map_entries(m),
         lambda e: F.array_contains(optional, e["key"]) | _filled(e["value"]))
-    fields = _decoded(messages, STATION_TOPIC).select(
-        "seq", "topic", "payload", m.isNull().alias("_bad_json"),
+    fields = _decoded(messages, STATION_TOPIC, carry).select(
+        "seq", "topic", "payload", *carry, m.isNull().alias("_bad_json"),
         *[_field(m, k).alias(k) for k in ("code", "stationid", "brandid", "brand", "name",
                                           "address")],
         json_member("payload", "location").alias("_loc"), complete.alias("_complete"))
@@ -112,22 +112,22 @@ def classify_stations(messages: DataFrame) -> DataFrame:
               .when(loc.isNull() | F.col("latitude").isNull() | F.col("longitude").isNull(),
                     F.lit(BAD_LOCATION))
               .when(~F.col("_complete"), F.lit(INCOMPLETE)))
-    return _settled(located.select("seq", "topic", "payload", "code", "stationid", "brandid",
+    return _settled(located.select("seq", "topic", "payload", *carry, "code", "stationid", "brandid",
                                    "brand", "name", "address", "latitude", "longitude",
                                    reason.alias("reason")))
 
 
-def clean_prices(messages: DataFrame) -> DataFrame:
-    """Price messages that pass validation: seq, stationcode, fueltype, price, lastupdated."""
-    return (classify_prices(messages).where(F.col("reason").isNull())
-            .select("seq", "stationcode", "fueltype", "price", "lastupdated"))
+def clean_prices(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Price messages that pass validation: seq, stationcode, fueltype, price, lastupdated, then ``carry``."""
+    return (classify_prices(messages, carry).where(F.col("reason").isNull())
+            .select("seq", "stationcode", "fueltype", "price", "lastupdated", *carry))
 
 
-def clean_stations(messages: DataFrame) -> DataFrame:
-    """Station messages that pass validation, with flattened numeric coordinates."""
-    return (classify_stations(messages).where(F.col("reason").isNull())
+def clean_stations(messages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Station messages that pass validation, with flattened numeric coordinates, then ``carry``."""
+    return (classify_stations(messages, carry).where(F.col("reason").isNull())
             .select("seq", "code", "stationid", "brandid", "brand", "name", "address",
-                    "latitude", "longitude"))
+                    "latitude", "longitude", *carry))
 
 
 def rejected(messages: DataFrame) -> DataFrame:

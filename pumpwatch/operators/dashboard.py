@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pumpwatch.sources.schemas import STATION_COLUMNS
 # Days of history the dashboard shows, counted back from midnight of as_of.
 WINDOW_DAYS = 30
 
+# Closest zoom level of the web map.
+DEEPEST_ZOOM = 18
+
 BASE_COLUMNS = ["row_no", "fueltype", "price", "lastupdated", *STATION_COLUMNS]
 
 # Map colour per fuel type; any other fuel type is white.
@@ -147,3 +151,28 @@ def grid_clusters(points: DataFrame, cell: float) -> DataFrame:
                            ).agg(F.count(F.lit(1)).alias("points"),
                                  F.avg("latitude").alias("latitude"),
                                  F.avg("longitude").alias("longitude"))
+
+
+def zoom_clusters(points: DataFrame, deepest: int = DEEPEST_ZOOM) -> DataFrame:
+    """Points grouped by map tile on every zoom level from 0 to ``deepest``, with their centres.
+
+    A level has 2**zoom by 2**zoom tiles of the Web Mercator map, which web maps draw;
+    points beyond its edge fall into the outermost tiles. A tile is a quarter of the one
+    above it, so the points are grouped once, on the deepest level, and the tiles then
+    add up. Points without a place on the globe are left out.
+    """
+    side = float(1 << deepest)
+    located = points.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    across = (F.col("longitude") + 180) / 360
+    down = (1 - F.asinh(F.tan(F.radians("latitude"))) / math.pi) / 2
+
+    def tile(share: Column) -> Column:
+        return F.least(F.greatest(F.floor(share * side), F.lit(0)), F.lit((1 << deepest) - 1)).cast("long")
+
+    tiles = located.groupBy(tile(across).alias("_x"), tile(down).alias("_y")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("lat"), F.sum("longitude").alias("lon"))
+    levels = tiles.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+    above = (F.lit(2.0) ** (deepest - F.col("zoom"))).cast("long")
+    return (levels.groupBy("zoom", F.floor(F.col("_x") / above).alias("x"), F.floor(F.col("_y") / above).alias("y"))
+            .agg(F.sum("n").alias("points"), (F.sum("lat") / F.sum("n")).alias("latitude"),
+                 (F.sum("lon") / F.sum("n")).alias("longitude")))

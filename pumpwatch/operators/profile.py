@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pumpwatch.operators.quantiles import exact_quantiles
+from pumpwatch.session import keep
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -47,7 +48,7 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
                  F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
         for c in columns])).alias("r")).select("r.*")
     quarts = exact_quantiles(_long_values(df, columns), ["column"], "value", QUARTILES)
-    return (rows.join(F.broadcast(quarts), "column", "left")
+    return (rows.join(quarts, "column", "left")
             .select("column", F.col("count").cast("long").alias("count"), "mean", "std", "min",
                     "q25", "q50", "q75", "max"))
 
@@ -139,7 +140,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     inside = ((F.col("_v") >= F.col("q1") - 1.5 * iqr)
               & (F.col("_v") <= F.col("q3") + 1.5 * iqr))
-    fenced = counts.join(F.broadcast(quarts), group).withColumn("_inside", inside)
+    fenced = counts.join(keep(quarts, "quartiles"), group).withColumn("_inside", inside)
     whiskers = fenced.groupBy(group, "q1", "median", "q3").agg(
         F.sum("_c").alias("n"),
         F.min(F.when(F.col("_inside"), F.col("_v"))).alias("low"),

@@ -2,67 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of value ranges each group is cut into when ranking its values.
-RANK_BLOCKS = 64
+from pumpwatch.session import keep
+
+# Most values that are sorted at once for one quantile.
+SORTED_VALUES = 50_000
+
+# Cuts of a range in each narrowing step.
+CUTS = 500
+
+
+def _narrow(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Values that cut each key's rows into parts of about equal size."""
+    cuts = [i / CUTS for i in range(1, CUTS)]
+    return values.groupBy(*keys).agg(F.percentile_approx("_v", cuts, 20 * CUTS).alias("_cuts"))
+
+
+def _between(values: DataFrame, ranges: DataFrame, groups: list[str]) -> DataFrame:
+    """For every range of a value's group: the value if it lies within, null if it lies below."""
+    paired = values.join(ranges.select(*groups, "_q", "_from", "_to"), groups)
+    return paired.where(F.col("_v") <= F.col("_to")).select(
+        *groups, "_q", F.when(F.col("_v") >= F.col("_from"), F.col("_v")).alias("_v"))
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
-                    blocks: int = RANK_BLOCKS) -> DataFrame:
+                    most: int = SORTED_VALUES) -> DataFrame:
     """Per group: the quantile at position p·(n−1) of the sorted non-null values.
 
     Linear interpolation between neighbours, as pandas and NumPy do. Output
-    columns: the group columns, then one column per name in ``probs``.
-
-    Repeated values are first counted (partial aggregation, so a hot value
-    costs one row). An approximate pass cuts every group into ``blocks``
-    ranges of about equal row count; cumulative counts run over the small table
-    of ranges and then within each range, so ranking never needs a group in one
-    task. The values at the two ranks around each position are then picked by a
-    join with the small table of target ranks.
+    columns: the group columns, then one column per name in ``probs``. Null
+    groups are left out.
 
-    Groups must be a small vocabulary (profiled columns, fuel names): the
-    per-group tables, at most ``blocks`` rows per group, are broadcast.
+    The values are not sorted. Each quantile starts with the range of all values and
+    narrows it: approximate cuts of the range give a much smaller one around the
+    position, and an exact count of the values below tells where in it the position
+    lies. Once a range holds at most ``most`` different values, these are ranked. A range
+    shrinks some hundredfold with each pass over ``df``.
     """
-    v = F.col(value)
-    present = df.where(v.isNotNull()).select(*groups, v.cast("double").alias("_v"))
-    counts = present.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    cuts = [i / blocks for i in range(1, blocks)]
-    summary = present.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", cuts, 1000).alias("_cuts"))
-    blocked = (counts.join(F.broadcast(summary), groups)
-               .withColumn("_blk", F.size(F.filter("_cuts", lambda b: b < F.col("_v"))))
-               .drop("_cuts"))
-    block_sizes = blocked.groupBy(*groups, "_blk").agg(F.sum("_c").alias("_bc"))
-    before_block = Window.partitionBy(*groups).orderBy("_blk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    block_start = block_sizes.withColumn(
-        "_bstart", F.coalesce(F.sum("_bc").over(before_block), F.lit(0))).drop("_bc")
-    in_block = Window.partitionBy(*groups, "_blk").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = (blocked.join(F.broadcast(block_start), [*groups, "_blk"])
-              .withColumn("_first", F.col("_bstart")
-                          + F.coalesce(F.sum("_c").over(in_block), F.lit(0)))
-              .withColumn("_last", F.col("_first") + F.col("_c") - 1))
-    targets = summary.select(*groups, "_n", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_q"), F.lit(p).alias("_p")) for name, p in probs.items()
-    ])).alias("_t")).select(*groups, "_t._q", (F.col("_t._p") * (F.col("_n") - 1)).alias("_pos"))
-    targets = targets.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
-    hits = ranked.join(F.broadcast(targets), groups).where(
-        ((F.col("_first") <= F.col("_lo")) & (F.col("_lo") <= F.col("_last")))
-        | ((F.col("_first") <= F.col("_hi")) & (F.col("_hi") <= F.col("_last"))))
-    picked = hits.groupBy(*groups, "_q", "_pos", "_lo").agg(
-        F.max(F.when((F.col("_first") <= F.col("_lo")) & (F.col("_lo") <= F.col("_last")),
-                     F.col("_v"))).alias("_vlo"),
-        F.max(F.when((F.col("_first") <= F.col("_hi")) & (F.col("_hi") <= F.col("_last")),
-                     F.col("_v"))).alias("_vhi"))
-    interpolated = picked.withColumn(
-        "_val", F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
-    return interpolated.groupBy(*groups).agg(*[
-        F.max(F.when(F.col("_q") == name, F.col("_val"))).alias(name) for name in probs])
+    values = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
+    names = F.array(*[F.struct(F.lit(name).alias("_q"), F.lit(float(p)).alias("_p")) for name, p in probs.items()])
+    position = F.col("_p") * (F.col("_n") - 1)
+    start = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(
+        "_v", [i / CUTS for i in range(1, CUTS)], 20 * CUTS).alias("_cuts"))
+    ranges = start.select(*groups, "_n", "_cuts", F.inline(names)).select(
+        *groups, "_q", position.alias("_at"), F.col("_n").alias("_inside"), F.lit(0).cast("long").alias("_below"),
+        "_cuts", F.lit(float("-inf")).alias("_from"), F.lit(float("nan")).alias("_to"))  # NaN is above all numbers
+    most = max(most, CUTS)  # so that a cut is worth a value or more
+    while True:
+        # Two cuts on either side leave room for the error of the cuts and the value after the position.
+        cut = F.floor((F.col("_at") - F.col("_below")) / F.col("_inside") * CUTS).cast("int")
+        large = F.col("_inside") > most
+        ranges = keep(ranges.select(
+            *groups, "_q", "_at",
+            F.when(large & (cut > 2), F.get("_cuts", cut - 3)).otherwise(F.col("_from")).alias("_from"),
+            F.when(large & (cut < CUTS - 3), F.get("_cuts", cut + 2)).otherwise(F.col("_to")).alias("_to")), "ranges")
+        counts = keep(_between(values, ranges, groups).groupBy(*groups, "_q", "_v").agg(F.count(F.lit(1)).alias("_c")),
+                      "counts")
+        sizes = counts.groupBy(*groups, "_q").agg(
+            F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
+            F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))), F.lit(0)).alias("_inside"),
+            F.count("_v").alias("_different"))
+        found = ranges.join(sizes, [*groups, "_q"])
+        if (found.agg(F.max("_different")).first()[0] or 0) <= most:
+            break
+        cuts = _narrow(_between(values, ranges, groups).where(F.col("_v").isNotNull()), [*groups, "_q"])
+        ranges = found.join(cuts, [*groups, "_q"])
+    upto = Window.partitionBy(*groups, "_q").orderBy(F.asc_nulls_first("_v"))
+    ranked = (counts.withColumn("_end", F.sum("_c").over(upto)).where(F.col("_v").isNotNull())
+              .join(ranges.select(*groups, "_q", "_at"), [*groups, "_q"]))
+    first = F.col("_end") - F.col("_c")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((first <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    picked = ranked.groupBy(*groups, "_q", "_at").agg(value_at(F.floor("_at")).alias("_low"),
+                                                      value_at(F.ceil("_at")).alias("_high"))
+    value_of = F.col("_low") + (F.col("_at") - F.floor("_at")) * (F.col("_high") - F.col("_low"))
+    return picked.groupBy(*groups).agg(*[F.max(F.when(F.col("_q") == name, value_of)).alias(name) for name in probs])
 
 
 def approx_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],

@@ -116,17 +116,24 @@ def price_markers(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
     return D.markers(dedup_price_reports(spark, root, as_of))
 
 
+def _report_places(spark: SparkSession, root: str, as_of: dt.datetime) -> DataFrame:
+    """The place of each marker, without numbering the window.
+
+    Markers are one per (code, fueltype, lastupdated), and a station's coordinates
+    are the same on each of its rows.
+    """
+    return window_rows(spark, root, as_of).select("code", "fueltype", "lastupdated", "latitude", "longitude").distinct()
+
+
 def marker_clusters(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                     cell: float = DEFAULT_CELL) -> DataFrame:
-    """Located markers grouped into fixed grid cells with a count and centre.
+    """Located markers grouped into fixed grid cells with a count and centre."""
+    return D.grid_clusters(_report_places(spark, root, as_of), cell)
 
-    Markers are one per (code, fueltype, lastupdated), and a station's
-    coordinates are the same on each of its rows, so the distinct reports give
-    the points without numbering the window.
-    """
-    reports = window_rows(spark, root, as_of).select(
-        "code", "fueltype", "lastupdated", "latitude", "longitude").distinct()
-    return D.grid_clusters(reports, cell)
+
+def zoom_clusters(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Located markers grouped by map tile for every zoom level of the map."""
+    return D.zoom_clusters(_report_places(spark, root, as_of))
 
 
 def cheapest_nearby(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,

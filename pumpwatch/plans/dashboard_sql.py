@@ -105,6 +105,19 @@ SELECT CAST(floor(latitude / 0.05) AS BIGINT) AS cell_lat,
 FROM pts GROUP BY 1, 2
 """
 
+ZOOM_CLUSTERS_SQL = WINDOW_CTE + """
+, pts AS (SELECT DISTINCT code, fueltype, lastupdated, latitude, longitude FROM base
+          WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+tiles AS (
+  SELECT CAST(z AS INTEGER) AS zoom, latitude, longitude, (1 << z) AS side,
+         floor((1 << z) * ((longitude + 180) / 360)) AS fx,
+         floor((1 << z) * ((1 - asinh(tan(radians(latitude))) / pi()) / 2)) AS fy
+  FROM pts, range(19) AS levels(z))
+SELECT zoom, CAST(greatest(least(fx, side - 1), 0) AS BIGINT) AS x, CAST(greatest(least(fy, side - 1), 0) AS BIGINT) AS y,
+       count(*) AS points, avg(latitude) AS latitude, avg(longitude) AS longitude
+FROM tiles GROUP BY 1, 2, 3
+"""
+
 DASHBOARD_FUEL_TYPES_SQL = WINDOW_CTE + """
 SELECT DISTINCT fueltype FROM base WHERE fueltype IS NOT NULL
 """

@@ -7,6 +7,7 @@ rows can be had without writing from ``pumpwatch.plans.feed``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pumpwatch.operators.store import PRICE_KEY
 from pumpwatch.session import scratch_path
 from pumpwatch.sources import schemas, sinks
 from pumpwatch.sources.tables import read_table, table_path
-from pumpwatch.streaming import feed as steps
+from pumpwatch.streaming import arrivals, feed as steps
 from pumpwatch.streaming.dashboard import start_dashboard_refresh
 from pumpwatch.streaming.layout import FeedLayout
 
@@ -109,6 +110,22 @@ def upsert_price_store(spark: SparkSession, root: str, out: str | None = None) -
     return _run(spark, root, _layout(spark, root, out), _store_batch).prices(spark).read()
 
 
+def live_price_series(spark: SparkSession, root: str, out: str | None = None,
+                      silence: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Price series per station and fuel, grown by each message and closed after a longer ``silence``."""
+    layout = _run(spark, root, FeedLayout(out or scratch_path(spark, "feed")),
+                  lambda batch, batch_id, layout: arrivals.grow_series(batch, batch_id, layout, silence))
+    return arrivals.read_series(spark, layout).drop("first_seq", "last_seq")
+
+
+def join_waiting_prices(spark: SparkSession, root: str, out: str | None = None,
+                        wait: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Clean prices with their station's details, from an empty station list; a price waits for its station."""
+    layout = _run(spark, root, FeedLayout(out or scratch_path(spark, "feed")),
+                  lambda batch, batch_id, layout: arrivals.match_arrivals(batch, batch_id, layout, wait))
+    return arrivals.read_matches(spark, layout)
+
+
 def recover_lost_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the feed's stores, then add the late and orphan prices that they lost; returns the added ones."""
     layout = _run(spark, root, _layout(spark, root, out), _store_batch)
@@ -116,21 +133,26 @@ def recover_lost_prices(spark: SparkSession, root: str, out: str | None = None)
         "seq", "stationcode", "fueltype", "price", "lastupdated", "cause")
 
 
-def load_snapshots(spark: SparkSession, root: str, out: str | None = None, batch_id: int = 0) -> DataFrame:
+def load_snapshots(spark: SparkSession, root: str, out: str | None = None, batch_id: int = 0,
+                   snapshots: DataFrame | None = None) -> DataFrame:
     """Load landed snapshots into the stores by the feed's rules; returns each price written.
 
     For a later load into the same ``out``, give the next ``batch_id``: the
-    gate's mark and the tables carry over.
+    gate's mark, the tables and the numbering of messages carry over.
+    ``snapshots`` may give the rows to load, by default the whole table.
     """
     layout = _layout(spark, root, out)
-    sent = publish_messages(read_table(spark, root, "snapshots"))
+    rows = read_table(spark, root, "snapshots") if snapshots is None else snapshots
+    before = layout.arrived_before(spark, batch_id)
+    sent = publish_messages(rows).withColumn("seq", F.col("ord") + before)
+    layout.store_arrived(sent, batch_id)
     topic = F.when(F.col("topic") == "price", cleaning.PRICE_TOPIC).otherwise(cleaning.STATION_TOPIC)
-    _store_batch(sent.select(F.col("ord").alias("seq"), topic.alias("topic"), "payload"), batch_id, layout)
+    _store_batch(sent.select("seq", topic.alias("topic"), "payload"), batch_id, layout)
     kept = sinks.read_batch(spark, layout.clean_price_topic, batch_id, schemas.CLEAN_PRICE)
     orphans = sinks.read_batch(spark, layout.orphan_topic, batch_id, schemas.CLEAN_PRICE)
     written = (kept.join(orphans, "seq", "left_anti").groupBy(*PRICE_KEY)
                .agg(F.max(F.struct("seq", "price")).alias("_last")))
-    return (written.join(sent.select("ord", "snapshot_id"), F.col("_last.seq") == F.col("ord"))
+    return (written.join(sent.select("seq", "snapshot_id"), F.col("_last.seq") == F.col("seq"))
             .select(*PRICE_KEY, "_last.price", "snapshot_id"))
 
 

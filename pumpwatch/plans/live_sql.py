@@ -40,3 +40,32 @@ feed_messages AS (SELECT ord AS seq, 'feeds/raw/' || topic AS topic, payload FRO
 SELECT stationcode, fueltype, lastupdated, w.price, snapshot_id
 FROM (SELECT * FROM written) w JOIN (SELECT ord, snapshot_id FROM sent) s ON s.ord = w.seq
 """
+
+LIVE_PRICE_SERIES_SQL = MESSAGES_CTE + """
+, p AS (SELECT c.*, m.received_at, lag(m.received_at) OVER w AS before
+        FROM clean_prices c JOIN feed_messages m USING (seq)
+        WINDOW w AS (PARTITION BY stationcode, fueltype ORDER BY m.received_at, seq)),
+r AS (SELECT *, count(*) FILTER (before IS NULL OR received_at > before + INTERVAL 7 DAY)
+                OVER (PARTITION BY stationcode, fueltype ORDER BY received_at, seq) AS run FROM p)
+SELECT stationcode, fueltype, min(received_at) AS opened, max(received_at) AS last_arrival, count(*) AS points,
+       arg_min(price, (received_at, seq)) AS first_price, arg_max(price, (received_at, seq)) AS last_price,
+       (SELECT max(received_at) FROM feed_messages) > max(received_at) + INTERVAL 7 DAY AS closed
+FROM r GROUP BY stationcode, fueltype, run
+"""
+
+JOIN_WAITING_PRICES_SQL = MESSAGES_CTE + """
+, s AS (SELECT c.code, m.received_at, seq, {'seq': seq, 'brand': c.brand, 'name': c.name, 'address': c.address} AS s
+        FROM clean_stations c JOIN feed_messages m USING (seq)),
+p AS (SELECT c.*, m.received_at FROM clean_prices c JOIN feed_messages m USING (seq)),
+e AS (SELECT stationcode AS code, received_at, seq, NULL AS s FROM p UNION ALL SELECT * FROM s),
+near AS (SELECT seq, last_value(s IGNORE NULLS) OVER (PARTITION BY code ORDER BY received_at, seq) AS b FROM e),
+firsts AS (SELECT code, min(received_at) AS since, arg_min(s, (received_at, seq)) AS f FROM s GROUP BY code),
+found AS (
+  SELECT p.*, CASE WHEN b IS NOT NULL THEN 'known' WHEN since <= received_at + INTERVAL 24 HOUR THEN 'waited'
+                   ELSE 'orphan' END AS outcome, b, f
+  FROM p JOIN near USING (seq) LEFT JOIN firsts ON firsts.code = p.stationcode),
+taken AS (SELECT *, CASE outcome WHEN 'known' THEN b WHEN 'waited' THEN f END AS t FROM found)
+SELECT seq, stationcode, fueltype, price, lastupdated, outcome, t.seq AS station_seq, t.brand AS brand, t.name AS name,
+       t.address AS address
+FROM taken
+"""

@@ -76,3 +76,14 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep(df, name: str):
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Like ``cut_lineage``, but Spark then knows the size, and so broadcasts a small
+    table in later joins and no large one.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

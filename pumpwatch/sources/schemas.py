@@ -58,3 +58,13 @@ STATION_COLUMNS = ["code", "stationid", "brandid", "brand", "name", "address", "
 # A gated price joined to its station, as published on the combined topic.
 COMBINED = _struct(("seq", L), ("fueltype", S), ("price", D), ("lastupdated", TS),
                    *[(f.name, f.dataType) for f in LIVE_STATIONS.fields])
+
+# A station's or pump's run of reports without a long silence, and one report of it.
+SERIES = _struct(("stationcode", S), ("fueltype", S), ("opened", TS), ("last_arrival", TS), ("points", L),
+                 ("first_price", D), ("last_price", D), ("first_seq", L), ("last_seq", L), ("closed", T.BooleanType()))
+TIMED_PRICE = T.StructType([*CLEAN_PRICE.fields, T.StructField("received_at", TS, True)])
+TIMED_STATION = T.StructType([*CLEAN_STATION.fields, T.StructField("received_at", TS, True)])
+
+# A price with the station that it was matched to.
+MATCHED = _struct(("seq", L), ("stationcode", S), ("fueltype", S), ("price", D), ("lastupdated", TS), ("outcome", S),
+                  ("station_seq", L), ("brand", S), ("name", S), ("address", S))

@@ -82,6 +82,19 @@ def topic_glob(topic_root: str) -> str:
     return f"{topic_root.rstrip('/')}/batch=*"
 
 
+def last_batch(spark: SparkSession, topic_root: str, before: int | None = None) -> int | None:
+    """The newest complete batch of a topic or table, if any; ``before`` excludes later ones."""
+    found = sorted((int(name.split("=")[1]) for name in list_children(spark, topic_root)), reverse=True)
+    return next((b for b in found if (before is None or b < before) and is_complete(spark, batch_path(topic_root, b))),
+                None)
+
+
+def read_last_batch(spark: SparkSession, topic_root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The newest batch of a table that each batch writes anew; no rows before the first."""
+    batch_id = last_batch(spark, topic_root, before)
+    return spark.createDataFrame([], schema) if batch_id is None else read_batch(spark, topic_root, batch_id, schema)
+
+
 def read_batch(spark: SparkSession, topic_root: str, batch_id: int, schema: StructType) -> DataFrame:
     """One batch of a topic or table, as written."""
     return spark.read.schema(schema).parquet(batch_path(topic_root, batch_id))

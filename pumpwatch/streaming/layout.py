@@ -71,6 +71,14 @@ class FeedLayout:
     def marks(self) -> str:
         return self._p("state", "mark")
 
+    @property
+    def series(self) -> str:
+        return self._p("series")
+
+    @property
+    def waiting(self) -> str:
+        return self._p("waiting")
+
     @property
     def id_base(self) -> str:
         return self._p("state", "id_base")
@@ -107,6 +115,17 @@ class FeedLayout:
     def read_id_base(self, spark: SparkSession) -> int:
         return spark.read.schema(ID_BASE_SCHEMA).parquet(self.id_base).first()["id_base"]
 
+    def arrived_before(self, spark: SparkSession, load: int) -> int:
+        """The greatest arrival number that the loads before ``load`` gave."""
+        path = sinks.batch_path(self._p("state", "arrived"), load - 1)
+        return spark.read.schema("seq long").parquet(path).first()["seq"] if sinks.is_complete(spark, path) else 0
+
+    def store_arrived(self, messages: DataFrame, load: int) -> None:
+        """Keep the greatest arrival number up to ``load``, so that later ones number on from it."""
+        last = self.arrived_before(messages.sparkSession, load)
+        sinks.write_once(messages.agg(F.coalesce(F.max("seq"), F.lit(last)).cast("long").alias("seq")),
+                         sinks.batch_path(self._p("state", "arrived"), load))
+
     def mark_before(self, spark: SparkSession, batch_id: int):
         """The gate's mark that the batch before ``batch_id`` left."""
         return sinks.read_batch(spark, self.marks, batch_id - 1, MARK_SCHEMA).first()["mark"]

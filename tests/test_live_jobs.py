@@ -6,10 +6,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pumpwatch.plans import feed_sql, live, live_sql
 from pumpwatch.plans.exports import import_csv_exports
-from pumpwatch.sources import sinks
+from pumpwatch.sources import schemas, sinks
 from pumpwatch.streaming.layout import FeedLayout
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
@@ -24,6 +25,8 @@ CASES = {
     "upsert_station_store": (feed_sql.UPSERT_STATION_STORE_SQL, ["store/station", "quarantine"]),
     "upsert_price_store": (feed_sql.UPSERT_PRICE_STORE_SQL, ["store/price", "store/station", "quarantine"]),
     "run_live_feed": (live_sql.RUN_LIVE_FEED_SQL, ["outcomes", "store/price", "archive/combined", "quarantine"]),
+    "live_price_series": (live_sql.LIVE_PRICE_SERIES_SQL, ["series/points", "series/series"]),
+    "join_waiting_prices": (live_sql.JOIN_WAITING_PRICES_SQL, ["waiting/matched", "waiting/orphans"]),
     "load_snapshots": (live_sql.LOAD_SNAPSHOTS_SQL, ["store/price", "store/station", "quarantine", "state/mark"]),
     "publish_snapshot_messages": (feed_sql.PUBLISH_SNAPSHOT_MESSAGES_SQL, ["batch=000000000000/topic=price"]),
     "raw_snapshot_stations": (feed_sql.RAW_SNAPSHOT_STATIONS_SQL, ["batch=000000000000"]),
@@ -76,3 +79,28 @@ def test_import_keeps_texts_and_reads_missing_marks(spark, tmp_path):
     assert {r["Name"] for r in spark.read.parquet(f"{out}/fuels.parquet").collect()} == set(names)
     station = spark.read.parquet(f"{out}/stations.parquet").first()
     assert (station["Postcode"], station["latitude"], station["longitude"]) == ("0200", -33.123456789012345, None)
+
+
+@pytest.mark.parametrize("name", ["live_price_series", "join_waiting_prices"])
+def test_what_stays_open_between_messages_doesnt_depend_on_batches(spark, tables, tmp_path, name):
+    root, con = tables
+    messages = spark.read.schema(schemas.FEED_MESSAGES).parquet(os.path.join(root, "feed_messages.parquet"))
+    cuts = messages.approxQuantile("seq", [0.1, 0.3, 0.35, 0.8, 1.0], 0.0)
+    out, low = str(tmp_path / "out"), -1
+    for cut in cuts:  # a restart before each batch
+        messages.where(f"seq > {low} and seq <= {cut}").coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "feed_messages.parquet"))
+        low, found = cut, getattr(live, name)(spark, str(tmp_path), out)
+    assert_same(found, con, CASES[name][0])
+
+
+def test_later_snapshot_loads_number_on(spark, tables, tmp_path):
+    root, _ = tables
+    snapshots = spark.read.schema(schemas.SNAPSHOTS).parquet(os.path.join(root, "snapshots.parquet"))
+    ids = sorted(r[0] for r in snapshots.select("snapshot_id").distinct().collect())
+    for load, some in enumerate((ids[:1], ids[1:])):
+        live.load_snapshots(spark, root, str(tmp_path / "out"), load, snapshots.where(F.col("snapshot_id").isin(some)))
+    prices = FeedLayout(str(tmp_path / "out")).prices(spark).read()
+    assert prices.select("price_id").distinct().count() == prices.count()
+    before = spark.read.parquet(os.path.join(root, "live_prices.parquet"))
+    assert prices.count() > before.count() or len(ids) < 2

@@ -41,15 +41,16 @@ def test_latest_before_matches_brute_force(spark, block):
         assert got[seq] == (max(earlier)[2] if earlier else None)
 
 
-@pytest.mark.parametrize("blocks", [2, 64])
-def test_exact_quantiles_match_numpy(spark, blocks):
-    rnd = random.Random(blocks)
+@pytest.mark.parametrize("most", [10, 50_000])
+def test_exact_quantiles_match_numpy(spark, most):
+    rnd = random.Random(most)
     rows = [("hot", float(rnd.randint(0, 50))) for _ in range(400)]
     rows += [("cold", float(rnd.random())) for _ in range(7)] + [("one", 3.5)]
+    rows += [("wide", rnd.lognormvariate(0, 9)) for _ in range(20_000)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    out = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "v", probs, blocks).collect()}
-    for g in ("hot", "cold", "one"):
+    out = {r["g"]: r for r in quantiles.exact_quantiles(df, ["g"], "v", probs, most).collect()}
+    for g in ("hot", "cold", "one", "wide"):
         vals = np.array([v for k, v in rows if k == g])
         for name, p in probs.items():
             assert out[g][name] == pytest.approx(np.quantile(vals, p), rel=1e-12)
