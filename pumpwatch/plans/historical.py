@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions import decimal_money2, iso_date, lookup_color, nan_to_null
 from pumpwatch.operators import facts, profile, quantiles, reports
+from pumpwatch.operators.audit import audit_fact_joins
+from pumpwatch.operators.rolling import day_summaries, span_quantiles
 from pumpwatch.session import scratch_path
 from pumpwatch.sources.tables import read_historical, read_table
 
@@ -311,3 +313,21 @@ def fact_preview(spark: SparkSession, root: str, n: int = 5,
                                           "Suburb")
     order = [F.asc_nulls_last(c) for c in fact.columns]
     return reports.top_k(fact, order, n).select("rank", *fact.columns)
+
+
+def rolling_price_quartiles(spark: SparkSession, root: str, days: int = 30, out: str | None = None,
+                            fact: DataFrame | None = None) -> DataFrame:
+    """Approximate quartiles of each fuel's prices over the ``days`` days up to each date.
+
+    The prices are read once, for the summaries of their days, which are kept under ``out``.
+    """
+    path = out or scratch_path(spark, "price-summaries")
+    summaries = day_summaries(_fact(spark, root, fact), "FuelCode", "PriceDate", "Price")
+    summaries.write.mode("errorifexists").parquet(path)
+    return span_quantiles(spark.read.schema(summaries.schema).parquet(path), "FuelCode", "PriceDate", days,
+                          {"q1": 0.25, "median": 0.5, "q3": 0.75})
+
+
+def audit_archive_joins(spark: SparkSession, root: str) -> DataFrame:
+    """What each join of the price fact loses, leaves unmatched or doubles."""
+    return audit_fact_joins(**read_historical(spark, root))

@@ -292,3 +292,27 @@ SELECT col AS "column", c AS component,
             THEN regr_sxy(v, i) / sqrt(regr_sxx(v, i) * regr_syy(v, i)) END AS r
 FROM pairs GROUP BY col, c
 """
+
+
+def _join_account(step: int, before: str, after: str, joined: str, key: str, partner: str) -> str:
+    """Totals of the join of ``before`` with table ``joined`` on key = partner, which gives ``after``."""
+    return f"""
+SELECT {step} AS step, '{joined}' AS joined, (SELECT count(*) FROM {before}) AS rows_before,
+       (SELECT count(*) FROM {after}) AS rows_after,
+       (SELECT count(*) FROM {before} b WHERE NOT EXISTS (SELECT 1 FROM {joined} j WHERE j.{partner} = b.{key})) AS unmatched,
+       (SELECT count(*) FROM {joined} j WHERE NOT EXISTS (SELECT 1 FROM {before} b WHERE j.{partner} = b.{key})) AS unused,
+       (SELECT count(*) FROM (SELECT {partner} FROM {joined} WHERE {partner} IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys"""
+
+
+AUDIT_ARCHIVE_JOINS_SQL = """
+WITH j0 AS (SELECT ObservationNo, ServiceStationNo FROM observations),
+j1 AS (SELECT j0.*, FuelCode FROM j0 LEFT JOIN prices ON Observation = ObservationNo),
+j2 AS (SELECT j1.* FROM j1 LEFT JOIN fuels ON Fuel = FuelCode),
+j3 AS (SELECT j2.*, Brand FROM j2 LEFT JOIN stations s ON s.ServiceStationNo = j2.ServiceStationNo),
+j4 AS (SELECT j3.* FROM j3 LEFT JOIN companies ON Company = Brand)
+""" + " UNION ALL ".join([
+    _join_account(1, "j0", "j1", "prices", "ObservationNo", "Observation"),
+    _join_account(2, "j1", "j2", "fuels", "FuelCode", "Fuel"),
+    _join_account(3, "j2", "j3", "stations", "ServiceStationNo", "ServiceStationNo"),
+    _join_account(4, "j3", "j4", "companies", "Brand", "Company")])

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pumpwatch.operators import cleaning
+from pumpwatch.operators.figures import day_figures
 from pumpwatch.operators.snapshots import publish_messages, raw_prices, raw_stations
 from pumpwatch.operators.store import PRICE_KEY
 from pumpwatch.session import scratch_path
 from pumpwatch.sources import schemas, sinks
 from pumpwatch.sources.tables import read_table, table_path
 from pumpwatch.streaming import arrivals, feed as steps
-from pumpwatch.streaming.dashboard import start_dashboard_refresh
+from pumpwatch.streaming.dashboard import renew_days, start_dashboard_refresh
 from pumpwatch.streaming.layout import FeedLayout
 
 ONCE = {"availableNow": True}
@@ -126,6 +127,22 @@ def join_waiting_prices(spark: SparkSession, root: str, out: str | None = None,
     return arrivals.read_matches(spark, layout)
 
 
+def refresh_changed_days(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily figures of the price store, of which the feed renews only the days that its prices touch."""
+    layout = _layout(spark, root, out)
+    figures = layout.figures(spark)
+    if figures.latest() is None:
+        figures.create_if_absent(day_figures(layout.prices(spark).read()))
+
+    def work(batch, batch_id, layout):
+        _store_batch(batch, batch_id, layout)
+        renew_days(spark, layout, layout.version_of(spark, batch_id))
+
+    _run(spark, root, layout, work)
+    renewed = [part.split("=")[1] for part, version in figures.index().items() if version > 0]
+    return figures.read().withColumn("renewed", F.col("day").cast("string").isin(renewed))
+
+
 def recover_lost_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the feed's stores, then add the late and orphan prices that they lost; returns the added ones."""
     layout = _run(spark, root, _layout(spark, root, out), _store_batch)

@@ -69,3 +69,12 @@ SELECT seq, stationcode, fueltype, price, lastupdated, outcome, t.seq AS station
        t.address AS address
 FROM taken
 """
+
+REFRESH_CHANGED_DAYS_SQL = MESSAGES_CTE + f"""
+, store AS ({UPSERT_PRICE_STORE_SQL}),
+touched AS (SELECT DISTINCT CAST(lastupdated AS DATE) AS day FROM kept WHERE seq NOT IN (SELECT seq FROM orphans))
+SELECT CAST(lastupdated AS DATE) AS day, fueltype, count(*) AS reports, avg(CASE WHEN NOT isnan(price) THEN price END)
+         AS avg_price, min(CASE WHEN NOT isnan(price) THEN price END) AS cheapest_price,
+       CAST(lastupdated AS DATE) IN (SELECT day FROM touched) AS renewed
+FROM store WHERE lastupdated IS NOT NULL AND fueltype IS NOT NULL GROUP BY ALL
+"""

@@ -68,3 +68,5 @@ TIMED_STATION = T.StructType([*CLEAN_STATION.fields, T.StructField("received_at"
 # A price with the station that it was matched to.
 MATCHED = _struct(("seq", L), ("stationcode", S), ("fueltype", S), ("price", D), ("lastupdated", TS), ("outcome", S),
                   ("station_seq", L), ("brand", S), ("name", S), ("address", S))
+
+DAY_FIGURES = _struct(("day", T.DateType()), ("fueltype", S), ("reports", L), ("avg_price", D), ("cheapest_price", D))

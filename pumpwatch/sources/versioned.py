@@ -78,6 +78,10 @@ class PartitionedVersionedTable:
         return {NO_VALUE if r[0] is None else str(r[0])
                 for r in df.select(self.part.alias("_p")).distinct().collect()}
 
+    def written(self, version: int) -> set[str]:
+        """The partition values that ``version`` holds anew."""
+        return {name.split("=", 1)[1] for name in list_children(self.spark, self.path(version)) if "=" in name}
+
     def create_if_absent(self, initial: DataFrame) -> int:
         if self.latest() is None:
             self.commit(initial, 0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pumpwatch.operators import dashboard as D
+from pumpwatch.operators.figures import day_figures
 from pumpwatch.plans.historical import FUEL_CODES
 from pumpwatch.sources import schemas, sinks
 from pumpwatch.streaming.layout import FeedLayout
@@ -28,6 +29,13 @@ def refresh_tables(rows: DataFrame, day: dt.date) -> dict[str, DataFrame]:
             "today_avg_by_fuel": D.fuel_means(today).select(F.lit(day).alias("day"), "*")}
 
 
+def renew_days(spark: SparkSession, layout: FeedLayout, version: int) -> None:
+    """Renew the stored figures of the days whose prices ``version`` of the price table holds anew; reads no others."""
+    prices = layout.prices(spark)
+    touched = prices.read(before=version + 1, parts=prices.written(version))
+    layout.figures(spark).commit(day_figures(touched), version)
+
+
 def start_dashboard_refresh(spark: SparkSession, layout: FeedLayout, out: str, checkpoint: str,
                             as_of: dt.datetime | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Recompute the dashboard when new combined records arrive, at most once a minute.

@@ -94,6 +94,11 @@ class FeedLayout:
         return PartitionedVersionedTable(spark, self._p("store", "price"), schemas.LIVE_PRICES,
                                          F.to_date("lastupdated").cast("string"), "day")
 
+    def figures(self, spark: SparkSession) -> PartitionedVersionedTable:
+        """The daily figures of the price table, one partition per day."""
+        return PartitionedVersionedTable(spark, self._p("store", "figures"), schemas.DAY_FIGURES,
+                                         F.col("day").cast("string"), "of")
+
     def create_tables(self, stations: DataFrame, prices: DataFrame) -> None:
         """Create both keyed tables from their initial rows if absent, and what starts from them.
 

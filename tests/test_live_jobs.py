@@ -27,6 +27,7 @@ CASES = {
     "run_live_feed": (live_sql.RUN_LIVE_FEED_SQL, ["outcomes", "store/price", "archive/combined", "quarantine"]),
     "live_price_series": (live_sql.LIVE_PRICE_SERIES_SQL, ["series/points", "series/series"]),
     "join_waiting_prices": (live_sql.JOIN_WAITING_PRICES_SQL, ["waiting/matched", "waiting/orphans"]),
+    "refresh_changed_days": (live_sql.REFRESH_CHANGED_DAYS_SQL, ["store/figures", "store/price"]),
     "load_snapshots": (live_sql.LOAD_SNAPSHOTS_SQL, ["store/price", "store/station", "quarantine", "state/mark"]),
     "publish_snapshot_messages": (feed_sql.PUBLISH_SNAPSHOT_MESSAGES_SQL, ["batch=000000000000/topic=price"]),
     "raw_snapshot_stations": (feed_sql.RAW_SNAPSHOT_STATIONS_SQL, ["batch=000000000000"]),
@@ -104,3 +105,17 @@ def test_later_snapshot_loads_number_on(spark, tables, tmp_path):
     assert prices.select("price_id").distinct().count() == prices.count()
     before = spark.read.parquet(os.path.join(root, "live_prices.parquet"))
     assert prices.count() > before.count() or len(ids) < 2
+
+
+def test_only_touched_days_are_read_and_renewed(spark, tables, tmp_path):
+    root, con = tables
+    out = str(tmp_path / "out")
+    assert_same(live.refresh_changed_days(spark, root, out), con, live_sql.REFRESH_CHANGED_DAYS_SQL)
+    layout = FeedLayout(out)
+    figures, prices = layout.figures(spark), layout.prices(spark)
+    newest = figures.latest()
+    assert newest > 0 and set(prices.index().values()) == {0, newest}  # some days stay as they were
+    assert figures.written(newest) <= prices.written(newest)
+    read = prices.read(before=newest + 1, parts=prices.written(newest)).inputFiles()
+    assert read and all(prices.path(newest) in path for path in read)
+    assert live.refresh_changed_days(spark, root, out).count() == figures.read().count() and figures.latest() == newest

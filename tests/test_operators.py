@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
 import pytest
 
-from pumpwatch.operators import asof, numbering, profile, quantiles, store
+from pumpwatch.operators import asof, brands, numbering, profile, quantiles, rolling, store
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -242,3 +243,56 @@ def test_hourly_report_skips_other_days_in_the_scan(spark, sf0001, capsys):
     from pumpwatch.plans import historical
     historical.hourly_price_pivot(spark, sf0001).explain("formatted")
     assert "EqualTo(PriceDate,2023-02-23)" in capsys.readouterr().out
+
+
+def test_rolling_quartiles_stay_near_their_rank(spark):
+    rnd = random.Random(4)
+    first = dt.date(2023, 1, 1)
+    rows = [(fuel, first + dt.timedelta(days=day), rnd.choice([rnd.gauss(180, 9), 199.9]))
+            for fuel, most in (("U91", 700), ("LPG", 3)) for day in range(12) if day % 5 != 3
+            for _ in range(rnd.randrange(1, most))]
+    rows += [("U91", None, 1.0), (None, first, 1.0), ("U91", first, None)]
+    prices = spark.createDataFrame(rows, "fuel string, day date, price double")
+    probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    found = rolling.span_quantiles(rolling.day_summaries(prices, "fuel", "day", "price"), "fuel", "day", 4, probs).collect()
+    assert {(r["fuel"], r["day"]) for r in found} == {(f, d) for f, d, p in rows if None not in (f, d, p)}
+    for r in found:
+        span = sorted(p for f, d, p in rows if f == r["fuel"] and p is not None and d is not None
+                      and 0 <= (r["day"] - d).days < 4)
+        assert r["n"] == len(span) and r["q1"] <= r["median"] <= r["q3"]
+        for name, p in probs.items():
+            ranks = [k for k, v in enumerate(span, 1) if v == r[name]]
+            assert min(abs(k - math.ceil(p * len(span))) for k in ranks) <= 0.01 * len(span)
+
+
+def test_closest_names_match_a_comparison_with_all(spark):
+    rnd = random.Random(6)
+    known = ["Shell", "Ampol", "BP", "7-Eleven", "Metro Fuel", "Metro  Fuels", "United Petroleum", "Coles Express", "", None]
+    names = {"shel", " Metro\u00a0Fuel ", "Nowhere", " ", "BP", "Bp", "B"}
+    for name in known[:8]:
+        for _ in range(25):
+            text = list(name)
+            for _ in range(rnd.randrange(1, 5)):
+                at = rnd.randrange(len(text) + 1)
+                text[at:at + rnd.randrange(2)] = rnd.choice(["", "x", "e", " "])
+            names.add("".join(text))
+
+    def plain(text):
+        return " ".join(text.lower().split())
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    found = brands.closest_names(spark.createDataFrame([(n,) for n in names], "name string"),
+                                 spark.createDataFrame([(k,) for k in known], "known string"), "name", "known").collect()
+    assert len(found) == len(names)
+    for r in found:
+        a = plain(r["name"])
+        close = [(edits(a, plain(k)) / max(len(a), len(plain(k))), k) for k in known if k and a]
+        best = min([c for c in close if 5 * c[0] <= 1 + 1e-12], default=(None, None))
+        assert r["known"] == best[1] and (r["score"] is None if best[1] is None else r["score"] == pytest.approx(1 - best[0]))
