@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pumpwatch.functions import decimal_money2, lookup_color, ntz
 from pumpwatch.operators.numbering import number_rows
+from pumpwatch.session import keep
 from pumpwatch.sources.schemas import STATION_COLUMNS
 
 # Days of history the dashboard shows, counted back from midnight of as_of.
@@ -66,6 +67,18 @@ def number_dashboard(rows: DataFrame) -> DataFrame:
     return number_rows(rows, dashboard_order()).select(*BASE_COLUMNS)
 
 
+def cheapest_report(rows: DataFrame) -> DataFrame:
+    """The cheapest of ``dashboard_rows`` with its dashboard number; ties go to the first in dashboard order.
+
+    Only this row is numbered: it comes after the rows that sort before it.
+    """
+    key, columns = order_key([], []), [c for c in BASE_COLUMNS if c != "row_no"]
+    best = keep(rows.where(F.col("price").isNotNull()).agg(
+        F.min(F.struct("price", key.alias("key"), F.struct(*columns).alias("row"))).alias("best")), "cheapest")
+    before = rows.where(key < best.select("best.key").scalar()).agg(F.count(F.lit(1)).alias("n"))
+    return best.where(F.col("best").isNotNull()).select((before.scalar() + 1).alias("row_no"), "best.row.*")
+
+
 def on_day(rows: DataFrame, day: dt.date) -> DataFrame:
     """Rows reported on ``day``, as a half-open time range the scan can use."""
     start = dt.datetime.combine(day, dt.time())

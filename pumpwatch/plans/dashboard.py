@@ -101,8 +101,7 @@ def latest_prices(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
 
 def cheapest_fuel(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The single cheapest report in the window with its station and row number."""
-    base = dashboard_base(spark, root, as_of)
-    return base.where(F.col("price").isNotNull()).orderBy("price", "row_no").limit(1)
+    return D.cheapest_report(window_rows(spark, root, as_of))
 
 
 def dedup_price_reports(spark: SparkSession, root: str,

@@ -19,7 +19,7 @@ from pumpwatch.operators.history import daily_figures
 from pumpwatch.operators.numbering import number_within
 from pumpwatch.sources import sinks
 from pumpwatch.plans.dashboard import DEFAULT_AS_OF, window_rows
-from pumpwatch.session import cut_lineage
+from pumpwatch.session import cut_lineage, keep
 from pumpwatch.sources.schemas import STATION_COLUMNS
 from pumpwatch.sources.tables import read_messages, read_table
 
@@ -48,14 +48,12 @@ def latest_update_mark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gate_stale_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Clean prices not older than the newest earlier report or the stored mark."""
-    seed = gate.mark_value(read_table(spark, root, "live_prices"))
-    return gate.gate(clean_price_messages(spark, root), seed)
-
+    """Clean prices not older than the newest earlier report or the stored mark.
 
-def _gated_once(spark: SparkSession, root: str) -> DataFrame:
-    """The gated prices, materialized once for jobs that read them several times."""
-    return cut_lineage(gate_stale_prices(spark, root))
+    The gate reads the clean prices twice, so they are stored once instead of decoding all messages again.
+    """
+    seed = gate.mark_value(read_table(spark, root, "live_prices"))
+    return gate.gate(keep(clean_price_messages(spark, root), "clean-prices"), seed)
 
 
 def orphan_price_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +65,7 @@ def orphan_price_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_price_messages(spark: SparkSession, root: str) -> DataFrame:
     """Gated prices with the station details current at their arrival."""
-    return enrich_prices(_gated_once(spark, root), clean_station_messages(spark, root),
+    return enrich_prices(keep(gate_stale_prices(spark, root), "gated-prices"), clean_station_messages(spark, root),
                          read_table(spark, root, "live_stations"))
 
 

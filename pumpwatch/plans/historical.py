@@ -139,20 +139,23 @@ def suburb_price_locations(spark: SparkSession, root: str,
 
 
 def suburb_markers(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
-    """Map markers for suburb means with a popup text and a component colour."""
-    fact = _fact(spark, root, fact)
-    grouped = fact.where(F.col("Suburb").isNotNull() & F.col("MainComponent").isNotNull())
-    # The label's mean is summed exactly as a decimal, so the two-decimal text
-    # does not depend on the order in which partial sums meet.
-    exact = grouped.groupBy("Suburb", "MainComponent").agg(
-        F.avg(F.col("Price").cast("decimal(38,9)")).alias("_exact"))
-    located = suburb_price_locations(spark, root, fact).join(exact, ["Suburb", "MainComponent"])
+    """Map markers for suburb means with a popup text and a component colour.
+
+    One aggregate over the fact gives means and coordinate sums per suburb and
+    component; the suburbs' centres come from those few rows. The mean is summed as a
+    decimal, so the two-decimal text does not depend on the order of partial sums.
+    """
+    places = [(f"{c}_{name}", how(c)) for c in ("latitude", "longitude") for name, how in (("sum", F.sum), ("n", F.count))]
+    parts = _fact(spark, root, fact).where(F.col("Suburb").isNotNull()).groupBy("Suburb", "MainComponent").agg(
+        F.avg(F.col("Price").cast("decimal(38,9)")).alias("_mean"), *[how.alias(name) for name, how in places])
+    suburb = Window.partitionBy("Suburb")
+    centred = parts.select("Suburb", "MainComponent", "_mean", *[
+        F.try_divide(F.sum(f"{c}_sum").over(suburb), F.sum(f"{c}_n").over(suburb)).alias(c)
+        for c in ("latitude", "longitude")]).where(F.col("MainComponent").isNotNull())
     popup = F.concat(F.lit("Suburb: "), F.col("Suburb"), F.lit("<br>Main Component: "),
-                     F.col("MainComponent"), F.lit("<br>Avg Price: "), decimal_money2("_exact"))
-    return located.select("Suburb", "MainComponent", "latitude", "longitude",
-                          popup.alias("popup"),
-                          lookup_color("MainComponent", COMPONENT_COLORS,
-                                       COMPONENT_DEFAULT_COLOR).alias("color"))
+                     F.col("MainComponent"), F.lit("<br>Avg Price: "), decimal_money2("_mean"))
+    return centred.select("Suburb", "MainComponent", "latitude", "longitude", popup.alias("popup"),
+                          lookup_color("MainComponent", COMPONENT_COLORS, COMPONENT_DEFAULT_COLOR).alias("color"))
 
 
 def stations_by_brand(spark: SparkSession, root: str) -> DataFrame:

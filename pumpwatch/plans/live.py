@@ -27,6 +27,14 @@ from pumpwatch.streaming.layout import FeedLayout
 ONCE = {"availableNow": True}
 
 
+def _station_layout(spark: SparkSession, root: str, out: str | None) -> FeedLayout:
+    """A feed folder for work that leaves the price table alone: only the station store is made."""
+    layout = FeedLayout(out or scratch_path(spark, "feed"))
+    layout.stations(spark).create_if_absent(read_table(spark, root, "live_stations"))
+    layout.create_mark(read_table(spark, root, "live_prices"))
+    return layout
+
+
 def _layout(spark: SparkSession, root: str, out: str | None) -> FeedLayout:
     """A feed folder whose stores start as the stored stations and prices."""
     layout = FeedLayout(out or scratch_path(spark, "feed"))
@@ -85,7 +93,7 @@ def enrich_price_messages(spark: SparkSession, root: str, out: str | None = None
         before = steps.store_stations(stations, batch_id, layout)
         steps.combine_prices(steps.gate_prices(batch, batch_id, layout), stations, before, batch_id, layout)
 
-    layout = _run(spark, root, _layout(spark, root, out), work)
+    layout = _run(spark, root, _station_layout(spark, root, out), work)
     return sinks.read_topic(spark, layout.combined_topic, schemas.COMBINED)
 
 
@@ -95,7 +103,7 @@ def upsert_station_store(spark: SparkSession, root: str, out: str | None = None)
         steps.quarantine_batch(batch, batch_id, layout)
         steps.store_stations(steps.publish_stations(batch, batch_id, layout), batch_id, layout)
 
-    return _run(spark, root, _layout(spark, root, out), work).stations(spark).read()
+    return _run(spark, root, _station_layout(spark, root, out), work).stations(spark).read()
 
 
 def _store_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> None:
@@ -111,6 +119,13 @@ def upsert_price_store(spark: SparkSession, root: str, out: str | None = None) -
     return _run(spark, root, _layout(spark, root, out), _store_batch).prices(spark).read()
 
 
+def stream_daily_fuel_avg(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reports and mean price per day and fuel of the gated prices; each day is written once it can't change."""
+    layout = FeedLayout(out or scratch_path(spark, "feed"))
+    layout.create_mark(read_table(spark, root, "live_prices"))
+    return arrivals.read_days(spark, _run(spark, root, layout, arrivals.sum_days))
+
+
 def live_price_series(spark: SparkSession, root: str, out: str | None = None,
                       silence: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Price series per station and fuel, grown by each message and closed after a longer ``silence``."""

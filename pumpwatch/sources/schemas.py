@@ -70,3 +70,4 @@ MATCHED = _struct(("seq", L), ("stationcode", S), ("fueltype", S), ("price", D),
                   ("station_seq", L), ("brand", S), ("name", S), ("address", S))
 
 DAY_FIGURES = _struct(("day", T.DateType()), ("fueltype", S), ("reports", L), ("avg_price", D), ("cheapest_price", D))
+DAY_SUMS = _struct(("day", T.DateType()), ("fueltype", S), ("reports", L), ("total", D), ("closed", T.BooleanType()))

@@ -1,4 +1,4 @@
-"""Streams that keep something open between messages: price series, and prices that wait for their station.
+"""Streams that keep something open between messages: price series, prices that wait for their station, and days.
 
 Each micro-batch reads the state that the batch before left and writes its own, once
 per batch id, so a restart or a replayed batch changes nothing. The state holds what
@@ -17,6 +17,7 @@ from pumpwatch.operators import cleaning
 from pumpwatch.operators.series import extend_series
 from pumpwatch.operators.waiting import match_stations
 from pumpwatch.sources import schemas, sinks
+from pumpwatch.streaming.feed import gate_prices
 from pumpwatch.streaming.layout import FeedLayout
 
 # How late a message may arrive after newer ones and still be matched as if in order.
@@ -85,3 +86,23 @@ def read_matches(spark: SparkSession, layout: FeedLayout) -> DataFrame:
     waiting = sinks.read_last_batch(spark, f"{layout.waiting}/prices", schemas.TIMED_PRICE).drop("received_at")
     return found[0].unionByName(found[1]).unionByName(
         waiting.withColumn("outcome", F.lit("orphan")), allowMissingColumns=True)
+
+
+def sum_days(batch: DataFrame, batch_id: int, layout: FeedLayout) -> None:
+    """Add the batch's gated prices to their days; a day is closed once a later one has begun, as times never decrease."""
+    spark, table = batch.sparkSession, layout.days
+    kept = gate_prices(batch, batch_id, layout)
+    new = kept.groupBy(F.to_date("lastupdated").alias("day"), "fueltype").agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("price").alias("total"))
+    before = sinks.read_last_batch(spark, table, schemas.DAY_SUMS, batch_id).where("not closed").drop("closed")
+    sums = new.unionByName(before).groupBy("day", "fueltype").agg(
+        F.sum("reports").alias("reports"), F.sum("total").alias("total"))
+    today = layout.mark_before(spark, batch_id + 1).date()
+    sinks.append_table(sums.withColumn("closed", F.col("day") < F.lit(today)), table, batch_id)
+
+
+def read_days(spark: SparkSession, layout: FeedLayout) -> DataFrame:
+    """Reports and mean price of each closed day and fuel type, and of the open day so far."""
+    sums = (sinks.read_topic(spark, layout.days, schemas.DAY_SUMS).where("closed")
+            .unionByName(sinks.read_last_batch(spark, layout.days, schemas.DAY_SUMS).where("not closed")))
+    return sums.select("day", "fueltype", "reports", (F.col("total") / F.col("reports")).alias("avg_price"))

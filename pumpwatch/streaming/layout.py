@@ -75,6 +75,10 @@ class FeedLayout:
     def series(self) -> str:
         return self._p("series")
 
+    @property
+    def days(self) -> str:
+        return self._p("days")
+
     @property
     def waiting(self) -> str:
         return self._p("waiting")

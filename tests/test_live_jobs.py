@@ -27,6 +27,7 @@ CASES = {
     "run_live_feed": (live_sql.RUN_LIVE_FEED_SQL, ["outcomes", "store/price", "archive/combined", "quarantine"]),
     "live_price_series": (live_sql.LIVE_PRICE_SERIES_SQL, ["series/points", "series/series"]),
     "join_waiting_prices": (live_sql.JOIN_WAITING_PRICES_SQL, ["waiting/matched", "waiting/orphans"]),
+    "stream_daily_fuel_avg": (feed_sql.STREAM_DAILY_FUEL_AVG_SQL, ["days", "state/mark", "topics/clean_price"]),
     "refresh_changed_days": (live_sql.REFRESH_CHANGED_DAYS_SQL, ["store/figures", "store/price"]),
     "load_snapshots": (live_sql.LOAD_SNAPSHOTS_SQL, ["store/price", "store/station", "quarantine", "state/mark"]),
     "publish_snapshot_messages": (feed_sql.PUBLISH_SNAPSHOT_MESSAGES_SQL, ["batch=000000000000/topic=price"]),
@@ -82,12 +83,13 @@ def test_import_keeps_texts_and_reads_missing_marks(spark, tmp_path):
     assert (station["Postcode"], station["latitude"], station["longitude"]) == ("0200", -33.123456789012345, None)
 
 
-@pytest.mark.parametrize("name", ["live_price_series", "join_waiting_prices"])
+@pytest.mark.parametrize("name", ["live_price_series", "join_waiting_prices", "stream_daily_fuel_avg"])
 def test_what_stays_open_between_messages_doesnt_depend_on_batches(spark, tables, tmp_path, name):
     root, con = tables
     messages = spark.read.schema(schemas.FEED_MESSAGES).parquet(os.path.join(root, "feed_messages.parquet"))
     cuts = messages.approxQuantile("seq", [0.1, 0.3, 0.35, 0.8, 1.0], 0.0)
     out, low = str(tmp_path / "out"), -1
+    os.symlink(os.path.join(root, "live_prices.parquet"), tmp_path / "live_prices.parquet")
     for cut in cuts:  # a restart before each batch
         messages.where(f"seq > {low} and seq <= {cut}").coalesce(1).write.mode("append").parquet(
             str(tmp_path / "feed_messages.parquet"))
