@@ -191,7 +191,7 @@ def train_network(texts: pa.Array, labels: list[str], per_class: int = 1500, epo
 
 
 def text_probabilities(net: Network, data: np.ndarray, bounds: np.ndarray,
-                       batch: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+                       batch: int = 1024) -> tuple[np.ndarray, np.ndarray]:
     """Mean probability of each language over all byte positions of each text, and of the likeliest one at each."""
     cuts, owner = windows_of(data, bounds)
     pooled, clear = np.zeros((len(bounds) - 1, len(net.languages))), np.zeros(len(bounds) - 1)
