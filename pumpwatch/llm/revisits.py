@@ -100,7 +100,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                     "map<string,string>")))).drop("headers").join(found, "record_id", "left"))
     responses = records.where("kind = 'response'").select(
         F.col("record_id").alias("response_id"), "body",
-        lower_names(F.coalesce("headers", F.create_map().cast("map<string,string>"))).alias("stored"))
+        lower_names(F.coalesce("headers", F.create_map().cast("map<string,string>"))).alias("stored")
+    ).dropDuplicates(["response_id"])
     joined = revisits.join(responses, "response_id", "left")
     outcome = F.when(F.col("stored").isNull(), "missing").when(
         same_validators(F.col("own"), F.col("stored")), "resolved").otherwise("changed")

@@ -82,8 +82,10 @@ def test_revisits_take_the_latest_earlier_response(spark):
             (8, None, at(9), "revisit", {}, None), (9, "https://a.example/x?b=2&a=1", None, "revisit", {}, None)]
     schema = ("record_id long, url string, captured_at timestamp, kind string, headers map<string,string>, "
               "body string, page string")
-    table = spark.createDataFrame([(*r, "clash") for r in [*rows, rows[3]]], schema)
-    got = {r.record_id: r for r in revisits.resolve_revisits(table).collect()}
+    table = spark.createDataFrame([(*r, "clash") for r in [*rows, rows[0], rows[3]]], schema)
+    found = revisits.resolve_revisits(table).collect()
+    got = {r.record_id: r for r in found}
+    assert len(found) == len(got)  # also where a response is listed twice
     assert {i: (r.outcome, r.body) for i, r in got.items()} == {
         3: ("resolved", "first"), 4: ("resolved", "second"), 5: ("changed", None), 6: ("missing", None),
         7: ("missing", None), 8: ("missing", None), 9: ("missing", None)}
