@@ -21,7 +21,7 @@ from pumpwatch.llm.texts import IS_SPACE, text_chunks, word_spans
 from pumpwatch.session import scratch_path
 
 # Text of one shard; a longer document is a shard of its own.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 12 << 20
 
 
 @dataclass
@@ -41,7 +41,9 @@ class TermMatrix:
 def count_terms(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The different words of some texts, and row bounds, word numbers and counts of their matrix."""
     starts, ends = word_spans(data, bounds)
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    del ends
     words = pa.LargeStringArray.from_buffers(
         len(starts), pa.py_buffer(offsets), pa.py_buffer(data[~IS_SPACE[data]])).dictionary_encode()
     width = max(len(words.dictionary), 1)
@@ -73,8 +75,12 @@ def term_matrix(docs: DataFrame) -> TermMatrix:
 
     Words are runs of bytes other than ASCII white space, case-sensitive. Null
     and empty texts have rows without entries, and repeated rows each have one.
+
+    The session's Arrow batches are set to ``SHARD_BYTES``, and stay so: larger ones
+    would only fill the workers' memory.
     """
     spark = docs.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SHARD_BYTES))
     carried = docs.schema["row"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
