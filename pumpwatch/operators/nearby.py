@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_KM = 6371.0
 
+# Pairs of places whose distance is taken at once.
+BLOCK_PAIRS = 1 << 20
+
 
 def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
     """Distance on a sphere between two points given in degrees (haversine formula)."""
@@ -18,40 +24,62 @@ def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
     return F.lit(2 * EARTH_KM) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _cells(places: DataFrame, size: float) -> DataFrame:
-    """Adds the cube of side ``size`` km, in earth-centred coordinates, that holds each place.
+def _with_reach(places: DataFrame, reach: float) -> DataFrame:
+    """One row for each cube of side 2 ``reach`` km, in earth-centred coordinates, with points at most ``reach`` away.
 
-    Cubes have no seam at the date line and don't narrow towards the poles.
+    ``_own`` marks the cube that holds the place. Cubes have no seam at the date
+    line and don't narrow towards the poles.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)}
-    return places.withColumns({name: F.floor(axis * F.lit(EARTH_KM / size)) for name, axis in axes.items()})
+    found = places.withColumn("_own", F.lit(True))
+    for name, axis in axes.items():
+        at = axis * F.lit(EARTH_KM / (2 * reach))
+        found = (found.withColumn(name, F.explode(F.sequence(F.floor(at - 0.5), F.floor(at + 0.5))))
+                 .withColumn("_own", F.col("_own") & (F.col(name) == F.floor(at))))
+    return found
 
 
 def cheapest_nearby(offers: DataFrame, radius_km: float) -> DataFrame:
     """For each offer, the neighbours within ``radius_km`` and the cheapest of them.
 
     Offers at one place are combined first, so a crowded place counts as one.
-    Each place then meets those in its own and the 26 adjoining cubes, whose side
-    is the straight-line length of the radius: the work grows with the places
-    within reach, not with all pairs. Ties in price go to the offer's own
-    station, then to the smallest code.
+    The places of one fuel in a cube twice as wide as the radius, and those
+    within reach of the cube, then meet in one group, which returns one row for
+    each of its places. So what is moved grows with the places, however close
+    together they lie. Ties in price go to the offer's own station, then to the smallest code.
     """
-    chord = 2 * EARTH_KM * math.sin(min(radius_km / (2 * EARTH_KM), math.pi / 2))
+    reach = 2 * EARTH_KM * math.sin(min(radius_km / (2 * EARTH_KM), math.pi / 2)) * (1 + 1e-12)
     place = ["fueltype", "latitude", "longitude"]
-    places = _cells(offers.groupBy(*place).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(F.struct("price", "code")).alias("_least")), chord * 1.000001 + 0.001)
-    around = places.select(*place, "_x", "_y", "_z")
-    for axis in ("_x", "_y", "_z"):
-        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + F.lit(step) for step in (-1, 0, 1)])))
-    others = places.withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
-    near = (around.join(others, ["fueltype", "_x", "_y", "_z"])
-            .withColumn("_km", great_circle_km("latitude", "longitude", "_lat", "_lon"))
-            .where(F.col("_km") <= F.lit(radius_km)))
-    best = near.groupBy(*place).agg(
-        F.sum("_n").alias("nearby"), F.min(F.struct("_least.price", "_least.code", "_km")).alias("_best"))
-    own = F.col("price") == F.col("_best.price")
+
+    def best_in_reach(rows: pa.Table) -> pa.Table:
+        """Each own place of a cube with the number of offers in reach and the cheapest one's place."""
+        own = rows.filter(rows["_own"])
+        rows = rows.take(pc.sort_indices(rows, [("price", "ascending"), ("code", "ascending")],
+                                         null_placement="at_start"))
+
+        def points(table: pa.Table) -> np.ndarray:
+            lat, lon = (np.radians(table[c].to_numpy()) for c in ("latitude", "longitude"))
+            return EARTH_KM * np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+        here, there, n = points(own), points(rows), rows["_n"].to_numpy()
+        nearby, best = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
+        step = max(1, BLOCK_PAIRS // max(1, len(rows)))
+        for a in range(0, len(own), step):
+            inside = sum((p[a:a + step, None] - q) ** 2 for p, q in zip(here, there, strict=True)) <= reach ** 2
+            nearby[a:a + step], best[a:a + step] = inside @ n, inside.argmax(axis=1)
+        cheapest = rows.take(pa.array(best))
+        return pa.table({**{c: own[c] for c in place}, "nearby": nearby, "best_price": cheapest["price"],
+                         "_code": cheapest["code"], "_lat": cheapest["latitude"], "_lon": cheapest["longitude"]}
+                        ).filter(pa.array(nearby > 0))
+
+    kind = {c: offers.schema[c].dataType.simpleString() for c in (*place, "price", "code")}
+    places = offers.groupBy(*place).agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("price", "code")).alias("_least"))
+    best = (_with_reach(places.select(*place, "_n", "_least.*"), reach + 1e-6).groupBy("fueltype", "_x", "_y", "_z")
+            .applyInArrow(best_in_reach, ", ".join(f"{c} {kind[c]}" for c in place)
+                          + f", nearby long, best_price {kind['price']}, _code {kind['code']}, _lat double, _lon double"))
+    own = F.col("price") == F.col("best_price")
     return offers.join(best, place).select(
-        "code", "fueltype", "price", "nearby", F.col("_best.price").alias("best_price"),
-        F.when(own, F.col("code")).otherwise(F.col("_best.code")).alias("best_code"),
-        F.when(own, F.lit(0.0)).otherwise(F.col("_best._km")).alias("distance_km"))
+        "code", "fueltype", "price", "nearby", "best_price", F.when(own, F.col("code")).otherwise(F.col("_code"))
+        .alias("best_code"), F.when(own, F.lit(0.0)).otherwise(great_circle_km("latitude", "longitude", "_lat", "_lon"))
+        .alias("distance_km"))

@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from pumpwatch.operators import asof, brands, numbering, profile, quantiles, rolling, store
+from pumpwatch.operators import asof, brands, nearby, numbering, profile, quantiles, rolling, store
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -296,3 +296,39 @@ def test_closest_names_match_a_comparison_with_all(spark):
         close = [(edits(a, plain(k)) / max(len(a), len(plain(k))), k) for k in known if k and a]
         best = min([c for c in close if 5 * c[0] <= 1 + 1e-12], default=(None, None))
         assert r["known"] == best[1] and (r["score"] is None if best[1] is None else r["score"] == pytest.approx(1 - best[0]))
+
+
+def most_rows(plan) -> int:
+    """The largest number of rows that a step of an executed plan returned."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return most_rows(plan.executedPlan())
+    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        return most_rows(plan.plan())
+    rows = plan.metrics().get("numOutputRows")
+    below = plan.children()
+    return max([rows.get().value() if rows.isDefined() else 0, *(most_rows(below.apply(i)) for i in range(below.size()))])
+
+
+def test_cheapest_nearby_among_crowded_places(spark):
+    """Made-up stations: a dense town, some across the date line and at a pole, two at one place."""
+    rnd = random.Random(12)
+    spots = [(rnd.gauss(-33, 0.03), rnd.gauss(151, 0.03)) for _ in range(500)]
+    spots += [(rnd.gauss(10, 0.02), rnd.choice([179.99, -179.99])) for _ in range(20)]
+    spots += [(89.99, rnd.uniform(-180, 180)) for _ in range(10)] + spots[:2]
+    rows = [(f"s{i}", rnd.choice(["E10", "P98"]), float(rnd.randint(150, 170)), *spot) for i, spot in enumerate(spots)]
+    out = nearby.cheapest_nearby(spark.createDataFrame(
+        rows, "code string, fueltype string, price double, latitude double, longitude double"), 5.0)
+    got = {r.code: tuple(r)[1:] for r in out.collect()}
+
+    def km(a, b):
+        (lat1, lon1), (lat2, lon2) = ([math.radians(v) for v in r[3:]] for r in (a, b))
+        h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(h))
+
+    assert len(got) == len(rows)
+    for r in rows:
+        near = [(o[2], o[0] != r[0], o[0], km(r, o)) for o in rows if o[1] == r[1] and km(r, o) <= 5]
+        price, _, code, far = min(near)
+        assert got[r[0]][:5] == (r[1], r[2], len(near), price, code)
+        assert got[r[0]][5] == pytest.approx(far, abs=1e-6)
+    assert most_rows(out._jdf.queryExecution().executedPlan()) <= 27 * len(rows)
