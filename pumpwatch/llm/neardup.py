@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from pumpwatch.llm.components import connected_components
 from pumpwatch.llm.texts import mix, shingle_hashes, text_chunks, word_hashes
-from pumpwatch.session import cut_lineage
+from pumpwatch.session import cut_lineage, keep
 from pumpwatch.sources.tables import table_path
 
 VALUES = 24
 CHUNKS = 6
 DISTANCE = 11
 COUNTER_BITS = 20
+# Sets from which on a cluster gets a centre; fewer are as quickly compared without.
+LARGE = 10
 SEEDS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32)
 
 
@@ -120,24 +122,62 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
             .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"))
 
 
-def rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The rarest shingles of each set, as many as a similar set can't all lack.
+def majority_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """The centre of each large cluster: the shingles that stand in more than half of its sets (cluster, centre)."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for first, end, data, bounds in text_chunks(rows.column("text")):
+                hashes, cuts = shingle_hashes(*word_hashes(data, bounds), width)
+                clusters = np.repeat(rows.column("cluster").to_numpy()[first:end], np.diff(cuts))
+                owners = np.repeat(np.arange(first, end), np.diff(cuts))
+                order = np.lexsort((hashes, owners))
+                hashes, owners, clusters = hashes[order], owners[order], clusters[order]
+                once = np.append(True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1]))[:len(hashes)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(clusters[once]), pa.array(hashes[once].view(np.int64))], names=["cluster", "shingle"])
+
+    sizes = keep(texts.groupBy("cluster").agg(F.count("*").alias("size")).where(F.col("size") >= LARGE), "near-sizes")
+    counts = texts.join(sizes, "cluster").select("cluster", "text").mapInArrow(explode, "cluster long, shingle long").groupBy(
+        "cluster", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    return (counts.join(sizes, "cluster").where("2 * n > size")
+            .groupBy("cluster").agg(F.collect_list("shingle").alias("centre")))
+
+
+def rare_differences(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """What tells each set from the centre of its cluster, rarest first, as far as similar sets can't all lack it.
 
-    Under one order of all shingles, two sets whose similarity reaches ``percent``
-    share one of their first n - ceil(n * percent / 100) + 1. The order goes by
-    counts in ``2**COUNTER_BITS`` hashed counters, then by hash, so rare ones come
-    first; shingles that share a counter only make it less selective. Returns
-    set_id, shingle, and left, the number of the set's shingles from this one on.
+    Takes rows of set_id, cluster, centre, text and any other columns, and returns
+    all but centre and text with shingle, left and excess. ``shingle`` is one that
+    only the set or only the centre has, and ``left`` the number of the set's
+    differences from this one on. If two sets with d and e differences share c of
+    them, d + e - 2c shingles stand in only one of both. So their similarity
+    reaches ``percent`` just if 2c (100 + percent) is at least the sum of their
+    ``excess``: d (100 + percent) less the set's size times (100 - percent). One row
+    of each set, without a shingle, stands for the set as a whole.
+
+    The order goes by counts in ``2**COUNTER_BITS`` hashed counters, then by hash;
+    shingles that share a counter only make it less selective.
     """
+    others = [c for c in texts.columns if c not in ("centre", "text")]
+
+    def differences(rows: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Row, size and differences of each set; other texts under its first doc_id are passed over."""
+        centres = rows.column("centre")
+        bounds, flat = centres.offsets.to_numpy(), centres.values.to_numpy().view(np.uint64)
+        for i, (owner, one) in enumerate(zip(rows.column("set_id").to_pylist(),
+                                             shingle_sets(rows.column("text"), width), strict=True)):
+            if len(one) and set_digest(one) == owner:
+                yield i, len(one), np.setxor1d(one, flat[bounds[i]:bounds[i + 1]], assume_unique=True)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(1 << COUNTER_BITS, np.int64)
         for rows in batches:
-            for one in shingle_sets(rows.column("text"), width):
+            for _, _, one in differences(rows):
                 np.add.at(counters, one >> np.uint64(64 - COUNTER_BITS), 1)
         used = np.flatnonzero(counters)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counters[used])], names=["slot", "n"])
 
-    summed = (texts.select("text").mapInArrow(count, "slot long, n long")
+    summed = (texts.select("set_id", "centre", "text").mapInArrow(count, "slot long, n long")
               .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
     counters = np.zeros(1 << COUNTER_BITS, np.int64)
     counters[summed["slot"].to_numpy()] = summed["n"].to_numpy()
@@ -145,20 +185,50 @@ def rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            owners, shingles, left = [], [], []
-            for owner, one in zip(rows.column("set_id").to_pylist(), shingle_sets(rows.column("text"), width),
-                                  strict=True):
-                size = len(one) - -(-len(one) * percent // 100) + 1
+            owners, shingles, left, excess = [], [], [], []
+            for i, size, one in differences(rows):
+                over = len(one) * (100 + percent) - size * (100 - percent)
+                # A similar set has at most size * 100 / percent shingles, and as many differences as both share.
+                common = max(1, -(-(over * percent - size * (100 - percent) * 100) // (percent * (100 + percent))))
                 order = np.lexsort((one, shared.value[one >> np.uint64(64 - COUNTER_BITS)]))
-                shingles.append(one[order[:size]])
-                owners.append(np.full(len(shingles[-1]), owner, np.int64))
-                left.append(len(one) - np.arange(len(shingles[-1])))
-            if owners:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(owners)), pa.array(np.concatenate(shingles).view(np.int64)),
-                     pa.array(np.concatenate(left))], names=["set_id", "shingle", "left"])
+                shingles += [None, *one[order[:max(0, len(one) - common + 1)]].view(np.int64).tolist()]
+                taken = len(shingles) - len(left)
+                left += range(len(one) + 1, len(one) + 1 - taken, -1)
+                owners += [i] * taken
+                excess += [over] * taken
+            kept = rows.select(others).take(pa.array(owners, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, pa.array(shingles, pa.int64()), pa.array(left, pa.int64()),
+                 pa.array(excess, pa.int64())], names=[*others, "shingle", "left", "excess"])
+
+    kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in others)
+    return texts.mapInArrow(first, f"{kinds}, shingle long, left long, excess long")
 
-    return texts.select("set_id", "text").mapInArrow(first, "set_id long, shingle long, left long")
+
+def unlinked_pairs(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets of different components that may be similar, enough of them to join all that are.
+
+    ``texts`` holds set_id, component, cluster, signature and text; similar sets
+    lie in one cluster. Sets near the centre of their cluster are similar whatever
+    their differences are, and then also similar to the set nearest to it: one pair each
+    joins them. All others must share differences, which few sets of a large group do.
+    """
+    centred = cut_lineage(texts.join(keep(majority_shingles(texts, width), "near-centres"), "cluster", "left")
+                          .withColumn("centre", F.coalesce("centre", F.array().cast("array<bigint>"))))
+    rare = rare_differences(centred, width, percent)
+    whole = rare.where("shingle is null").select("cluster", "set_id", "component", "excess")
+    nearest = whole.groupBy("cluster").agg(F.min(F.struct("excess", "set_id", "component")).alias("nearest"))
+    central = (whole.join(nearest, "cluster")
+               .where("excess + nearest.excess <= 0 and component != nearest.component")
+               .select(F.col("nearest.set_id").alias("a"), F.col("set_id").alias("b")))
+    x, y = rare.alias("x"), rare.alias("y")
+    differ = F.size(F.filter(F.zip_with("x.signature", "y.signature", lambda p, q: p != q), lambda d: d))
+    # From their first common difference on, a similar pair has enough left in both sets.
+    enough = F.least("x.left", "y.left") * (2 * (100 + percent)) >= F.col("x.excess") + F.col("y.excess")
+    return (x.join(y, (F.col("x.cluster") == F.col("y.cluster")) & (F.col("x.shingle") == F.col("y.shingle"))
+                   & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.component") != F.col("y.component"))
+                   & enough & (differ <= DISTANCE))
+            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).unionByName(central).distinct())
 
 
 def linked_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -169,10 +239,11 @@ def linked_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     Equal sets are one node. Each index bucket first links its sets to the
     smallest one, which joins most groups of copies with as many pairs as they
-    have members. Sets of buckets that still hold several components are then
-    compared with each other, but only where they share a rare shingle, as all
-    links do. So a large group of texts that resemble each other, but not enough,
-    is not compared pair by pair, and no link that the index finds is left out.
+    have members. Buckets that still hold several components form clusters. Their
+    sets are then compared with each other, but only where they differ from what
+    most of the cluster has in common in the same rare way, as linked sets do unless
+    both are close to it. So few texts of a large group that resemble each other, but
+    not enough, are compared in pairs, and no link that the index finds is left out.
     """
     signed = cut_lineage(sign_documents(docs, width))
     nodes = (signed.where("set_id is not null and doc_id is not null").groupBy("set_id")
@@ -193,21 +264,15 @@ def linked_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     placed = (shared.join(joined, shared["set_id"] == joined["node"], "left")
               .select("key", "set_id", F.coalesce("component", "set_id").alias("component")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key"))
-    unsettled = placed.join(mixed, "key").groupBy("set_id").agg(F.min("component").alias("component"))
-    unsettled = cut_lineage(unsettled.join(texts, "set_id"))
-    rare = rare_shingles(unsettled, width, percent).join(
-        signed.groupBy("set_id").agg(F.first("n_shingles").alias("size")), "set_id").join(
-        unsettled.select("set_id", "component", "signature").dropDuplicates(["set_id"]), "set_id")
-    x, y = rare.alias("x"), rare.alias("y")
-    differ = F.size(F.filter(F.zip_with("x.signature", "y.signature", lambda p, q: p != q), lambda d: d))
-    # From their first common shingle on, a linked pair has enough left in both sets.
-    most = F.least("x.left", "y.left")
-    enough = most * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
-    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_id") < F.col("y.set_id"))
-                   & (F.col("x.component") != F.col("y.component")) & enough & (differ <= DISTANCE))
-            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    more = cut_lineage(confirm_links(rest, unsettled, width, percent))
+             .where("low < high").drop("high"))
+    unsettled = cut_lineage(placed.join(mixed, "key").select("set_id", "component", "low").distinct())
+    clusters = connected_components(unsettled.select(F.col("low").alias("a"), F.col("component").alias("b")))
+    unsettled = (unsettled.select("set_id", "component").distinct()
+                 .join(clusters.select(F.col("node").alias("component"), F.col("component").alias("cluster")),
+                       "component", "left")
+                 .withColumn("cluster", F.coalesce("cluster", "component")))
+    rest = unlinked_pairs(unsettled.join(texts, "set_id"), width, percent)
+    more = cut_lineage(confirm_links(rest, texts, width, percent))
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
 

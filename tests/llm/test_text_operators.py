@@ -60,6 +60,36 @@ def test_near_duplicates_match_all_pairs(odd_docs, width, percent):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_a_large_group_of_resembling_texts_is_not_compared_in_pairs(spark, monkeypatch):
+    rnd = random.Random(4)
+    base = [f"{rnd.choice(WORDS)}{i}" for i in range(400)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for k in rnd.sample(range(400), rnd.choice([7, 8, 8, 9])):
+            words[k] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(200 + i, rows[i][1] + " end") for i in range(0, 150, 10)]
+    sets = [word_set(t, 5) for _, t in rows]
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                old, new = group[i], group[j]
+                group = [new if g == old else g for g in group]
+    least = {g: min(rows[k][0] for k in range(len(rows)) if group[k] == g) for g in set(group)}
+    compared, confirm_links = [], neardup.confirm_links
+
+    def watched(pairs, *args):
+        compared.append(pairs.count())
+        return confirm_links(pairs, *args)
+
+    monkeypatch.setattr(neardup, "confirm_links", watched)
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {rows[k][0]: least[group[k]] for k in range(len(rows))}
+    assert compared[1] < len(rows) ** 2 / 10
+
+
 def test_near_copies_go_without_other_texts_of_their_doc_id(spark):
     rnd = random.Random(9)
     first, other, third = (" ".join(rnd.choices(WORDS, k=80)) for _ in range(3))
