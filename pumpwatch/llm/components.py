@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pumpwatch.session import cut_lineage
+from pumpwatch.session import keep
+
+
+def rewired(links: DataFrame) -> DataFrame:
+    """Links (u, v) led to the smallest node that their larger end ``u`` is linked with; repeated links go.
+
+    Returns all columns, with ``least``, the smallest neighbour of ``u``.
+    """
+    ordered = Window.partitionBy("u").orderBy("v")
+    return (links.withColumns({"least": F.first("v").over(ordered), "before": F.lag("v").over(ordered)})
+            .where("before is null or before != v").drop("before"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,23 +24,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``a`` and ``b``; nulls and self-links are ignored,
     and nodes that are their own component's smallest are left out. Links are
     rewired towards smaller nodes (first from each node's larger neighbours,
-    then from its smaller ones) until every component is a star. All steps are
-    grouped minima and joins, so a node with very many links is spread out, and
-    each pass is kept in the shared checkpoint folder.
+    then from its smaller ones) until every component is a star. A pass sorts the
+    links twice by node, so that it takes few tasks, and is kept in the shared
+    checkpoint folder. The links of one node are sorted together, on disk if they
+    are many.
     """
-    edges = (links.where(F.col("a") != F.col("b"))
-             .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    seen = None
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m"))
-        larger = (both.where(F.col("v") > F.col("u")).join(least, "u")
-                  .select(F.col("v").alias("u"), F.least("m", "u").alias("v")))
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = (larger.join(least, "u").where(F.col("v") != F.col("m"))
-                   .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        edges = cut_lineage(smaller.unionByName(least.withColumnRenamed("m", "v")).distinct())
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == seen:
+        both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        larger = rewired(both).where("v > u").select(
+            F.col("v").alias("u"), F.least("least", "u").alias("v"), (F.col("least") < F.col("u")).alias("moved"))
+        edges = keep(rewired(larger).select(
+            F.when(F.col("v") == F.col("least"), F.col("u")).otherwise(F.col("v")).alias("u"),
+            F.col("least").alias("v"), (F.col("moved") | (F.col("v") != F.col("least"))).alias("moved")), "links")
+        # If no link moved, each node hangs on one that has no smaller neighbour.
+        if edges.where("moved").isEmpty():
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        seen = now

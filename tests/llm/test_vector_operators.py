@@ -67,6 +67,28 @@ def test_components_of_chains_and_stars(spark):
     assert dict(map(tuple, got.collect())) == want
 
 
+def test_components_take_few_tasks(spark):
+    links = [(i // 2, i) for i in range(1, 64)] * 2
+    settings = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    context = spark.sparkContext
+    context.setJobGroup("components", "components")
+    try:
+        got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(1, 64)]
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    # A tree of 6 levels takes up to 5 passes. Each sorts the links twice, in 20 parts, and reads some files.
+    assert 40 <= tasks <= 5 * 4 * 20
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def at(hour):
         return dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)
