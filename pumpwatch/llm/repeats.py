@@ -30,6 +30,8 @@ LENGTH = 100
 SHARD_BYTES = 1 << 24
 # Differing segments of one anchor that are sorted together; larger groups are compared string by string.
 CROWD_BYTES = 1 << 22
+# Segments for one task to sort, on average. Sorting takes far longer than moving them, so Spark's own sizes are too large.
+TASK_BYTES = 1 << 22
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -139,8 +141,9 @@ def cut_segments(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def sort_segments(segments: DataFrame, length: int) -> DataFrame:
     """Suffix-sort shards of segments; returns the spans (doc_id, version, start, end) they repeat.
 
-    All segments of an anchor lie in one shard, so they must be few enough for
-    one task. A shard is closed at the next anchor after ``SHARD_BYTES``.
+    All segments of an anchor must lie in one partition. They also lie in one
+    shard, so they must be few enough for one task. A shard is closed at the next
+    anchor after ``SHARD_BYTES``.
     """
     def shard_spans(shard: pa.Table) -> pa.RecordBatch:
         ids = shard["doc_id"].combine_chunks()
@@ -183,7 +186,7 @@ def sort_segments(segments: DataFrame, length: int) -> DataFrame:
             yield shard_spans(pa.Table.from_batches(held))
 
     kind = segments.schema["doc_id"].dataType.simpleString()
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    return segments.sortWithinPartitions("anchor").mapInArrow(
         sort, f"doc_id {kind}, version int, start int, end int")
 
 
@@ -240,8 +243,11 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     def segments(anchors: DataFrame) -> DataFrame:
         return cut_segments(docs, firsts.join(anchors, "anchor").select("anchor", "first.*"), length)
 
+    few = differing.where(F.col("size") <= CROWD_BYTES)
+    # Spark doesn't merge partitions whose number is given.
+    tasks = 1 + (few.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES
     spans = later_copies(found, firsts, length).unionByName(
-        sort_segments(segments(differing.where(F.col("size") <= CROWD_BYTES)), length))
+        sort_segments(segments(few).repartition(tasks, "anchor"), length))
     crowded = differing.where(F.col("size") > CROWD_BYTES)
     if crowded.isEmpty():
         return spans

@@ -138,6 +138,25 @@ def test_a_passage_in_very_many_documents_is_not_sorted_at_once(spark, monkeypat
     assert max(sorted_bytes) <= 2000
 
 
+def test_repeats_are_sorted_in_tasks_of_a_bounded_size(spark, monkeypatch):
+    # Made-up texts: one passage between words that differ, so that its edges must be sorted.
+    passages = [" ".join(f"{k}part{i * k}" for i in range(30)) for k in range(1, 41)]
+    rows = [(i, f"begin{i} {passages[i % 40]} end{i}") for i in range(400)]
+    monkeypatch.setattr(repeats, "TASK_BYTES", 5000, raising=False)
+    seen = []
+    sort_segments = repeats.sort_segments
+
+    def watched(segments, length):
+        out = sort_segments(segments, length)
+        seen.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(repeats, "sort_segments", watched)
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(bool(r.spans) == (r.doc_id >= 40) for r in got)
+    assert seen[0] >= 10
+
+
 @pytest.mark.parametrize("small,memory", [(1, 4), (1 << 20, 1 << 20)])
 def test_suffixes_match_plain_sorting(small, memory):
     rng = np.random.default_rng(1)
