@@ -113,3 +113,26 @@ def test_revisits_take_the_latest_earlier_response(spark):
         7: ("missing", None), 8: ("missing", None), 9: ("missing", None)}
     assert got[3].headers == {"etag": "e1", "age": "1", "x": "new"}
     assert got[4].headers == {"etag": "e2", "content-length": "6"}
+
+
+def test_passes_over_few_links_write_few_files(spark, monkeypatch):
+    files, keep = [], components.keep
+
+    def watched(df, name):
+        kept = keep(df, name)
+        files.append(len(kept.inputFiles()))
+        return kept
+
+    monkeypatch.setattr(components, "keep", watched)
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    links = spark.createDataFrame([(i // 2, i) for i in range(1, 64)], "a long, b long")
+    want = [(i, 0) for i in range(1, 64)]
+    try:
+        assert sorted(map(tuple, components.connected_components(links).collect())) == want
+        assert set(files) == {1}
+        monkeypatch.setattr(components, "FILE_LINKS", 30)
+        assert sorted(map(tuple, components.connected_components(links).collect())) == want
+        assert files[-1] == 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
